@@ -1,0 +1,20 @@
+"""Thin, named projections used by the pipelines."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def select_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Keeps a column list, in order."""
+    return df.select(*cols)
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Renames columns; names the table lacks are ignored."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Drops columns; names the table lacks are ignored."""
+    return df.drop(*cols)
