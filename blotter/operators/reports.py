@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions import scalars
 
-_COUNT = F.count(F.lit(1))
+def _count() -> Column:
+    return F.count(F.lit(1))
 
 
 def _top_per_group(counts: DataFrame, group: list[str], order: list[Column], k: int) -> DataFrame:
@@ -28,7 +29,7 @@ def _top_per_group(counts: DataFrame, group: list[str], order: list[Column], k:
 
 def city_category_counts(enriched: DataFrame) -> DataFrame:
     """(city, crime_category, n): incidents per city and crime category."""
-    return enriched.groupBy("city", "crime_category").agg(_COUNT.alias("n"))
+    return enriched.groupBy("city", "crime_category").agg(_count().alias("n"))
 
 
 def top_crimes_by_city(enriched: DataFrame, k: int = 5) -> DataFrame:
@@ -47,7 +48,7 @@ def peak_hours(enriched: DataFrame) -> DataFrame:
     hour = scalars.clock_hour(F.col("occurred_time"))
     rows = enriched.select("city", scalars.day_name(F.col("occurred_date")).alias("day_name"),
                            hour.alias("hour")).where(F.col("hour").isNotNull() & F.col("day_name").isNotNull())
-    counts = rows.groupBy("city", "day_name", "hour").agg(_COUNT.alias("n"))
+    counts = rows.groupBy("city", "day_name", "hour").agg(_count().alias("n"))
     rank = F.rank().over(Window.partitionBy("city", "day_name").orderBy(F.desc("n")))
     return counts.withColumn("rank", rank.cast("int"))
 
@@ -60,7 +61,7 @@ def weapon_trends(enriched: DataFrame) -> DataFrame:
     """
     rows = enriched.where(F.col("weapon_description").isNotNull() & F.col("occurred_date").isNotNull())
     counts = rows.groupBy("crime_category", F.year("occurred_date").alias("year"), "weapon_category"
-                          ).agg(_COUNT.alias("n"))
+                          ).agg(_count().alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("crime_category", "year"))
     return counts.withColumn("share", share)
 
@@ -73,7 +74,7 @@ def hotspots(enriched: DataFrame, cells_per_degree: int = 100, k: int = 10) -> D
         "city",
         F.floor(lat * cells_per_degree).cast("long").alias("cell_lat"),
         F.floor(lon * cells_per_degree).cast("long").alias("cell_lon"),
-    ).agg(_COUNT.alias("n"))
+    ).agg(_count().alias("n"))
     top = _top_per_group(cells, ["city"], [F.desc("n"), F.asc("cell_lat"), F.asc("cell_lon")], k)
     return top.select("city", F.col("position").cast("int").alias("position"), "cell_lat", "cell_lon", "n")
 
@@ -86,7 +87,7 @@ def area_trend_anomalies(enriched: DataFrame, z: float = 2.0) -> DataFrame:
     deviation over those years (null when the deviation is 0).
     """
     rows = enriched.where(F.col("area_name").isNotNull() & F.col("occurred_date").isNotNull())
-    counts = rows.groupBy("city", "area_name", F.year("occurred_date").alias("year")).agg(_COUNT.alias("n"))
+    counts = rows.groupBy("city", "area_name", F.year("occurred_date").alias("year")).agg(_count().alias("n"))
     span = counts.agg(F.min("year"), F.max("year"))
     first, last = span.select("min(year)").scalar(), span.select("max(year)").scalar()
     grid = counts.select("city", "area_name").distinct().select(
@@ -113,7 +114,7 @@ def patrol_windows(enriched: DataFrame, hours: int = 4) -> DataFrame:
     hour = scalars.clock_hour(F.col("occurred_time"))
     rows = enriched.select("city", "area_name", hour.alias("hour")).where(
         F.col("area_name").isNotNull() & F.col("hour").isNotNull())
-    hourly = rows.groupBy("city", "area_name", "hour").agg(_COUNT.alias("n"))
+    hourly = rows.groupBy("city", "area_name", "hour").agg(_count().alias("n"))
     starts = F.array(*[F.pmod(F.col("hour") - F.lit(k), F.lit(24)) for k in range(hours)])
     windows = (hourly.select("city", "area_name", F.explode(starts).alias("start_hour"), "n")
                .groupBy("city", "area_name", "start_hour").agg(F.sum("n").alias("n")))
@@ -132,7 +133,7 @@ def dashboard_cube(enriched: DataFrame,
     ``grouping_id`` has bit 2^(d-1-i) set when dimension i is rolled up.
     """
     with_year = enriched.withColumn("year", F.year("occurred_date"))
-    base = with_year.groupBy(*dims).agg(_COUNT.alias("_n"))
+    base = with_year.groupBy(*dims).agg(_count().alias("_n"))
     cube = base.cube(*dims).agg(F.grouping_id().cast("int").alias("grouping_id"),
                                 F.sum("_n").cast("long").alias("n"))
     return cube.select(*dims, "grouping_id", "n")
@@ -142,7 +143,7 @@ def monthly_city_counts(enriched: DataFrame) -> DataFrame:
     """(city, month, crime_category, n) with month the first day of the occurrence month."""
     rows = enriched.where(F.col("occurred_date").isNotNull())
     return rows.groupBy("city", F.trunc("occurred_date", "month").alias("month"), "crime_category"
-                        ).agg(_COUNT.alias("n"))
+                        ).agg(_count().alias("n"))
 
 
 def report_lag_quantiles(enriched: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
@@ -154,7 +155,7 @@ def report_lag_quantiles(enriched: DataFrame, quantiles: tuple[float, ...] = (0.
     """
     rows = enriched.where(F.col("report_date").isNotNull() & F.col("occurred_date").isNotNull())
     lag = F.datediff("report_date", "occurred_date")
-    agg = rows.groupBy("city").agg(_COUNT.alias("n"),
+    agg = rows.groupBy("city").agg(_count().alias("n"),
                                    F.percentile_approx(lag, list(quantiles), accuracy).alias("_q"))
     names = [f"p{str(q * 100).rstrip('0').rstrip('.').replace('.', '_')}" for q in quantiles]
     return agg.select("city", "n", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(names)])
@@ -170,7 +171,7 @@ def top_values_per_group(df: DataFrame, group: str, value: str, k: int = 20,
     """
     value_name = value_name or value
     counts = (df.where(F.col(value).isNotNull())
-              .groupBy(group, F.col(value).alias(value_name)).agg(_COUNT.alias(count_name)))
+              .groupBy(group, F.col(value).alias(value_name)).agg(_count().alias(count_name)))
     top = _top_per_group(counts, [group], [F.desc(count_name), F.asc(value_name)], k)
     return top.select(group, F.col("position").cast("int").alias("position"), value_name, count_name)
 
@@ -200,7 +201,7 @@ def hotspot_clusters(enriched: DataFrame, cities: list[str], k: int = 8, seed: i
                        predictionCol="cluster").fit(city_points)
         assigned = model.transform(city_points)
         parts.append(assigned.groupBy("city", "cluster").agg(
-            _COUNT.alias("n"), F.avg("latitude").alias("center_lat"), F.avg("longitude").alias("center_lon"),
+            _count().alias("n"), F.avg("latitude").alias("center_lat"), F.avg("longitude").alias("center_lon"),
             F.avg("_x").alias("_cx"), F.avg("_y").alias("_cy")))
     clusters = parts[0]
     for p in parts[1:]:
@@ -219,7 +220,7 @@ def area_crime_forecast(enriched: DataFrame, history: int = 24) -> DataFrame:
     """
     rows = enriched.where(F.col("area_name").isNotNull() & F.col("occurred_date").isNotNull())
     monthly = rows.groupBy("city", "area_name", "crime_category",
-                           F.trunc("occurred_date", "month").alias("month")).agg(_COUNT.alias("n"))
+                           F.trunc("occurred_date", "month").alias("month")).agg(_count().alias("n"))
     last = monthly.agg(F.max("month")).scalar()
     first = F.add_months(last, -(history - 1))
     recent = monthly.where(F.col("month") >= first)

@@ -296,7 +296,7 @@ def column_drop_export(spark: SparkSession, folder: str) -> DataFrame:
     """Portal export without ward and community_area, written as one headed CSV file."""
     out = files.run_folder(spark, "column_drop_export")
     path, exported = jobs.export_without_columns(_table(spark, folder, PORTAL), f"{out}/export")
-    return files.csv_scan(spark, path, exported.schema)
+    return files.read_export(spark, path, exported.schema)
 
 
 def csv_parquet_convert(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,7 +310,7 @@ def stratified_sample_export(spark: SparkSession, folder: str) -> DataFrame:
     """A 1% per-stratum sample of the converted export, written as one headed CSV file."""
     out = files.run_folder(spark, "stratified_sample_export")
     paths, schema = jobs.prepare_sample(spark, _table(spark, folder, PORTAL), out)
-    return files.csv_scan(spark, paths["sample"], schema)
+    return files.read_export(spark, paths["sample"], schema)
 
 
 # ---------------------------------------------------------------- dedupe and merge

@@ -20,6 +20,11 @@ CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_WRITE_OPTIONS = {"header": "true", "escape": '"',
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Null marker of the CSV files this library writes.  Empty text is written as
+# "" and a null as \N, so a round trip keeps the two apart (with an empty
+# field for null, both would read back as null).  Raw feed exports keep
+# Spark's default: an empty field is null.
+EXPORT_NULL = "\\N"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -63,17 +68,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def csv_scan(spark: SparkSession, paths: str | list[str], schema: T.StructType | None = None) -> DataFrame:
-    """Reads headed CSV; without a schema every column is text (no inference pass)."""
+def csv_scan(spark: SparkSession, paths: str | list[str], schema: T.StructType | None = None,
+             null_value: str | None = None) -> DataFrame:
+    """Reads headed CSV; without a schema every column is text (no inference pass).
+
+    ``null_value`` is the text that stands for null (``EXPORT_NULL`` for files
+    this library wrote); by default an empty field is null.
+    """
     reader = spark.read.options(**CSV_READ_OPTIONS)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(paths)
 
 
-def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
+def csv_scan_inferred(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
     """Reads a headed CSV file or folder and infers column types (one extra pass)."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true")
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Reads back a CSV written by :func:`csv_sink`, with its schema or inferred types."""
+    if schema is None:
+        return csv_scan_inferred(spark, path, EXPORT_NULL)
+    return csv_scan(spark, path, schema, EXPORT_NULL)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -108,8 +130,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def csv_sink(df: DataFrame, path: str, files: int | None = None) -> str:
-    """Writes headed CSV, replacing earlier output; text is written untrimmed."""
-    compact_output(df, files).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Writes headed CSV, replacing earlier output; text is written untrimmed.
+
+    Nulls are written as ``EXPORT_NULL`` and empty text as ``""``.
+    """
+    (compact_output(df, files).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+     .option("nullValue", EXPORT_NULL).csv(path))
     return path
 
 
@@ -127,19 +153,18 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet",
     """Reads back a table written by :func:`write_table`."""
     if fmt == "parquet":
         return spark.read.parquet(path)
-    return csv_scan(spark, path, schema)
+    return read_export(spark, path, schema)
 
 
 def csv_to_parquet(spark: SparkSession, src: str, dst: str, compression: str = "snappy",
                    schema: T.StructType | None = None) -> DataFrame:
-    """Converts headed CSV to typed Parquet, replacing earlier output; returns the written table.
+    """Converts a headed CSV export to typed Parquet, replacing earlier output; returns the written table.
 
     Without ``schema`` the types are inferred, which costs an extra pass and
     can read code-like text ('0942') as a number; pass the exporter's schema
     when it is known, so every type and value is kept.
     """
-    df = csv_scan(spark, src, schema) if schema is not None else csv_scan_inferred(spark, src)
-    write_parquet(df, dst, compression=compression)
+    write_parquet(read_export(spark, src, schema), dst, compression=compression)
     return spark.read.parquet(dst)
 
 
