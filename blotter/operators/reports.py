@@ -8,6 +8,8 @@ vocabularies (cities, areas, categories, hours, years), not by incidents.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -176,33 +178,45 @@ def top_values_per_group(df: DataFrame, group: str, value: str, k: int = 20,
     return top.select(group, F.col("position").cast("int").alias("position"), value_name, count_name)
 
 
-def hotspot_clusters(enriched: DataFrame, cities: list[str], k: int = 8, seed: int = 42,
-                     max_iter: int = 30) -> DataFrame:
+def cluster_points(enriched: DataFrame) -> DataFrame:
+    """(city, latitude, longitude, _x, _y) of incidents with usable coordinates.
+
+    Null and (0, 0) coordinates are left out.  ``_x``/``_y`` project the
+    coordinates to a local plane (longitude scaled by the cosine of the
+    latitude) so distances are comparable in both directions.
+    """
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return enriched.where(lat.isNotNull() & lon.isNotNull() & ~((lat == 0) & (lon == 0))).select(
+        "city", "latitude", "longitude", (lon * F.cos(F.radians(lat))).alias("_x"), lat.alias("_y"))
+
+
+def hotspot_clusters(points: DataFrame, cities: list[str], k: int = 8, seed: int = 42,
+                     max_iter: int = 20) -> DataFrame:
     """Cluster each city's incident coordinates with k-means; centres mark patrol hotspots.
 
-    Coordinates are projected to a local plane (longitude scaled by the
-    cosine of the latitude) so distances are comparable in both directions.
-    Each city is fitted separately with MLlib's distributed k-means; the
-    output lists every cluster: city, cluster, centre and incident count.
-    ``cities`` comes from the feed specs, not from the data.
+    ``points`` comes from :func:`cluster_points`; write it out first when it
+    is derived from the feeds, since every city's fit passes over it several
+    times.  Each city is fitted separately with MLlib's distributed k-means
+    (``cities`` comes from the feed specs, not from the data).  The output
+    lists every cluster: city, cluster, centre (mean coordinates of its
+    incidents) and incident count.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    lat, lon = F.col("latitude"), F.col("longitude")
-    points = enriched.where(lat.isNotNull() & lon.isNotNull() & ~((lat == 0) & (lon == 0))).select(
-        "city", "latitude", "longitude",
-        (lon * F.cos(F.radians(lat))).alias("_x"), lat.alias("_y"))
     assembler = VectorAssembler(inputCols=["_x", "_y"], outputCol="_features")
-    parts = []
-    for city in cities:
+
+    def fit(city: str) -> DataFrame:
         city_points = assembler.transform(points.where(F.col("city") == city))
         model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
                        predictionCol="cluster").fit(city_points)
-        assigned = model.transform(city_points)
-        parts.append(assigned.groupBy("city", "cluster").agg(
-            _count().alias("n"), F.avg("latitude").alias("center_lat"), F.avg("longitude").alias("center_lon"),
-            F.avg("_x").alias("_cx"), F.avg("_y").alias("_cy")))
+        return model.transform(city_points).groupBy("city", "cluster").agg(
+            _count().alias("n"), F.avg("latitude").alias("center_lat"), F.avg("longitude").alias("center_lon"))
+
+    # The fits are independent; submitting them from separate threads lets
+    # Spark schedule their (many, short) iteration jobs side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(cities))) as pool:
+        parts = list(pool.map(fit, cities))
     clusters = parts[0]
     for p in parts[1:]:
         clusters = clusters.unionByName(p)

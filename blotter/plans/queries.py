@@ -382,8 +382,11 @@ def approx_top_premises(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """k-means hotspots per city; the incident points are written once and fitted per city."""
+    out = files.run_folder(spark, "hotspot_clusters")
+    points = files.write_parquet(reports.cluster_points(_enriched(spark, folder)), f"{out}/points")
     cities = [FEEDS[s].city for s in THREE_CITY.sources]
-    return reports.hotspot_clusters(_enriched(spark, folder), cities)
+    return reports.hotspot_clusters(spark.read.parquet(points), cities)
 
 
 def area_crime_forecast(spark: SparkSession, folder: str) -> DataFrame:
