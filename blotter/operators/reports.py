@@ -81,6 +81,25 @@ def hotspots(enriched: DataFrame, cells_per_degree: int = 100, k: int = 10) -> D
     return top.select("city", F.col("position").cast("int").alias("position"), "cell_lat", "cell_lon", "n")
 
 
+def _zero_filled(counts: DataFrame, group: list[str], period: str, step: str | None = None) -> DataFrame:
+    """Counts per group and period, zero-filled over the span of all periods present.
+
+    The span comes from an unpartitioned window over the counts (one row per
+    group and period, bounded by the vocabularies and the calendar, not by
+    incidents); each group's counts are gathered into a map of at most one
+    entry per period, and the span is exploded against it.  The input is read
+    once, and the result stays partitioned by ``group`` for later windows.
+    """
+    everything = Window.partitionBy()
+    spanned = counts.withColumns({"_lo": F.min(period).over(everything), "_hi": F.max(period).over(everything)})
+    per_group = spanned.groupBy(*group).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(period), F.col("n")))).alias("_n_by"),
+        F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"))
+    periods = F.sequence("_lo", "_hi") if step is None else F.sequence("_lo", "_hi", F.expr(step))
+    exploded = per_group.select(*group, "_n_by", F.explode(periods).alias(period))
+    return exploded.select(*group, period, F.coalesce(F.col("_n_by")[F.col(period)], F.lit(0)).cast("long").alias("n"))
+
+
 def area_trend_anomalies(enriched: DataFrame, z: float = 2.0) -> DataFrame:
     """Zero-filled yearly counts per city area, with year-on-year change and z-score flag.
 
@@ -90,12 +109,7 @@ def area_trend_anomalies(enriched: DataFrame, z: float = 2.0) -> DataFrame:
     """
     rows = enriched.where(F.col("area_name").isNotNull() & F.col("occurred_date").isNotNull())
     counts = rows.groupBy("city", "area_name", F.year("occurred_date").alias("year")).agg(_count().alias("n"))
-    span = counts.agg(F.min("year"), F.max("year"))
-    first, last = span.select("min(year)").scalar(), span.select("max(year)").scalar()
-    grid = counts.select("city", "area_name").distinct().select(
-        "city", "area_name", F.explode(F.sequence(first, last)).alias("year"))
-    filled = grid.join(counts, ["city", "area_name", "year"], "left").withColumn(
-        "n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
+    filled = _zero_filled(counts, ["city", "area_name"], "year")
     area = Window.partitionBy("city", "area_name")
     mean, sd = F.avg("n").over(area), F.stddev_pop("n").over(area)
     zscore = F.when(sd != 0, (F.col("n") - mean) / sd)
@@ -232,22 +246,23 @@ def area_crime_forecast(enriched: DataFrame, history: int = 24) -> DataFrame:
     one aggregation), and the line is extended one month; forecasts are
     clipped at 0.  Groups with no incident in the window are not forecast.
     """
+    group = ["city", "area_name", "crime_category"]
     rows = enriched.where(F.col("area_name").isNotNull() & F.col("occurred_date").isNotNull())
-    monthly = rows.groupBy("city", "area_name", "crime_category",
-                           F.trunc("occurred_date", "month").alias("month")).agg(_count().alias("n"))
-    last = monthly.agg(F.max("month")).scalar()
-    first = F.add_months(last, -(history - 1))
-    recent = monthly.where(F.col("month") >= first)
-    grid = recent.select("city", "area_name", "crime_category").distinct().select(
-        "city", "area_name", "crime_category",
-        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    filled = grid.join(recent, ["city", "area_name", "crime_category", "month"], "left").select(
-        "city", "area_name", "crime_category", "month",
-        F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("n"),
-        F.months_between("month", first).cast("double").alias("t"))
-    fit = filled.groupBy("city", "area_name", "crime_category").agg(
+    monthly = rows.groupBy(*group, F.trunc("occurred_date", "month").alias("month")).agg(_count().alias("n"))
+    # The data's last month, from an unpartitioned window over the monthly counts.
+    with_last = monthly.withColumn("_last", F.max("month").over(Window.partitionBy()))
+    recent = with_last.where(F.col("month") >= F.add_months("_last", -(history - 1)))
+    per_group = recent.groupBy(*group).agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("_n_by"), F.first("_last").alias("_last"))
+    first = F.add_months("_last", -(history - 1))
+    filled = per_group.select(*group, "_last", "_n_by", F.explode(
+        F.sequence(first, F.col("_last"), F.expr("INTERVAL 1 MONTH"))).alias("month")).select(
+        *group, "_last",
+        F.coalesce(F.col("_n_by")[F.col("month")], F.lit(0)).cast("double").alias("n"),
+        F.months_between("month", F.add_months("_last", -(history - 1))).cast("double").alias("t"))
+    fit = filled.groupBy(*group).agg(
         F.regr_slope("n", "t").alias("slope"), F.regr_intercept("n", "t").alias("intercept"),
-        F.avg("n").alias("mean_n"), F.max_by("n", "t").alias("last_n"))
+        F.avg("n").alias("mean_n"), F.max_by("n", "t").alias("last_n"), F.first("_last").alias("_last"))
     forecast = F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.lit(float(history)))
-    return fit.select("city", "area_name", "crime_category", F.add_months(last, 1).alias("month"),
-                      forecast.alias("forecast"), "slope", "mean_n", F.col("last_n").cast("long").alias("last_n"))
+    return fit.select(*group, F.add_months("_last", 1).alias("month"), forecast.alias("forecast"), "slope",
+                      "mean_n", F.col("last_n").cast("long").alias("last_n"))
