@@ -52,6 +52,11 @@ def presence_flag(col: Column) -> Column:
     return col.isNotNull()
 
 
+def hhmm_to_time(col: Column) -> Column:
+    """Alias of :func:`hhmm_to_clock`."""
+    return hhmm_to_clock(col)
+
+
 def hhmm_to_clock(col: Column) -> Column:
     """'HHmm' digits without leading zeros -> 'HH:mm:00'.
 
@@ -70,7 +75,23 @@ def second_token(col: Column) -> Column:
     return F.get(F.split(col, " "), 1)
 
 
-time_from_datetime = second_token
+def time_from_datetime(col: Column, meridiem: bool = False) -> Column:
+    """Clock text of a 'date time [AM|PM]' value.
+
+    By default the time token is taken as written, so an AM/PM marker is
+    dropped ('01/02/2020 03:15:00 PM' -> '03:15:00'), as published curated
+    tables have it.  With ``meridiem`` the marker is honoured and the result
+    is a 24-hour clock ('03:15:00 PM' -> '15:15:00', '12:10:00 AM' ->
+    '00:10:00'); text without a marker is taken as a 24-hour clock.
+    """
+    token = second_token(col)
+    if not meridiem:
+        return token
+    marker = F.upper(F.get(F.split(col, " "), 2))
+    hour = F.substring(token, 1, 2).try_cast("int")
+    hour24 = F.when(marker == "PM", hour % 12 + 12).when(marker == "AM", hour % 12).otherwise(hour)
+    clock = F.concat(F.lpad(hour24.cast("string"), 2, "0"), F.substring(token, 3, 6))
+    return F.when(token.rlike(r"^\d{2}:\d{2}:\d{2}$") & hour.isNotNull(), clock)
 
 
 def strip_time(col: Column) -> Column:

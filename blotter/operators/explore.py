@@ -166,6 +166,21 @@ def pivot_counts_long(df: DataFrame, row: str, col: str, row_name: str | None =
             .select(row_name, col_name, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
+def pivot_counts(df: DataFrame, row: str, col: str, max_columns: int = 1_000) -> DataFrame:
+    """Row value x column value counts as a wide matrix: one column per column value, zero-filled.
+
+    The column values are the matrix's columns, so they are listed first (at
+    most ``max_columns``; more raise an error rather than produce an unusable
+    report) and passed to ``pivot``, which then needs no discovery job.
+    """
+    both = df.where(df[row].isNotNull() & df[col].isNotNull())
+    values = [r[0] for r in both.select(col).distinct().orderBy(col).limit(max_columns + 1).collect()]
+    if len(values) > max_columns:
+        raise ValueError(f"more than {max_columns} distinct {col} values for a pivot")
+    wide = both.groupBy(row).pivot(col, values).agg(F.count(F.lit(1)))
+    return wide.fillna(0, subset=[str(v) for v in values])
+
+
 def modal_value(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
     """(value, n) of the most frequent non-null value; ties go to the smallest value."""
     name = name or col

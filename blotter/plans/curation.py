@@ -95,6 +95,15 @@ def occurred_time(profile: Profile = THREE_CITY) -> Column:
     return expr.otherwise(start_time)
 
 
+def normalize_time(master: DataFrame, profile: Profile = THREE_CITY) -> DataFrame:
+    """Master rows plus ``occurred_time``, the clock normalised per source.
+
+    Must run before the dates are cut to their date part, since the midwest
+    clock is read from its start-date text.
+    """
+    return master.withColumn("occurred_time", occurred_time(profile))
+
+
 def enrich(master: DataFrame, profile: Profile = THREE_CITY) -> DataFrame:
     """Master plus parsed dates, clock, labels and city; one row per master row.
 
@@ -138,3 +147,13 @@ def curate(master: DataFrame, profile: Profile = THREE_CITY, materialize: bool =
     numbered = sequence_number(enriched, "report_date", "case_num", rows_per_task=rows_per_task,
                                materialize=materialize)
     return numbered.select(*curated_columns(profile))
+
+
+def curate_three_city(master: DataFrame, materialize: bool = True) -> DataFrame:
+    """Master -> curated three-city table (keeps ``domestic_incident``)."""
+    return curate(master, THREE_CITY, materialize)
+
+
+def curate_two_city(master: DataFrame, materialize: bool = True) -> DataFrame:
+    """Master -> curated two-city table (adds ``time_of_day``)."""
+    return curate(master, TWO_CITY, materialize)

@@ -153,3 +153,10 @@ def test_time_of_day(spark):
 def test_city(spark):
     assert apply(spark, rules.city_from_source, ["nypd", "lapd", "cpd", "other", None]) == [
         "New York", "Los Angeles", "Chicago", "Unknown", "Unknown"]
+
+
+def test_time_with_meridiem(spark, ansi):
+    values = ["01/02/2020 03:15:00 PM", "01/02/2020 12:10:00 AM", "01/02/2020 12:10:00 PM",
+              "01/02/2020 15:15:00", "01/02/2020", None]
+    got = apply(spark, lambda c: scalars.time_from_datetime(c, meridiem=True), values)
+    assert got == ["15:15:00", "00:10:00", "12:10:00", "15:15:00", None, None]

@@ -82,3 +82,15 @@ def test_quality_quarantine_holds_only_failing_rows(spark, odd):
     valid = quality.valid_rows(flagged)
     assert quarantine.count() + valid.count() == flagged.count()
     assert quarantine.where("size(failed_checks) = 0").count() == 0
+
+
+def test_wide_pivot_matches_long_form(spark, small):
+    from blotter.operators import explore
+    eda = spark.read.parquet(f"{small}/eda_extract.parquet")
+    wide = explore.pivot_counts(eda, "Primary_Type", "weapon_description")
+    long = {(r.Primary_Type, r.weapon_description): r.n
+            for r in explore.pivot_counts_long(eda, "Primary_Type", "weapon_description").collect()}
+    for r in wide.collect():
+        for w, n in r.asDict().items():
+            if w != "Primary_Type":
+                assert long[(r.Primary_Type, w)] == n
