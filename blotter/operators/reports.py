@@ -155,6 +155,31 @@ def dashboard_cube(enriched: DataFrame,
     return cube.select(*dims, "grouping_id", "n")
 
 
+def victim_profile_counts(enriched: DataFrame) -> DataFrame:
+    """(city, victim_age_group, victim_sex, victim_race_group, n): who the victims are, per city.
+
+    Null age bands (feeds without a victim age) are a group of their own.
+    """
+    return enriched.groupBy("city", "victim_age_group", "victim_sex", "victim_race_group").agg(
+        _count().alias("n"))
+
+
+def arrest_rate_trends(enriched: DataFrame) -> DataFrame:
+    """Yearly arrest share per city and crime category.
+
+    An arrest is an ``arrest_made`` flag reading 'true' in any letter case.
+    The flag means different things per feed (an arrest status in the west, a
+    completed offence in the east, the arrest flag in the midwest), so rates
+    compare years and categories within a city, not cities.  Rows without an
+    occurrence date are left out.
+    """
+    rows = enriched.where(F.col("occurred_date").isNotNull())
+    arrested = F.lower(F.col("arrest_made")) == "true"
+    counts = rows.groupBy("city", F.year("occurred_date").alias("year"), "crime_category").agg(
+        _count().alias("n"), F.count_if(arrested).alias("arrests"))
+    return counts.withColumn("arrest_rate", F.col("arrests") / F.col("n"))
+
+
 def monthly_city_counts(enriched: DataFrame) -> DataFrame:
     """(city, month, crime_category, n) with month the first day of the occurrence month."""
     rows = enriched.where(F.col("occurred_date").isNotNull())

@@ -367,6 +367,14 @@ def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dashboard_cube(_enriched(spark, folder))
 
 
+def victim_profile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.victim_profile_counts(_enriched(spark, folder))
+
+
+def arrest_rate_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.arrest_rate_trends(_enriched(spark, folder))
+
+
 def monthly_city_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_city_counts(_enriched(spark, folder))
 

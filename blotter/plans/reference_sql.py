@@ -600,6 +600,18 @@ SELECT city, CAST(date_trunc('month', occurred_date) AS DATE) AS month, crime_ca
 FROM ({ENRICHED_THREE_CITY}) WHERE occurred_date IS NOT NULL GROUP BY ALL
 """
 
+VICTIM_PROFILE_COUNTS = f"""
+SELECT city, victim_age_group, victim_sex_label AS victim_sex, victim_race_group, count(*) AS n
+FROM ({ENRICHED_THREE_CITY}) GROUP BY ALL
+"""
+
+ARREST_RATE_TRENDS = f"""
+SELECT city, CAST(year(occurred_date) AS INTEGER) AS year, crime_category, count(*) AS n,
+       count_if(lower(arrest_made) = 'true') AS arrests,
+       count_if(lower(arrest_made) = 'true') / count(*) AS arrest_rate
+FROM ({ENRICHED_THREE_CITY}) WHERE occurred_date IS NOT NULL GROUP BY ALL
+"""
+
 LIVE_DAILY_COUNTS = f"""
 SELECT occurred_date, city, crime_category, count(*) AS n FROM ({ENRICHED_THREE_CITY}) GROUP BY ALL
 """
