@@ -208,10 +208,12 @@ def time_of_day_labels(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- analysis extract
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """(column_name, data_type, rows, non_null) for every column of the analysis extract."""
     return explore.profile_columns(_table(spark, folder, EDA))
 
 
 def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(column_name, n_distinct): exact distinct non-null values per column of the analysis extract."""
     return explore.distinct_counts(_table(spark, folder, EDA))
 
 
@@ -221,18 +223,22 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_primary_types(spark: SparkSession, folder: str) -> DataFrame:
+    """(position, primary_type, n): the ten most frequent offence types (ties by name)."""
     return explore.top_k_values(_table(spark, folder, EDA), "Primary_Type", 10, "primary_type")
 
 
 def yearly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(year, n): incidents per year of the analysis extract, in year order; null years left out."""
     return explore.yearly_counts(_table(spark, folder, EDA), "Year")
 
 
 def arrest_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """(arrest, n, pct): arrest and non-arrest shares among rows with a known arrest flag."""
     return explore.value_shares(_table(spark, folder, EDA), "Arrest", "arrest")
 
 
 def domestic_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(domestic, n): domestic and non-domestic incidents; null flags left out."""
     return explore.value_counts(_table(spark, folder, EDA), "Domestic", "domestic")
 
 
@@ -244,44 +250,54 @@ def hour_weekday_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_domestic_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """(crime_category, domestic_false, domestic_true): zero-filled cross-tabulation."""
     return explore.crosstab_counts(_table(spark, folder, EDA), "Crime_Category", "Domestic", [False, True],
                                    ["domestic_false", "domestic_true"], "crime_category")
 
 
 def weapon_presence_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """(pct_with_weapon): percentage of all analysis rows that record a weapon."""
     return explore.presence_rate(_table(spark, folder, EDA), "weapon_description", "pct_with_weapon")
 
 
 def weapon_presence_split(spark: SparkSession, folder: str) -> DataFrame:
+    """('Weapon Involved' | 'No Weapon', pct): the two shares of all rows."""
     return explore.presence_split(_table(spark, folder, EDA), "weapon_description")
 
 
 def weapon_arrest_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """(weapon, arrest_false, arrest_true): weapon presence against arrest, zero-filled."""
     return explore.presence_crosstab(_table(spark, folder, EDA), "weapon_description", "Arrest")
 
 
 def crime_weapon_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """(primary_type, weapon_description, n): the full offence x weapon matrix in long form."""
     return explore.pivot_counts_long(_table(spark, folder, EDA), "Primary_Type", "weapon_description",
                                      "primary_type", "weapon_description")
 
 
 def modal_crime_type(spark: SparkSession, folder: str) -> DataFrame:
+    """(primary_type, n): the most frequent offence type (ties go to the smallest name)."""
     return explore.modal_value(_table(spark, folder, EDA), "Primary_Type", "primary_type")
 
 
 def top_type_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """(primary_type, year, n): yearly counts of the most frequent offence type."""
     return explore.top_category_trend(_table(spark, folder, EDA), "Primary_Type", "Year", "primary_type")
 
 
 def category_frequency_order(spark: SparkSession, folder: str) -> DataFrame:
+    """(position, crime_category, n): every crime category, most frequent first."""
     return explore.frequency_order(_table(spark, folder, EDA), "Crime_Category", "crime_category")
 
 
 def ordered_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The five analysis rows with the smallest ID: a repeatable preview."""
     return explore.preview(_table(spark, folder, EDA), 5, ["ID"])
 
 
 def category_filter(spark: SparkSession, folder: str, value: str = "THEFT") -> DataFrame:
+    """Analysis rows of one offence type (exact match), filtered at the Parquet scan."""
     return explore.filter_equals(_table(spark, folder, EDA), "Primary_Type", value)
 
 
@@ -336,50 +352,62 @@ def latest_incident_merge(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def city_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(city, crime_category, n): incidents per city and crime category."""
     return reports.city_category_counts(_enriched(spark, folder))
 
 
 def top_crimes_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """(city, position, crime_category, n, share): each city's five most common categories."""
     return reports.top_crimes_by_city(_enriched(spark, folder))
 
 
 def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """(city, day_name, hour, n, rank): counts by weekday and hour, ranked within city and weekday."""
     return reports.peak_hours(_enriched(spark, folder))
 
 
 def weapon_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """(crime_category, year, weapon_category, n, share): weapon mix per crime category and year."""
     return reports.weapon_trends(_enriched(spark, folder))
 
 
 def hotspot_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """(city, position, cell_lat, cell_lon, n): each city's ten busiest 0.01-degree cells."""
     return reports.hotspots(_enriched(spark, folder))
 
 
 def area_trend_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """(city, area_name, year, n, change, z, flagged): zero-filled yearly area counts with z-scores."""
     return reports.area_trend_anomalies(_enriched(spark, folder))
 
 
 def patrol_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """(city, area_name, start_hour, n): each area's busiest four-hour window, wrapping midnight."""
     return reports.patrol_windows(_enriched(spark, folder))
 
 
 def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """(city, year, crime_category, location_category, grouping_id, n): every roll-up of the four."""
     return reports.dashboard_cube(_enriched(spark, folder))
 
 
 def victim_profile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(city, victim_age_group, victim_sex, victim_race_group, n): victim profiles per city."""
     return reports.victim_profile_counts(_enriched(spark, folder))
 
 
 def arrest_rate_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """(city, year, crime_category, n, arrests, arrest_rate): yearly arrest shares."""
     return reports.arrest_rate_trends(_enriched(spark, folder))
 
 
 def monthly_city_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(city, month, crime_category, n): monthly counts for trend dashboards."""
     return reports.monthly_city_counts(_enriched(spark, folder))
 
 
 def report_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """(city, n, p50, p90, p99): approximate report-delay quantiles in days."""
     return reports.report_lag_quantiles(_enriched(spark, folder))
 
 
@@ -398,13 +426,18 @@ def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_crime_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-month forecast per city area and crime category from a linear trend."""
     return reports.area_crime_forecast(_enriched(spark, folder))
 
 
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Failed-check counts per source and check; failing rows go to a quarantine table."""
     out = files.run_folder(spark, "feed_quality_report")
-    flagged = quality.flag_rows(read_feeds(spark, folder, THREE_CITY), THREE_CITY)
+    # The checks run once over the raw feeds; the quarantine and the report
+    # read the written result.
+    flagged_path = files.write_parquet(quality.flag_rows(read_feeds(spark, folder, THREE_CITY), THREE_CITY),
+                                       f"{out}/checked")
+    flagged = spark.read.parquet(flagged_path)
     files.write_parquet(quality.quarantine_rows(flagged), f"{out}/quarantine")
     age_sources = [s for s, spec in FEEDS.items() if "victim_age" in spec.ints]
     return quality.quality_report(flagged, age_sources)
@@ -419,22 +452,27 @@ def _star_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def star_dim_crime(spark: SparkSession, folder: str) -> DataFrame:
+    """Crime dimension (offence code, category, weapon category, source) with crime_id."""
     return _star_dimension(spark, folder, "dim_crime")
 
 
 def star_dim_victim(spark: SparkSession, folder: str) -> DataFrame:
+    """Victim dimension (age, sex, race group, age band) with victim_id."""
     return _star_dimension(spark, folder, "dim_victim")
 
 
 def star_dim_suspect(spark: SparkSession, folder: str) -> DataFrame:
+    """Suspect dimension (sex, race group) with suspect_id."""
     return _star_dimension(spark, folder, "dim_suspect")
 
 
 def star_dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Location dimension (coordinates, city, location category) with location_id."""
     return _star_dimension(spark, folder, "dim_location")
 
 
 def star_dim_jurisdiction(spark: SparkSession, folder: str) -> DataFrame:
+    """Jurisdiction dimension (responsible agency) with jurisdiction_id."""
     return _star_dimension(spark, folder, "dim_jurisdiction")
 
 
