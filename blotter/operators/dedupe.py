@@ -10,6 +10,8 @@ the same row wins on every run, whatever the input order.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -41,46 +43,66 @@ def deduplicate_incidents(master: DataFrame) -> DataFrame:
     return latest_per_key(master, CASE_KEYS)
 
 
-def _current_version(spark: SparkSession, root: str) -> tuple[int, set[str]]:
+def _read_log(spark: SparkSession, root: str) -> list:
+    """The merge log: one (part, version, batch_id) row per committed part of a batch."""
     try:
-        log = spark.read.parquet(f"{root}/_log").select("version", "batch_id").collect()
+        return spark.read.parquet(f"{root}/_log").select("part", "version", "batch_id").collect()
     except AnalysisException:
-        return 0, set()
-    if not log:
-        return 0, set()
-    return max(r.version for r in log), {r.batch_id for r in log}
+        return []
+
+
+def _latest_versions(log: list) -> dict[str, int]:
+    latest: dict[str, int] = {}
+    for r in log:
+        latest[r.part] = max(latest.get(r.part, 0), r.version)
+    return latest
+
+
+def _part_path(root: str, part: str, version: int) -> str:
+    safe = part if re.fullmatch(r"[A-Za-z0-9_-]+", part) else part.encode().hex()
+    return f"{root}/part-{safe}/v{version:06d}"
 
 
 def read_case_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current version of a merged case table, or None before the first merge."""
-    version, _ = _current_version(spark, root)
-    if version == 0:
+    """The current merged case table (the latest logged version of every part), or None."""
+    latest = _latest_versions(_read_log(spark, root))
+    if not latest:
         return None
-    return spark.read.parquet(f"{root}/version={version:06d}")
+    return spark.read.parquet(*[_part_path(root, p, v) for p, v in sorted(latest.items())])
 
 
 def merge_latest(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
-                 keys: list[str] = CASE_KEYS) -> DataFrame:
+                 keys: list[str] = CASE_KEYS, part_col: str = "source") -> DataFrame:
     """Upserts ``batch`` into the case table at ``root``; returns the new current table.
 
     A new key is inserted; an existing key is replaced only by a row with a
     strictly later report date (equal dates keep a fixed winner, see the
-    module note).  Every merge writes a complete new version folder and then
-    appends one line to the table's log, so:
-
-    * a batch already in the log is not applied again (and re-applying it
-      would change nothing, as the merge is idempotent);
-    * a run stopped mid-batch leaves the last logged version intact; the
-      retry rewrites the unlogged version folder from scratch.
+    module note).  The table is kept per ``part_col`` value (one part per
+    source, which every key contains), so a batch rewrites only the parts it
+    touches.  Each touched part is written as a complete new version folder,
+    and then one append to the table's log commits all of them together:
+
+    * a batch already in the log is not applied again (re-applying it would
+      change nothing anyway, as the merge is idempotent);
+    * a run stopped mid-batch leaves the last logged versions intact; the
+      retry rewrites the unlogged version folders from scratch.
     """
-    version, applied = _current_version(spark, root)
-    if batch_id in applied:
-        return spark.read.parquet(f"{root}/version={version:06d}")
-    current = None if version == 0 else spark.read.parquet(f"{root}/version={version:06d}")
-    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    merged = latest_per_key(rows, keys)
-    target = f"{root}/version={version + 1:06d}"
-    merged.write.mode("overwrite").parquet(target)
-    entry = spark.createDataFrame([(version + 1, batch_id)], "version int, batch_id string")
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/_log")
-    return spark.read.parquet(target)
+    log = _read_log(spark, root)
+    if batch_id in {r.batch_id for r in log}:
+        return read_case_table(spark, root)
+    latest = _latest_versions(log)
+    # The part values of one batch: a handful of source tags.
+    parts = sorted(r[0] for r in batch.select(part_col).distinct().collect())
+    entries = []
+    for part in parts:
+        rows = batch.where(F.col(part_col) == part)
+        version = latest.get(part, 0)
+        if version:
+            current = spark.read.parquet(_part_path(root, part, version))
+            rows = current.unionByName(rows.select(*current.columns))
+        latest_per_key(rows, keys).write.mode("overwrite").parquet(_part_path(root, part, version + 1))
+        entries.append((part, version + 1, batch_id))
+    if entries:
+        entry = spark.createDataFrame(entries, "part string, version int, batch_id string")
+        entry.coalesce(1).write.mode("append").parquet(f"{root}/_log")
+    return read_case_table(spark, root)

@@ -62,8 +62,9 @@ def test_merge_restarts_after_an_unlogged_write(spark, odd, tmp_path):
     batches = _batches(spark, odd)
     root = str(tmp_path / "t")
     dedupe.merge_latest(spark, root, batches[0][1], batches[0][0])
-    # Made-up failure for the test: a partial, unlogged next version lies around.
-    batches[1][1].limit(3).write.mode("overwrite").parquet(f"{root}/version=000002")
+    # Made-up failure for the test: a partial, unlogged next version of a part lies around.
+    source = batches[1][1].select("source").first()[0]
+    batches[1][1].limit(3).write.mode("overwrite").parquet(f"{root}/part-{source}/v000002")
     for name, batch in batches[1:]:
         final = dedupe.merge_latest(spark, root, batch, name)
     expected = dedupe.latest_per_key(master_from_folder(spark, odd))
