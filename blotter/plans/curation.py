@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.functions import rules, scalars
 from blotter.operators.numbering import sequence_number
@@ -63,13 +64,24 @@ def curated_columns(profile: Profile) -> list[str]:
     return THREE_CITY_CURATED if profile.keep_domestic else TWO_CITY_CURATED
 
 
+_CURATED_TYPES = {"report_date": T.DateType(), "occurred_date": T.DateType(), "latitude": T.DoubleType(),
+                  "longitude": T.DoubleType(), "victim_age": T.IntegerType(), "case_num": T.LongType()}
+
+
+def curated_schema(profile: Profile) -> T.StructType:
+    """Schema of the curated table of a profile (text unless typed above)."""
+    return T.StructType([T.StructField(c, _CURATED_TYPES.get(c, T.StringType()), True)
+                         for c in curated_columns(profile)])
+
+
 def read_feeds(spark: SparkSession, folder: str, profile: Profile = THREE_CITY
                ) -> list[tuple[FeedSpec, DataFrame]]:
     """The raw feed files of a profile's sources, as all-text tables."""
     out = []
     for source in profile.sources:
         for table in FEED_TABLES[source]:
-            out.append((FEEDS[source], files.read_feed(spark, files.table_path(folder, table))))
+            spec = FEEDS[source]
+            out.append((spec, files.read_feed(spark, files.table_path(folder, table), spec.raw_columns)))
     return out
 
 

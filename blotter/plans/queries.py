@@ -18,7 +18,7 @@ from blotter.plans import jobs
 from blotter.plans.curation import (FEED_TABLES, THREE_CITY, TWO_CITY, curated_columns, enrich,
                                     master_from_folder, occurred_time, read_feeds)
 from blotter.sources import files
-from blotter.sources.feeds import CPD, FEEDS, LAPD, NYPD, harmonize, union_feeds
+from blotter.sources.feeds import CPD, FEEDS, LAPD, MASTER_SCHEMA, NYPD, harmonize, union_feeds
 
 EDA = "eda_extract"
 PORTAL = "portal_extract"
@@ -30,7 +30,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return files.read_feed(spark, files.table_path(folder, name))
+    spec = next(FEEDS[s] for s, tables in FEED_TABLES.items() if name in tables)
+    return files.read_feed(spark, files.table_path(folder, name), spec.raw_columns)
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +59,7 @@ def chi_master_rows(spark: SparkSession, folder: str) -> DataFrame:
 def three_city_master(spark: SparkSession, folder: str) -> DataFrame:
     """All four feed files as one published master table."""
     out = files.run_folder(spark, "three_city_master")
-    return spark.read.parquet(jobs.publish_master(spark, folder, out, THREE_CITY))
+    return spark.read.schema(MASTER_SCHEMA).parquet(jobs.publish_master(spark, folder, out, THREE_CITY))
 
 
 def occurrence_clock_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +96,7 @@ def three_city_curated(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes master and curated three-city tables; returns the curated rows."""
     out = files.run_folder(spark, "three_city_curated")
     master = jobs.publish_master(spark, folder, out, THREE_CITY)
-    return spark.read.parquet(jobs.publish_curated(spark, master, out, THREE_CITY))
+    return jobs.read_curated(spark, jobs.publish_curated(spark, master, out, THREE_CITY))
 
 
 def two_city_curated(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,7 +336,8 @@ def dedupe_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Latest report per (source, case_id), published and read back."""
     out = files.run_folder(spark, "dedupe_incidents")
     master = master_from_folder(spark, folder, THREE_CITY)
-    return spark.read.parquet(files.write_parquet(dedupe.deduplicate_incidents(master), f"{out}/master_latest"))
+    latest = dedupe.deduplicate_incidents(master)
+    return files.read_back(spark, latest, files.write_parquet(latest, f"{out}/master_latest"))
 
 
 def latest_incident_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,9 +422,10 @@ def approx_top_premises(spark: SparkSession, folder: str) -> DataFrame:
 def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """k-means hotspots per city; the incident points are written once and fitted per city."""
     out = files.run_folder(spark, "hotspot_clusters")
-    points = files.write_parquet(reports.cluster_points(_enriched(spark, folder)), f"{out}/points")
+    points = reports.cluster_points(_enriched(spark, folder))
+    written = files.read_back(spark, points, files.write_parquet(points, f"{out}/points"))
     cities = [FEEDS[s].city for s in THREE_CITY.sources]
-    return reports.hotspot_clusters(spark.read.parquet(points), cities)
+    return reports.hotspot_clusters(written, cities)
 
 
 def area_crime_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,9 +438,8 @@ def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     out = files.run_folder(spark, "feed_quality_report")
     # The checks run once over the raw feeds; the quarantine and the report
     # read the written result.
-    flagged_path = files.write_parquet(quality.flag_rows(read_feeds(spark, folder, THREE_CITY), THREE_CITY),
-                                       f"{out}/checked")
-    flagged = spark.read.parquet(flagged_path)
+    checked = quality.flag_rows(read_feeds(spark, folder, THREE_CITY), THREE_CITY)
+    flagged = files.read_back(spark, checked, files.write_parquet(checked, f"{out}/checked"))
     files.write_parquet(quality.quarantine_rows(flagged), f"{out}/quarantine")
     age_sources = [s for s, spec in FEEDS.items() if "victim_age" in spec.ints]
     return quality.quality_report(flagged, age_sources)
@@ -448,7 +450,8 @@ def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def _star_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
     out = files.run_folder(spark, name)
     curated = enrich(master_from_folder(spark, folder, THREE_CITY), THREE_CITY)
-    return spark.read.parquet(files.write_parquet(star.dimension(curated, name), f"{out}/{name}"))
+    dim = star.dimension(curated, name)
+    return files.read_back(spark, dim, files.write_parquet(dim, f"{out}/{name}"))
 
 
 def star_dim_crime(spark: SparkSession, folder: str) -> DataFrame:

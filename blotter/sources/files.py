@@ -98,10 +98,21 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType | None = No
     return csv_scan(spark, path, schema, EXPORT_NULL)
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a raw feed file as all-text columns, CSV or Parquet by extension."""
+def text_schema(columns: list[str]) -> T.StructType:
+    """All-text schema over the given column names."""
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+
+
+def read_feed(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Reads a raw feed file as all-text columns, CSV or Parquet by extension.
+
+    ``columns`` declares a Parquet feed's layout, so no job is spent reading
+    file footers to infer it.  CSV is read by its header.
+    """
     if path.lower().endswith((".csv", ".csv.gz", ".txt")):
         return csv_scan(spark, path)
+    if columns is not None:
+        return spark.read.schema(text_schema(columns)).parquet(path)
     df = spark.read.parquet(path)
     if all(isinstance(f.dataType, T.StringType) for f in df.schema.fields):
         return df
@@ -119,6 +130,11 @@ def compact_output(df: DataFrame, files: int | None) -> DataFrame:
     return df.repartition(files)
 
 
+def read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Reads Parquet that ``df`` was written to, with ``df``'s schema (no footer job)."""
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   compression: str = "snappy") -> str:
     """Writes Parquet, replacing earlier output at ``path``."""
