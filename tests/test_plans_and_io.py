@@ -94,3 +94,27 @@ def test_wide_pivot_matches_long_form(spark, small):
         for w, n in r.asDict().items():
             if w != "Primary_Type":
                 assert long[(r.Primary_Type, w)] == n
+
+
+def test_publish_layers_manifest_in_both_formats(spark, tmp_path):
+    from pyspark.sql import functions as F
+    tables = {"a": spark.range(0, 37).withColumn("t", F.lit("x")), "b": spark.range(0, 5)}
+    for fmt in ("parquet", "csv"):
+        manifest = files.publish_layers(spark, tables, str(tmp_path / fmt), fmt)
+        assert {r.table: r.rows for r in manifest.collect()} == {"a": 37, "b": 5}
+
+
+def test_pad_missing_columns_gives_typed_nulls(spark):
+    from blotter.sources.feeds import MASTER_SCHEMA, pad_missing_columns
+    df = spark.createDataFrame([("1", "lapd")], "case_id string, source string")
+    padded = pad_missing_columns(df, MASTER_SCHEMA)
+    assert padded.schema == MASTER_SCHEMA
+    assert padded.first().latitude is None and padded.first().source == "lapd"
+
+
+def test_distinct_values_and_tuples_keep_null(spark):
+    from blotter.operators import explore
+    df = spark.createDataFrame([("a", None), ("a", None), (None, "b"), ("a", "b")], "p string, q string")
+    assert sorted(explore.distinct_values(df, "p").collect(), key=str) == sorted(
+        [(None,), ("a",)], key=str)
+    assert explore.distinct_tuples(df, ["p", "q"]).count() == 3
