@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,6 +126,25 @@ def enrich(master: DataFrame, profile: Profile = THREE_CITY) -> DataFrame:
     consumer does not read.
     """
     renamed = master.withColumnsRenamed(_MASTER_RENAMES)
+    return renamed.withColumns(_derived_columns(profile))
+
+
+# Derived expressions per (Spark application, profile).  Building the rule
+# expressions takes a few hundred calls into the JVM; the unresolved
+# expressions are reusable across DataFrames, so they are built once.
+_DERIVED: dict[tuple[str, str], dict[str, Column]] = {}
+
+
+def _derived_columns(profile: Profile) -> dict[str, Column]:
+    sc = SparkContext._active_spark_context
+    key = (sc.applicationId if sc is not None else "", profile.name)
+    if key not in _DERIVED:
+        _DERIVED.clear()
+        _DERIVED[key] = _build_derived_columns(profile)
+    return _DERIVED[key]
+
+
+def _build_derived_columns(profile: Profile) -> dict[str, Column]:
     age = scalars.absolute_age(F.col("victim_age_raw"))
     clock = occurred_time(profile)
     derived = {
@@ -145,7 +165,7 @@ def enrich(master: DataFrame, profile: Profile = THREE_CITY) -> DataFrame:
     }
     if profile.time_of_day:
         derived["time_of_day"] = rules.time_of_day(clock)
-    return renamed.withColumns(derived)
+    return derived
 
 
 def curate(master: DataFrame, profile: Profile = THREE_CITY, materialize: bool = True,
