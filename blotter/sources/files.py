@@ -204,18 +204,21 @@ def publish_layers(spark: SparkSession, tables: dict[str, DataFrame], root: str,
 
 
 def catalog_register(spark: SparkSession, db: str, table: str, path: str, fmt: str = "parquet",
-                     db_location: str | None = None) -> str:
+                     db_location: str | None = None, schema: T.StructType | None = None) -> str:
     """Registers a written folder as ``db.table`` so analysts can query it by name.
 
     Creates the database when absent and replaces an earlier registration of
-    the same name.  The table is external: dropping the registration leaves
+    the same name.  A given ``schema`` spares the job that would infer it.  The table is external: dropping the registration leaves
     the files alone.
     """
     location = f" LOCATION '{db_location}'" if db_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{location}")
     name = f"`{db}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(f"{db}.{table}", path=path, source=fmt)
+    if schema is None:
+        spark.catalog.createTable(f"{db}.{table}", path=path, source=fmt)
+    else:
+        spark.catalog.createTable(f"{db}.{table}", path=path, source=fmt, schema=schema)
     return f"{db}.{table}"
 
 
