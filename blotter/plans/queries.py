@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from blotter.functions import rules, scalars
 from blotter.operators import dedupe, explore, quality, reports, star
