@@ -217,28 +217,37 @@ def top_values_per_group(df: DataFrame, group: str, value: str, k: int = 20,
     return top.select(group, F.col("position").cast("int").alias("position"), value_name, count_name)
 
 
-def cluster_points(enriched: DataFrame) -> DataFrame:
-    """(city, latitude, longitude, _x, _y) of incidents with usable coordinates.
-
-    Null and (0, 0) coordinates are left out.  ``_x``/``_y`` project the
-    coordinates to a local plane (longitude scaled by the cosine of the
+def cluster_points(enriched: DataFrame, cell_degrees: float = 0.001) -> DataFrame:
+    """Incident locations pre-aggregated into small cells: (city, latitude, longitude, _x, _y, weight).
+
+    Null and (0, 0) coordinates are left out.  Incidents are grouped into
+    ``cell_degrees`` cells (about 100 m by default); each cell keeps the mean
+    position of its incidents and their number as its weight, so clustering
+    works on at most one row per cell -- bounded by a city's area, not by its
+    incidents -- while every incident still counts.  ``_x``/``_y`` project the
+    positions to a local plane (longitude scaled by the cosine of the
     latitude) so distances are comparable in both directions.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
-    return enriched.where(lat.isNotNull() & lon.isNotNull() & ~((lat == 0) & (lon == 0))).select(
-        "city", "latitude", "longitude", (lon * F.cos(F.radians(lat))).alias("_x"), lat.alias("_y"))
+    valid = enriched.where(lat.isNotNull() & lon.isNotNull() & ~((lat == 0) & (lon == 0)))
+    cells = valid.groupBy("city", F.floor(lat / cell_degrees).alias("_cy"), F.floor(lon / cell_degrees).alias("_cx")
+                          ).agg(F.avg(lat).alias("latitude"), F.avg(lon).alias("longitude"),
+                                _count().cast("double").alias("weight"))
+    return cells.select("city", "latitude", "longitude",
+                        (F.col("longitude") * F.cos(F.radians("latitude"))).alias("_x"),
+                        F.col("latitude").alias("_y"), "weight")
 
 
 def hotspot_clusters(points: DataFrame, cities: list[str], k: int = 8, seed: int = 42,
                      max_iter: int = 20) -> DataFrame:
-    """Cluster each city's incident coordinates with k-means; centres mark patrol hotspots.
-
-    ``points`` comes from :func:`cluster_points`; write it out first when it
-    is derived from the feeds, since every city's fit passes over it several
-    times.  Each city is fitted separately with MLlib's distributed k-means
-    (``cities`` comes from the feed specs, not from the data).  The output
-    lists every cluster: city, cluster, centre (mean coordinates of its
-    incidents) and incident count.
+    """Cluster each city's incident locations with weighted k-means; centres mark patrol hotspots.
+
+    ``points`` comes from :func:`cluster_points` (cells weighted by their
+    incident counts); write it out first when it is derived from the feeds,
+    since every fit passes over it several times.  Each city is fitted
+    separately with MLlib's distributed k-means (``cities`` comes from the
+    feed specs, not from the data).  The output lists every cluster: city,
+    cluster, centre (incident-weighted mean position) and incident count.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -247,10 +256,13 @@ def hotspot_clusters(points: DataFrame, cities: list[str], k: int = 8, seed: int
 
     def fit(city: str) -> DataFrame:
         city_points = assembler.transform(points.where(F.col("city") == city))
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
-                       predictionCol="cluster").fit(city_points)
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="cluster",
+                       weightCol="weight").fit(city_points)
+        w = F.col("weight")
         return model.transform(city_points).groupBy("city", "cluster").agg(
-            _count().alias("n"), F.avg("latitude").alias("center_lat"), F.avg("longitude").alias("center_lon"))
+            F.sum(w).cast("long").alias("n"),
+            (F.sum(w * F.col("latitude")) / F.sum(w)).alias("center_lat"),
+            (F.sum(w * F.col("longitude")) / F.sum(w)).alias("center_lon"))
 
     # The fits are independent; submitting them from separate threads lets
     # Spark schedule their (many, short) iteration jobs side by side.

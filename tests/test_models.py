@@ -72,3 +72,17 @@ def test_forecast_beats_the_overall_mean_on_a_trend(spark):
     assert abs(got.forecast - actual) < mean_error
     assert got.month == months[23]
     assert F is not None
+
+
+def test_clusters_count_every_located_incident(spark, odd):
+    from blotter.plans import queries as q
+    from blotter.plans import reference_sql as sql
+    from tests.conftest import duck_over
+    got = {}
+    for r in q.hotspot_clusters(spark, odd).collect():
+        got[r.city] = got.get(r.city, 0) + r.n
+    expected = dict(duck_over(odd).sql(f"""
+        SELECT city, count(*) FROM ({sql.ENRICHED_THREE_CITY})
+        WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)
+        GROUP BY city""").fetchall())
+    assert got == expected
