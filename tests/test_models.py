@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from blotter.operators import reports
 
@@ -71,7 +70,6 @@ def test_forecast_beats_the_overall_mean_on_a_trend(spark):
     mean_error = abs(np.mean(series[:23]) - actual)
     assert abs(got.forecast - actual) < mean_error
     assert got.month == months[23]
-    assert F is not None
 
 
 def test_clusters_count_every_located_incident(spark, odd):
