@@ -63,16 +63,20 @@ def _part_path(root: str, part: str, version: int) -> str:
     return f"{root}/part-{safe}/v{version:06d}"
 
 
-def read_case_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current merged case table (the latest logged version of every part), or None."""
-    latest = _latest_versions(_read_log(spark, root))
+def _table_at(spark: SparkSession, root: str, latest: dict[str, int]) -> DataFrame | None:
     if not latest:
         return None
     return spark.read.parquet(*[_part_path(root, p, v) for p, v in sorted(latest.items())])
 
 
+def read_case_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current merged case table (the latest logged version of every part), or None."""
+    return _table_at(spark, root, _latest_versions(_read_log(spark, root)))
+
+
 def merge_latest(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
-                 keys: list[str] = CASE_KEYS, part_col: str = "source") -> DataFrame:
+                 keys: list[str] = CASE_KEYS, part_col: str = "source",
+                 parts: list[str] | None = None) -> DataFrame:
     """Upserts ``batch`` into the case table at ``root``; returns the new current table.
 
     A new key is inserted; an existing key is replaced only by a row with a
@@ -86,13 +90,17 @@ def merge_latest(spark: SparkSession, root: str, batch: DataFrame, batch_id: str
       change nothing anyway, as the merge is idempotent);
     * a run stopped mid-batch leaves the last logged versions intact; the
       retry rewrites the unlogged version folders from scratch.
+
+    ``parts`` names the part values the batch holds when the caller knows
+    them (a feed file holds one source); otherwise they are looked up.
     """
     log = _read_log(spark, root)
-    if batch_id in {r.batch_id for r in log}:
-        return read_case_table(spark, root)
     latest = _latest_versions(log)
-    # The part values of one batch: a handful of source tags.
-    parts = sorted(r[0] for r in batch.select(part_col).distinct().collect())
+    if batch_id in {r.batch_id for r in log}:
+        return _table_at(spark, root, latest)
+    if parts is None:
+        # The part values of one batch: a handful of source tags.
+        parts = sorted(r[0] for r in batch.select(part_col).distinct().collect())
     entries = []
     for part in parts:
         rows = batch.where(F.col(part_col) == part)
@@ -105,4 +113,5 @@ def merge_latest(spark: SparkSession, root: str, batch: DataFrame, batch_id: str
     if entries:
         entry = spark.createDataFrame(entries, "part string, version int, batch_id string")
         entry.coalesce(1).write.mode("append").parquet(f"{root}/_log")
-    return read_case_table(spark, root)
+    latest.update({part: version for part, version, _ in entries})
+    return _table_at(spark, root, latest)

@@ -346,7 +346,7 @@ def latest_incident_merge(spark: SparkSession, folder: str) -> DataFrame:
     for source in THREE_CITY.sources:
         for table in FEED_TABLES[source]:
             batch = harmonize(_feed(spark, folder, table), FEEDS[source])
-            result = dedupe.merge_latest(spark, root, batch, batch_id=table)
+            result = dedupe.merge_latest(spark, root, batch, batch_id=table, parts=[source])
     return result
 
 
