@@ -14,6 +14,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from blotter.functions import scalars
@@ -43,10 +44,13 @@ def deduplicate_incidents(master: DataFrame) -> DataFrame:
     return latest_per_key(master, CASE_KEYS)
 
 
+_LOG_SCHEMA = "part string, version int, batch_id string"
+
+
 def _read_log(spark: SparkSession, root: str) -> list:
     """The merge log: one (part, version, batch_id) row per committed part of a batch."""
     try:
-        return spark.read.parquet(f"{root}/_log").select("part", "version", "batch_id").collect()
+        return spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/_log").collect()
     except AnalysisException:
         return []
 
@@ -63,10 +67,12 @@ def _part_path(root: str, part: str, version: int) -> str:
     return f"{root}/part-{safe}/v{version:06d}"
 
 
-def _table_at(spark: SparkSession, root: str, latest: dict[str, int]) -> DataFrame | None:
+def _table_at(spark: SparkSession, root: str, latest: dict[str, int],
+              schema: StructType | None = None) -> DataFrame | None:
     if not latest:
         return None
-    return spark.read.parquet(*[_part_path(root, p, v) for p, v in sorted(latest.items())])
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*[_part_path(root, p, v) for p, v in sorted(latest.items())])
 
 
 def read_case_table(spark: SparkSession, root: str) -> DataFrame | None:
@@ -106,12 +112,12 @@ def merge_latest(spark: SparkSession, root: str, batch: DataFrame, batch_id: str
         rows = batch.where(F.col(part_col) == part)
         version = latest.get(part, 0)
         if version:
-            current = spark.read.parquet(_part_path(root, part, version))
-            rows = current.unionByName(rows.select(*current.columns))
+            current = spark.read.schema(batch.schema).parquet(_part_path(root, part, version))
+            rows = current.unionByName(rows)
         latest_per_key(rows, keys).write.mode("overwrite").parquet(_part_path(root, part, version + 1))
         entries.append((part, version + 1, batch_id))
     if entries:
-        entry = spark.createDataFrame(entries, "part string, version int, batch_id string")
+        entry = spark.createDataFrame(entries, _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{root}/_log")
     latest.update({part: version for part, version, _ in entries})
-    return _table_at(spark, root, latest)
+    return _table_at(spark, root, latest, batch.schema)
