@@ -404,8 +404,8 @@ FROM (SELECT ID,
 """
 
 CATEGORY_DOMESTIC_CROSSTAB = """
-SELECT Crime_Category AS crime_category, count_if(NOT Domestic) AS domestic_false,
-       count_if(Domestic) AS domestic_true
+SELECT Crime_Category AS crime_category, CAST(count_if(NOT Domestic) AS BIGINT) AS domestic_false,
+       CAST(count_if(Domestic) AS BIGINT) AS domestic_true
 FROM eda_extract WHERE Crime_Category IS NOT NULL AND Domestic IS NOT NULL GROUP BY Crime_Category
 """
 
@@ -421,7 +421,7 @@ SELECT 'No Weapon', 100.0 - 100.0 * count(weapon_description) / count(*) FROM ed
 
 WEAPON_ARREST_CROSSTAB = """
 SELECT CASE WHEN weapon_description IS NOT NULL THEN 'Weapon Used' ELSE 'No Weapon' END AS weapon,
-       count_if(NOT Arrest) AS arrest_false, count_if(Arrest) AS arrest_true
+       CAST(count_if(NOT Arrest) AS BIGINT) AS arrest_false, CAST(count_if(Arrest) AS BIGINT) AS arrest_true
 FROM eda_extract WHERE Arrest IS NOT NULL GROUP BY 1
 """
 
@@ -475,7 +475,7 @@ FROM portal_extract
 
 SOURCE_SUMMARY = f"""
 SELECT source, count(*) AS "rows", count(DISTINCT case_id) AS case_ids,
-       count_if(arrest_made = 'true') AS arrests
+       CAST(count_if(arrest_made = 'true') AS BIGINT) AS arrests
 FROM ({THREE_CITY_MASTER}) GROUP BY source
 """
 
@@ -607,8 +607,8 @@ FROM ({ENRICHED_THREE_CITY}) GROUP BY ALL
 
 ARREST_RATE_TRENDS = f"""
 SELECT city, CAST(year(occurred_date) AS INTEGER) AS year, crime_category, count(*) AS n,
-       count_if(lower(arrest_made) = 'true') AS arrests,
-       count_if(lower(arrest_made) = 'true') / count(*) AS arrest_rate
+       CAST(count_if(lower(arrest_made) = 'true') AS BIGINT) AS arrests,
+       CAST(count_if(lower(arrest_made) = 'true') AS BIGINT) / count(*) AS arrest_rate
 FROM ({ENRICHED_THREE_CITY}) WHERE occurred_date IS NOT NULL GROUP BY ALL
 """
 
@@ -688,13 +688,13 @@ FEED_QUALITY_REPORT = f"""
 WITH q AS ({_QUALITY_ROWS}),
 per_source AS (
   SELECT source, count(*) AS n,
-         count_if(report_date_invalid) AS report_date_invalid,
-         count_if(occurred_date_invalid) AS occurred_date_invalid,
-         count_if(coordinates_missing) AS coordinates_missing,
-         count_if(coordinates_zero) AS coordinates_zero,
-         count_if(victim_age_invalid) AS victim_age_invalid,
-         count_if(time_invalid) AS time_invalid,
-         count(*) - count(DISTINCT case_id) AS repeated_case_ids
+         CAST(count_if(report_date_invalid) AS BIGINT) AS report_date_invalid,
+         CAST(count_if(occurred_date_invalid) AS BIGINT) AS occurred_date_invalid,
+         CAST(count_if(coordinates_missing) AS BIGINT) AS coordinates_missing,
+         CAST(count_if(coordinates_zero) AS BIGINT) AS coordinates_zero,
+         CAST(count_if(victim_age_invalid) AS BIGINT) AS victim_age_invalid,
+         CAST(count_if(time_invalid) AS BIGINT) AS time_invalid,
+         CAST(count(*) - count(DISTINCT case_id) AS BIGINT) AS repeated_case_ids
   FROM q GROUP BY source),
 distinct_rows AS (
   SELECT source, count(*) AS d FROM (SELECT DISTINCT * EXCLUDE (raw_age, report_date_invalid,
@@ -707,6 +707,7 @@ SELECT source, "check", n AS rows_checked, rows_failed FROM (
   UNION ALL SELECT source, n, 'coordinates_zero', coordinates_zero FROM per_source
   UNION ALL SELECT source, n, 'victim_age_invalid', victim_age_invalid FROM per_source WHERE source = 'lapd'
   UNION ALL SELECT source, n, 'time_invalid', time_invalid FROM per_source
-  UNION ALL SELECT p.source, p.n, 'duplicate_rows', p.n - d.d FROM per_source p JOIN distinct_rows d USING (source)
+  UNION ALL SELECT p.source, p.n, 'duplicate_rows', CAST(p.n - d.d AS BIGINT) FROM per_source p
+            JOIN distinct_rows d USING (source)
   UNION ALL SELECT source, n, 'repeated_case_ids', repeated_case_ids FROM per_source)
 """

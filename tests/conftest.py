@@ -79,3 +79,17 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     missing = list((ce - ca).elements())[:5]
     extra = list((ca - ce).elements())[:5]
     assert not missing and not extra, f"{len(actual)} vs {len(expected)} rows; missing {missing}; extra {extra}"
+
+
+_DUCK_TO_SPARK = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double",
+                  "DATE": "date", "BOOLEAN": "boolean"}
+
+
+def schema_of_sql(con: duckdb.DuckDBPyConnection, sql: str) -> list[tuple[str, str]]:
+    """(name, Spark type name) of a DuckDB query's result columns."""
+    rel = con.sql(sql)
+    return [(n, _DUCK_TO_SPARK.get(str(t), str(t))) for n, t in zip(rel.columns, rel.types)]
+
+
+def schema_of_spark(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
