@@ -118,3 +118,26 @@ def test_distinct_values_and_tuples_keep_null(spark):
     assert sorted(explore.distinct_values(df, "p").collect(), key=str) == sorted(
         [(None,), ("a",)], key=str)
     assert explore.distinct_tuples(df, ["p", "q"]).count() == 3
+
+
+def test_raw_csv_feed_with_spaced_headers(spark, tmp_path):
+    from blotter.sources.feeds import CPD, MASTER_NAMES, harmonize
+    # Made-up midwest rows in a headed CSV export, with the header names spelled with spaces.
+    header = ["Case Number", "Updated On", "Date", "IUCR", "Primary Type", "Arrest", "Location Description",
+              "Block", "Location", "Latitude", "Longitude", "X Coordinate", "Y Coordinate", "District",
+              "Community Area", "FBI Code", "Domestic"]
+    rows = [
+        ["JX1", "01/15/2010 08:00:00 AM", "01/12/2010 08:00:00 PM", "0460", "BATTERY", "true", "STREET",
+         "001XX N OAK ST", '"(41.8, -87.6)"', "41.8", "-87.6", "1170000", "1900000", "001", "32", "08B", "false"],
+        ["JX2", "", "01/12/2010 08:00:00 PM", "0820", "THEFT", "TRUE", "", "002XX N OAK ST", "", "", "", "", "",
+         "002", "", "06", "true"],
+    ]
+    path = tmp_path / "chi.csv"
+    path.write_text("\n".join([",".join(header)] + [",".join(r) for r in rows]) + "\n")
+    raw = files.read_feed(spark, str(path))
+    master = harmonize(raw, CPD)
+    assert master.columns == MASTER_NAMES
+    got = {r.case_id: r for r in master.collect()}
+    assert got["JX1"].location_name == "(41.8, -87.6)" and got["JX1"].latitude == 41.8
+    assert got["JX1"].crime_completed == "true" and got["JX2"].crime_completed == "false"
+    assert got["JX2"].report_date is None and got["JX2"].latitude is None
