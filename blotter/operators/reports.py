@@ -111,8 +111,14 @@ def area_trend_anomalies(enriched: DataFrame, z: float = 2.0) -> DataFrame:
     counts = rows.groupBy("city", "area_name", F.year("occurred_date").alias("year")).agg(_count().alias("n"))
     filled = _zero_filled(counts, ["city", "area_name"], "year")
     area = Window.partitionBy("city", "area_name")
-    mean, sd = F.avg("n").over(area), F.stddev_pop("n").over(area)
-    zscore = F.when(sd != 0, (F.col("n") - mean) / sd)
+    # Mean and population variance from exact integer moments (count, sum and
+    # sum of squares as decimals), divided once: no cancellation error, and a
+    # deviation of exactly 0 is recognised as such.
+    exact = F.col("n").cast("decimal(38,0)")
+    count, total, squares = F.count("n").over(area), F.sum(exact).over(area), F.sum(exact * exact).over(area)
+    mean = total.cast("double") / count
+    variance = (count * squares - total * total).cast("double") / (count * count).cast("double")
+    zscore = F.when(variance != 0, (F.col("n") - mean) / F.sqrt(variance))
     return (filled
             .withColumn("change", F.col("n") - F.lag("n").over(area.orderBy("year")))
             .withColumn("z", zscore)

@@ -383,7 +383,7 @@ SELECT Year AS year, count(*) AS n FROM eda_extract WHERE Year IS NOT NULL GROUP
 """
 
 ARREST_SHARES = """
-SELECT Arrest AS arrest, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+SELECT Arrest AS arrest, count(*) AS n, CAST(100 AS DOUBLE) * count(*) / sum(count(*)) OVER () AS pct
 FROM eda_extract WHERE Arrest IS NOT NULL GROUP BY Arrest
 """
 
@@ -410,13 +410,13 @@ FROM eda_extract WHERE Crime_Category IS NOT NULL AND Domestic IS NOT NULL GROUP
 """
 
 WEAPON_PRESENCE_RATE = """
-SELECT 100.0 * count(weapon_description) / count(*) AS pct_with_weapon FROM eda_extract
+SELECT CAST(100 AS DOUBLE) * count(weapon_description) / count(*) AS pct_with_weapon FROM eda_extract
 """
 
 WEAPON_PRESENCE_SPLIT = """
-SELECT 'Weapon Involved' AS label, 100.0 * count(weapon_description) / count(*) AS pct FROM eda_extract
+SELECT 'Weapon Involved' AS label, CAST(100 AS DOUBLE) * count(weapon_description) / count(*) AS pct FROM eda_extract
 UNION ALL
-SELECT 'No Weapon', 100.0 - 100.0 * count(weapon_description) / count(*) FROM eda_extract
+SELECT 'No Weapon', CAST(100 AS DOUBLE) - CAST(100 AS DOUBLE) * count(weapon_description) / count(*) FROM eda_extract
 """
 
 WEAPON_ARREST_CROSSTAB = """
@@ -559,14 +559,19 @@ filled AS (
   SELECT a.city, a.area_name, y.year, coalesce(c.n, 0) AS n
   FROM (SELECT DISTINCT city, area_name FROM counts) a CROSS JOIN years y
   LEFT JOIN counts c ON c.city = a.city AND c.area_name = a.area_name AND c.year = y.year),
-scored AS (
+moments AS (
   SELECT *, n - lag(n) OVER (PARTITION BY city, area_name ORDER BY year) AS change,
-         avg(n) OVER (PARTITION BY city, area_name) AS mean_n,
-         stddev_pop(n) OVER (PARTITION BY city, area_name) AS sd
-  FROM filled)
+         count(n) OVER (PARTITION BY city, area_name) AS c,
+         sum(CAST(n AS HUGEINT)) OVER (PARTITION BY city, area_name) AS s1,
+         sum(CAST(n AS HUGEINT) * n) OVER (PARTITION BY city, area_name) AS s2
+  FROM filled),
+scored AS (
+  SELECT *, CAST(s1 AS DOUBLE) / c AS mean_n,
+         CAST(c * s2 - s1 * s1 AS DOUBLE) / CAST(c * c AS DOUBLE) AS var
+  FROM moments)
 SELECT city, area_name, year, n, change,
-       CASE WHEN sd <> 0 THEN (n - mean_n) / sd END AS z,
-       coalesce(sd <> 0 AND abs((n - mean_n) / sd) >= 2.0, false) AS flagged
+       CASE WHEN var <> 0 THEN (n - mean_n) / sqrt(var) END AS z,
+       coalesce(var <> 0 AND abs((n - mean_n) / sqrt(var)) >= 2.0, false) AS flagged
 FROM scored
 """
 
