@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions import rules, scalars
+from blotter.functions.reuse import built_once
 from blotter.operators.numbering import sequence_number
 from blotter.sources import files
 from blotter.sources.feeds import FEEDS, FeedSpec, build_master
@@ -129,19 +129,8 @@ def enrich(master: DataFrame, profile: Profile = THREE_CITY) -> DataFrame:
     return renamed.withColumns(_derived_columns(profile))
 
 
-# Derived expressions per (Spark application, profile).  Building the rule
-# expressions takes a few hundred calls into the JVM; the unresolved
-# expressions are reusable across DataFrames, so they are built once.
-_DERIVED: dict[tuple[str, str], dict[str, Column]] = {}
-
-
 def _derived_columns(profile: Profile) -> dict[str, Column]:
-    sc = SparkContext._active_spark_context
-    key = (sc.applicationId if sc is not None else "", profile.name)
-    if key not in _DERIVED:
-        _DERIVED.clear()
-        _DERIVED[key] = _build_derived_columns(profile)
-    return _DERIVED[key]
+    return built_once(("enrich", profile.name), lambda: _build_derived_columns(profile))
 
 
 def _build_derived_columns(profile: Profile) -> dict[str, Column]:

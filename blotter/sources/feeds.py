@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions import scalars
+from blotter.functions.reuse import built_once
 
 # The master layout: column name and type, in published order.
 MASTER_COLUMNS: list[tuple[str, T.DataType]] = [
@@ -238,7 +239,13 @@ def harmonize(df: DataFrame, spec: FeedSpec, keep_raw: dict[str, str] | None = N
     if missing:
         raise ValueError(f"feed {spec.source!r} lacks raw columns {missing}")
     extra = [F.col(raw).alias(name) for name, raw in (keep_raw or {}).items()]
-    return df.select(*[_master_expression(spec, n, t) for n, t in MASTER_COLUMNS], *extra)
+    return df.select(*_master_expressions(spec), *extra)
+
+
+def _master_expressions(spec: FeedSpec) -> list[Column]:
+    """The master select list of a feed, built once per Spark application."""
+    return built_once(("master", spec.source, id(spec)),
+                      lambda: [_master_expression(spec, n, t) for n, t in MASTER_COLUMNS])
 
 
 def harmonize_lapd(df: DataFrame) -> DataFrame:
