@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import rules, scalars
+from blotter.functions.reuse import built_once
 from blotter.operators import dedupe, explore, quality, reports, star
 from blotter.plans import jobs
 from blotter.plans.curation import (FEED_TABLES, THREE_CITY, TWO_CITY, curated_columns, enrich,
@@ -137,17 +138,18 @@ def crime_category_labels(spark: SparkSession, folder: str) -> DataFrame:
     """(source, crime_description, crime_category, n)."""
     m = master_from_folder(spark, folder, THREE_CITY)
     counts = _labelled_counts(m, [("source", F.col("source")), ("crime_description", F.col("crime_description"))])
-    return counts.select("source", "crime_description",
-                         rules.crime_category(F.col("crime_description")).alias("crime_category"), "n")
+    label = built_once(("label", "crime"), lambda: rules.crime_category(F.col("crime_description")))
+    return counts.select("source", "crime_description", label.alias("crime_category"), "n")
 
 
 def weapon_category_labels(spark: SparkSession, folder: str) -> DataFrame:
     """(weapon_description, weapon_category, two_city_category, n) over the west-coast files."""
     m = la_master_rows(spark, folder)
     counts = _labelled_counts(m, [("weapon_description", F.col("weapon_description"))])
-    w = F.col("weapon_description")
-    return counts.select("weapon_description", rules.weapon_category(w, "three_city").alias("weapon_category"),
-                         rules.weapon_category(w, "two_city").alias("two_city_category"), "n")
+    three, two = built_once(("label", "weapon"), lambda: (
+        rules.weapon_category(F.col("weapon_description"), "three_city"),
+        rules.weapon_category(F.col("weapon_description"), "two_city")))
+    return counts.select("weapon_description", three.alias("weapon_category"), two.alias("two_city_category"), "n")
 
 
 def location_category_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,54 +157,62 @@ def location_category_labels(spark: SparkSession, folder: str) -> DataFrame:
     m = master_from_folder(spark, folder, THREE_CITY)
     counts = _labelled_counts(m, [("source", F.col("source")),
                                   ("location_description", F.col("location_description"))])
-    return counts.select("source", "location_description",
-                         rules.location_category(F.col("location_description")).alias("location_category"), "n")
+    label = built_once(("label", "location"), lambda: rules.location_category(F.col("location_description")))
+    return counts.select("source", "location_description", label.alias("location_category"), "n")
 
 
 def victim_race_labels(spark: SparkSession, folder: str) -> DataFrame:
     """(source, victim_race, victim_race_group, n) over the west- and east-coast feeds."""
     m = master_from_folder(spark, folder, TWO_CITY)
     counts = _labelled_counts(m, [("source", F.col("source")), ("victim_race", F.col("victim_race"))])
-    return counts.select("source", "victim_race",
-                         rules.victim_race_group(F.col("victim_race")).alias("victim_race_group"), "n")
+    label = built_once(("label", "victim_race"), lambda: rules.victim_race_group(F.col("victim_race")))
+    return counts.select("source", "victim_race", label.alias("victim_race_group"), "n")
 
 
 def suspect_race_labels(spark: SparkSession, folder: str) -> DataFrame:
     """(suspect_race, suspect_race_group, n) over the east-coast feed."""
     m = ny_master_rows(spark, folder)
     counts = _labelled_counts(m, [("suspect_race", F.col("suspect_race"))])
-    return counts.select("suspect_race", rules.suspect_race_group(F.col("suspect_race")).alias("suspect_race_group"),
-                         "n")
+    label = built_once(("label", "suspect_race"), lambda: rules.suspect_race_group(F.col("suspect_race")))
+    return counts.select("suspect_race", label.alias("suspect_race_group"), "n")
+
+
+def _age_and_band(raw: F.Column) -> tuple[F.Column, F.Column]:
+    age = scalars.absolute_age(scalars.to_int_truncating(raw))
+    return age, rules.victim_age_group(age)
 
 
 def victim_age_bands(spark: SparkSession, folder: str) -> DataFrame:
     """(raw_age, victim_age, victim_age_group, n) over the west-coast files."""
     raw = union_feeds([_feed(spark, folder, t).select("Vict_Age") for t in FEED_TABLES["lapd"]])
     counts = _labelled_counts(raw, [("raw_age", F.col("Vict_Age"))])
-    age = scalars.absolute_age(scalars.to_int_truncating(F.col("raw_age")))
-    return counts.select("raw_age", age.alias("victim_age"), rules.victim_age_group(age).alias("victim_age_group"),
-                         "n")
+    age, band = built_once(("label", "age"), lambda: _age_and_band(F.col("raw_age")))
+    return counts.select("raw_age", age.alias("victim_age"), band.alias("victim_age_group"), "n")
 
 
 def victim_sex_labels(spark: SparkSession, folder: str) -> DataFrame:
     """(source, raw_sex, victim_sex, n) over the west- and east-coast feeds."""
     m = master_from_folder(spark, folder, TWO_CITY)
     counts = _labelled_counts(m, [("source", F.col("source")), ("raw_sex", F.col("victim_sex"))])
-    return counts.select("source", "raw_sex", rules.victim_sex(F.col("raw_sex")).alias("victim_sex"), "n")
+    label = built_once(("label", "victim_sex"), lambda: rules.victim_sex(F.col("raw_sex")))
+    return counts.select("source", "raw_sex", label.alias("victim_sex"), "n")
 
 
 def suspect_sex_labels(spark: SparkSession, folder: str) -> DataFrame:
     """(raw_sex, suspect_sex, n) over the east-coast feed."""
     m = ny_master_rows(spark, folder)
     counts = _labelled_counts(m, [("raw_sex", F.col("suspect_sex"))])
-    return counts.select("raw_sex", rules.suspect_sex(F.col("raw_sex")).alias("suspect_sex"), "n")
+    label = built_once(("label", "suspect_sex"), lambda: rules.suspect_sex(F.col("raw_sex")))
+    return counts.select("raw_sex", label.alias("suspect_sex"), "n")
 
 
 def time_of_day_labels(spark: SparkSession, folder: str) -> DataFrame:
     """(occurred_time, time_of_day, n) over the west- and east-coast feeds."""
     m = master_from_folder(spark, folder, TWO_CITY)
-    counts = _labelled_counts(m, [("occurred_time", occurred_time(TWO_CITY))])
-    return counts.select("occurred_time", rules.time_of_day(F.col("occurred_time")).alias("time_of_day"), "n")
+    clock, band = built_once(("label", "time_of_day"), lambda: (
+        occurred_time(TWO_CITY), rules.time_of_day(F.col("occurred_time"))))
+    counts = _labelled_counts(m, [("occurred_time", clock)])
+    return counts.select("occurred_time", band.alias("time_of_day"), "n")
 
 
 # ---------------------------------------------------------------- analysis extract
