@@ -141,3 +141,18 @@ def test_raw_csv_feed_with_spaced_headers(spark, tmp_path):
     assert got["JX1"].location_name == "(41.8, -87.6)" and got["JX1"].latitude == 41.8
     assert got["JX1"].crime_completed == "true" and got["JX2"].crime_completed == "false"
     assert got["JX2"].report_date is None and got["JX2"].latitude is None
+
+
+def test_curated_partitioned_by_source_prunes_folders(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+    out = str(tmp_path)
+    master = jobs.publish_master(spark, small, out)
+    path = jobs.publish_curated(spark, master, out, partition_by=["source"])
+    assert sorted(p.name for p in tmp_path.joinpath("curated").iterdir() if p.name.startswith("source=")) == [
+        "source=cpd", "source=lapd", "source=nypd"]
+    table = jobs.read_curated(spark, path)
+    nypd = table.where(F.col("source") == "nypd")
+    plan = nypd._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(source" in plan
+    assert nypd.count() == spark.read.parquet(f"{small}/ny_complaints.parquet").count()
+    assert sorted(table.columns) == sorted(curation.THREE_CITY_CURATED)
