@@ -186,6 +186,18 @@ def arrest_rate_trends(enriched: DataFrame) -> DataFrame:
     return counts.withColumn("arrest_rate", F.col("arrests") / F.col("n"))
 
 
+def report_delay_outliers(enriched: DataFrame, days: int = 365) -> DataFrame:
+    """(source, crime_category, n, late, late_share): incidents reported more than ``days`` after occurring.
+
+    Only rows with both dates count.  For the midwest feed the report date is
+    the record's last update, so its "late" rows are late updates.
+    """
+    rows = enriched.where(F.col("report_date").isNotNull() & F.col("occurred_date").isNotNull())
+    late = F.datediff("report_date", "occurred_date") > days
+    counts = rows.groupBy("source", "crime_category").agg(_count().alias("n"), F.count_if(late).alias("late"))
+    return counts.withColumn("late_share", F.col("late") / F.col("n"))
+
+
 def monthly_city_counts(enriched: DataFrame) -> DataFrame:
     """(city, month, crime_category, n) with month the first day of the occurrence month."""
     rows = enriched.where(F.col("occurred_date").isNotNull())

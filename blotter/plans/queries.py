@@ -412,6 +412,11 @@ def arrest_rate_trends(spark: SparkSession, folder: str) -> DataFrame:
     return reports.arrest_rate_trends(_enriched(spark, folder))
 
 
+def report_delay_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """(source, crime_category, n, late, late_share): incidents reported over a year after occurring."""
+    return reports.report_delay_outliers(_enriched(spark, folder))
+
+
 def monthly_city_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(city, month, crime_category, n): monthly counts for trend dashboards."""
     return reports.monthly_city_counts(_enriched(spark, folder))

@@ -617,6 +617,13 @@ SELECT city, CAST(year(occurred_date) AS INTEGER) AS year, crime_category, count
 FROM ({ENRICHED_THREE_CITY}) WHERE occurred_date IS NOT NULL GROUP BY ALL
 """
 
+REPORT_DELAY_OUTLIERS = f"""
+SELECT source, crime_category, count(*) AS n,
+       CAST(count_if(report_dt - occurred_date > 365) AS BIGINT) AS late,
+       CAST(count_if(report_dt - occurred_date > 365) AS BIGINT) / count(*) AS late_share
+FROM ({ENRICHED_THREE_CITY}) WHERE report_dt IS NOT NULL AND occurred_date IS NOT NULL GROUP BY ALL
+"""
+
 LIVE_DAILY_COUNTS = f"""
 SELECT occurred_date, city, crime_category, count(*) AS n FROM ({ENRICHED_THREE_CITY}) GROUP BY ALL
 """
