@@ -119,8 +119,8 @@ def crosstab_counts(df: DataFrame, row: str, col: str, values: list, names: list
 
 
 def presence_rate(df: DataFrame, col: str, name: str = "pct") -> DataFrame:
-    """Percentage of all rows in which ``col`` is present (not null), unrounded."""
-    return df.agg((F.lit(100.0) * F.count(df[col]) / F.count(F.lit(1))).alias(name))
+    """Percentage of all rows in which ``col`` is present (not null), unrounded; null for no rows."""
+    return df.agg(F.try_divide(F.lit(100.0) * F.count(df[col]), F.count(F.lit(1))).alias(name))
 
 
 def presence_split(df: DataFrame, col: str, labels: tuple[str, str] = ("Weapon Involved", "No Weapon")

@@ -256,6 +256,10 @@ def cluster_points(enriched: DataFrame, cell_degrees: float = 0.001) -> DataFram
                         F.col("latitude").alias("_y"), "weight")
 
 
+def _no_clusters(spark) -> DataFrame:
+    return spark.createDataFrame([], "city string, cluster int, n bigint, center_lat double, center_lon double")
+
+
 def hotspot_clusters(points: DataFrame, cities: list[str], k: int = 8, seed: int = 42,
                      max_iter: int = 20) -> DataFrame:
     """Cluster each city's incident locations with weighted k-means; centres mark patrol hotspots.
@@ -264,7 +268,8 @@ def hotspot_clusters(points: DataFrame, cities: list[str], k: int = 8, seed: int
     incident counts); write it out first when it is derived from the feeds,
     since every fit passes over it several times.  Each city is fitted
     separately with MLlib's distributed k-means (``cities`` comes from the
-    feed specs, not from the data).  The output lists every cluster: city,
+    feed specs, not from the data); a city without located incidents has no
+    clusters.  The output lists every cluster: city,
     cluster, centre (incident-weighted mean position) and incident count.
     """
     from pyspark.ml.clustering import KMeans
@@ -274,6 +279,8 @@ def hotspot_clusters(points: DataFrame, cities: list[str], k: int = 8, seed: int
 
     def fit(city: str) -> DataFrame:
         city_points = assembler.transform(points.where(F.col("city") == city))
+        if city_points.isEmpty():
+            return _no_clusters(points.sparkSession)
         model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="cluster",
                        weightCol="weight").fit(city_points)
         w = F.col("weight")
