@@ -84,3 +84,11 @@ def test_clusters_count_every_located_incident(spark, odd):
         WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)
         GROUP BY city""").fetchall())
     assert got == expected
+
+
+def test_clusters_with_fewer_points_than_clusters(spark):
+    rows = [("A", 34.0, -118.0), ("A", 34.0, -118.0), ("A", 34.5, -118.5)]
+    enriched = spark.createDataFrame(rows, "city string, latitude double, longitude double")
+    out = reports.hotspot_clusters(reports.cluster_points(enriched), ["A", "B"], k=8).collect()
+    assert sum(r.n for r in out) == 3 and all(r.city == "A" for r in out)
+    assert sorted(r.n for r in out) == [1, 2]
