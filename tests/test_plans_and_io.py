@@ -156,3 +156,31 @@ def test_curated_partitioned_by_source_prunes_folders(spark, small, tmp_path):
     assert "PartitionFilters: [isnotnull(source" in plan
     assert nypd.count() == spark.read.parquet(f"{small}/ny_complaints.parquet").count()
     assert sorted(table.columns) == sorted(curation.THREE_CITY_CURATED)
+
+
+def test_quality_checks_on_built_rows(spark):
+    from blotter.operators import quality
+    from blotter.sources.feeds import LAPD
+    cols = LAPD.raw_columns
+    base = {c: "x" for c in cols}
+    base.update({"Date_Rptd": "01/02/2020 12:00:00 AM", "DATE_OCC": "01/01/2020 12:00:00 AM", "TIME_OCC": "930",
+                 "LAT": "34.05", "LON": "-118.25", "Vict_Age": "30", "DR_NO": "1"})
+    # Made-up rows, each failing one check on purpose; the last repeats the first.
+    variants = [
+        {},
+        {"DR_NO": "2", "Date_Rptd": "13/45/2019"},
+        {"DR_NO": "3", "DATE_OCC": "02/30/2015 12:00:00 AM"},
+        {"DR_NO": "4", "LAT": None},
+        {"DR_NO": "5", "LAT": "0", "LON": "0"},
+        {"DR_NO": "6", "Vict_Age": "N/A"},
+        {"DR_NO": "7", "TIME_OCC": None},
+        {},
+    ]
+    rows = [tuple({**base, **v}[c] for c in cols) for v in variants]
+    raw = spark.createDataFrame(rows, files.text_schema(cols))
+    report = {r.check: (r.rows_checked, r.rows_failed)
+              for r in quality.quality_report(quality.flag_rows([(LAPD, raw)]), ["lapd"]).collect()}
+    assert report == {
+        "report_date_invalid": (8, 1), "occurred_date_invalid": (8, 1), "coordinates_missing": (8, 1),
+        "coordinates_zero": (8, 1), "victim_age_invalid": (8, 1), "time_invalid": (8, 1),
+        "duplicate_rows": (8, 1), "repeated_case_ids": (8, 1)}
