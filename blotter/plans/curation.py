@@ -62,6 +62,7 @@ TWO_CITY_CURATED = [c for c in THREE_CITY_CURATED if c != "domestic_incident"] +
 
 
 def curated_columns(profile: Profile) -> list[str]:
+    """The curated table's columns, in published order, for a profile."""
     return THREE_CITY_CURATED if profile.keep_domestic else TWO_CITY_CURATED
 
 

@@ -67,7 +67,8 @@ def start_live_counts(spark: SparkSession, landing: dict[str, str], checkpoint:
                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Starts (or resumes, from ``checkpoint``) the live daily-count job.
 
-    ``landing`` maps each source tag to the folder its files arrive in.
+    ``landing`` maps each source tag to the folder (or glob) its files
+    arrive in; the folder must exist when the job starts.
     ``available_now`` reads everything that has arrived and stops; otherwise
     the job runs on a ``processing_time`` trigger until stopped.
     """
