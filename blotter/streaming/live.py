@@ -21,16 +21,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.plans.curation import THREE_CITY, Profile, enrich
+from blotter.sources import files
 from blotter.sources.feeds import FEEDS, FeedSpec, harmonize
 
 GROUP = ["occurred_date", "city", "crime_category"]
 
 
-def text_schema(columns: list[str]) -> T.StructType:
-    """All-text schema over the given columns."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-
-
 def feed_stream(spark: SparkSession, spec: FeedSpec, folder: str, fmt: str = "parquet",
                 schema: T.StructType | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly arrived files of one feed layout, as all-text rows.
@@ -38,7 +34,7 @@ def feed_stream(spark: SparkSession, spec: FeedSpec, folder: str, fmt: str = "pa
     For CSV the schema must list every column in file order; for Parquet the
     feed spec's columns suffice.
     """
-    reader = spark.readStream.schema(schema or text_schema(spec.raw_columns)).format(fmt)
+    reader = spark.readStream.schema(schema or files.text_schema(spec.raw_columns)).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true").option("escape", '"')
     if max_files_per_trigger:
