@@ -184,3 +184,14 @@ def test_quality_checks_on_built_rows(spark):
         "report_date_invalid": (8, 1), "occurred_date_invalid": (8, 1), "coordinates_missing": (8, 1),
         "coordinates_zero": (8, 1), "victim_age_invalid": (8, 1), "time_invalid": (8, 1),
         "duplicate_rows": (8, 1), "repeated_case_ids": (8, 1)}
+
+
+def test_pivot_width_guard_raises_instead_of_truncating(spark):
+    import pytest
+    from blotter.operators import explore
+    df = spark.createDataFrame([("T", "a"), ("T", "b"), ("U", "c")], "t string, w string")
+    assert explore.pivot_counts_long(df, "t", "w", max_columns=3).count() == 6
+    with pytest.raises(Exception, match="more than 2 distinct"):
+        explore.pivot_counts_long(df, "t", "w", max_columns=2).collect()
+    with pytest.raises(ValueError):
+        explore.pivot_counts(df, "t", "w", max_columns=2)
