@@ -198,6 +198,30 @@ def report_delay_outliers(enriched: DataFrame, days: int = 365) -> DataFrame:
     return counts.withColumn("late_share", F.col("late") / F.col("n"))
 
 
+def repeat_location_incidents(enriched: DataFrame, days: int = 30) -> DataFrame:
+    """(city, place, incidents, repeats, repeat_share) for places with a repeat incident.
+
+    A place is the incident's block or cross street, else its location text.
+    An incident is a repeat when another incident at the same place occurred
+    on an earlier day within ``days`` days, or earlier the same day (all but
+    one of a day's incidents).  Rows are first reduced to one per place and
+    day, so a place holding a third of all incidents becomes at most one row
+    per calendar day; a range window over day numbers then looks back
+    ``days`` days without pairing incidents.  Rows without a place or an
+    occurrence date are left out.
+    """
+    place = F.coalesce(F.col("address_block"), F.col("location_name"))
+    rows = enriched.select("city", place.alias("place"), "occurred_date").where(
+        F.col("place").isNotNull() & F.col("occurred_date").isNotNull())
+    daily = rows.groupBy("city", "place", F.unix_date("occurred_date").alias("_day")).agg(_count().alias("n"))
+    back = Window.partitionBy("city", "place").orderBy("_day").rangeBetween(-days, -1)
+    earlier = F.coalesce(F.sum("n").over(back), F.lit(0))
+    repeats = F.when(earlier > 0, F.col("n")).otherwise(F.col("n") - 1)
+    per_place = daily.withColumn("_repeats", repeats).groupBy("city", "place").agg(
+        F.sum("n").cast("long").alias("incidents"), F.sum("_repeats").cast("long").alias("repeats"))
+    return per_place.where(F.col("repeats") > 0).withColumn("repeat_share", F.col("repeats") / F.col("incidents"))
+
+
 def monthly_city_counts(enriched: DataFrame) -> DataFrame:
     """(city, month, crime_category, n) with month the first day of the occurrence month."""
     rows = enriched.where(F.col("occurred_date").isNotNull())

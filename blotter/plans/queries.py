@@ -417,6 +417,11 @@ def report_delay_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_delay_outliers(_enriched(spark, folder))
 
 
+def repeat_location_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """(city, place, incidents, repeats, repeat_share): places with incidents repeating within 30 days."""
+    return reports.repeat_location_incidents(_enriched(spark, folder))
+
+
 def monthly_city_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(city, month, crime_category, n): monthly counts for trend dashboards."""
     return reports.monthly_city_counts(_enriched(spark, folder))

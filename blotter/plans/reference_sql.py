@@ -237,7 +237,7 @@ SELECT {_leading_date('report_date')} AS report_dt,
        {_CITY} AS city, {_LOCATION_CATEGORY} AS location_category,
        {_VICTIM_RACE_GROUP} AS victim_race_group, {_SUSPECT_RACE_GROUP} AS suspect_race_group,
        {_age_group('abs(victim_age)')} AS victim_age_group,
-       area_name, weapon_description, location_description, case_id
+       area_name, weapon_description, location_description, case_id, address_block, location_name
 FROM ({master_sql})
 """
 
@@ -624,6 +624,24 @@ SELECT source, crime_category, count(*) AS n,
 FROM ({ENRICHED_THREE_CITY}) WHERE report_dt IS NOT NULL AND occurred_date IS NOT NULL GROUP BY ALL
 """
 
+REPEAT_LOCATION_INCIDENTS = f"""
+WITH daily AS (
+  SELECT city, coalesce(address_block, location_name) AS place,
+         CAST(occurred_date - DATE '1970-01-01' AS INTEGER) AS day, count(*) AS n
+  FROM ({ENRICHED_THREE_CITY})
+  WHERE coalesce(address_block, location_name) IS NOT NULL AND occurred_date IS NOT NULL
+  GROUP BY ALL),
+flagged AS (
+  SELECT *, coalesce(sum(n) OVER (PARTITION BY city, place ORDER BY day
+                                  RANGE BETWEEN 30 PRECEDING AND 1 PRECEDING), 0) AS earlier
+  FROM daily)
+SELECT city, place, CAST(sum(n) AS BIGINT) AS incidents,
+       CAST(sum(CASE WHEN earlier > 0 THEN n ELSE n - 1 END) AS BIGINT) AS repeats,
+       CAST(sum(CASE WHEN earlier > 0 THEN n ELSE n - 1 END) AS BIGINT) / CAST(sum(n) AS BIGINT) AS repeat_share
+FROM flagged GROUP BY city, place
+HAVING sum(CASE WHEN earlier > 0 THEN n ELSE n - 1 END) > 0
+"""
+
 LIVE_DAILY_COUNTS = f"""
 SELECT occurred_date, city, crime_category, count(*) AS n FROM ({ENRICHED_THREE_CITY}) GROUP BY ALL
 """

@@ -92,3 +92,13 @@ def test_clusters_with_fewer_points_than_clusters(spark):
     out = reports.hotspot_clusters(reports.cluster_points(enriched), ["A", "B"], k=8).collect()
     assert sum(r.n for r in out) == 3 and all(r.city == "A" for r in out)
     assert sorted(r.n for r in out) == [1, 2]
+
+
+def test_repeat_incidents_window_boundary(spark):
+    day0 = dt.date(2020, 1, 1)
+    days = [0, 0, 30, 61]  # two on day 0, one exactly 30 days later, one 31 days after that
+    rows = [("X", "P", None, day0 + dt.timedelta(days=d)) for d in days] + [("X", None, "Q", day0)]
+    enriched = spark.createDataFrame(rows, "city string, address_block string, location_name string, "
+                                           "occurred_date date")
+    got = [tuple(r) for r in reports.repeat_location_incidents(enriched).collect()]
+    assert got == [("X", "P", 4, 2, 0.5)]
