@@ -35,11 +35,18 @@ def city_category_counts(enriched: DataFrame) -> DataFrame:
 
 
 def top_crimes_by_city(enriched: DataFrame, k: int = 5) -> DataFrame:
-    """The k most common crime categories of each city with their share of the city's rows."""
-    counts = city_category_counts(enriched).withColumn(
-        "share", F.col("n") / F.sum("n").over(Window.partitionBy("city")))
+    """The k most common crime categories of each city with their share of the city's rows.
+
+    The ranking runs on the counts alone, so Spark can cut each city to k rows
+    inside every task; the city totals (one row per city) are joined back for
+    the shares.
+    """
+    counts = city_category_counts(enriched)
+    totals = counts.groupBy("city").agg(F.sum("n").alias("_city_n"))
     top = _top_per_group(counts, ["city"], [F.desc("n"), F.asc("crime_category")], k)
-    return top.select("city", F.col("position").cast("int").alias("position"), "crime_category", "n", "share")
+    return top.join(F.broadcast(totals), "city").select(
+        "city", F.col("position").cast("int").alias("position"), "crime_category", "n",
+        (F.col("n") / F.col("_city_n")).alias("share"))
 
 
 def peak_hours(enriched: DataFrame) -> DataFrame:
