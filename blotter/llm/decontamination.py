@@ -24,6 +24,8 @@ from blotter.sources.files import read_table
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 13
+#: Windows that start in one block of a text are looked up together.
+BLOCK = 64
 #: A benchmark of up to so many characters is broadcast; beyond it, its windows are joined by a shuffle.
 BROADCAST_CHARS = 2_000_000
 
@@ -39,9 +41,9 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(folded(text), F.lit("")), BREAK, -1), "")
 
 
-def window_hash(length: int) -> Column:
-    """Hash of the `length` words from place `i` of the column `words`."""
-    return F.xxhash64(*[F.get("words", F.col("i") + k) for k in range(length)])
+def window_hash(words: str, start: Column, length: int) -> Column:
+    """Hash of `length` items of an array column from the place `start`."""
+    return F.xxhash64(F.lit(length), *[F.get(words, start + k) for k in range(length)])
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -58,25 +60,27 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 def word_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per hit document: doc_id, text_hash, `hit` (places of hit words, ascending) and `items` (sorted strings)."""
     windows = benchmark_windows(benchmark)
-    size, lengths = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0, [
-        r[0] for r in windows.select("length").distinct().collect()]
-    hashed = [F.when(F.col("length") == n, F.xxhash64(*[F.get("window", F.lit(k)) for k in range(n)])) for n in lengths]
-    windows = windows.withColumn("hash", F.coalesce(*hashed, F.lit(0)))
+    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    lengths = sorted(r[0] for r in windows.select("length").distinct().collect()) or [WINDOW]
+    windows = windows.select("window", "items", F.coalesce(*[
+        F.when(F.col("length") == n, window_hash("window", F.lit(0), n)) for n in lengths], F.lit(0)).alias("hash"))
     if size <= BROADCAST_CHARS:
         windows = F.broadcast(windows)
-    keys = F.array(*[F.struct(F.lit(n).alias("length"), window_hash(n).alias("hash")) for n in lengths]) if lengths else (
-        F.array().cast("array<struct<length:int,hash:bigint>>"))
-    tokens = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
-    last = F.size("words") - min(lengths, default=1)
-    placed = tokens.select("*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("i"))
-    if len(lengths) == 1:
-        placed = placed.select("*", F.lit(lengths[0]).alias("length"), window_hash(lengths[0]).alias("hash"))
-    else:
-        placed = placed.select("*", F.inline(keys))
-    same = F.forall(F.sequence(F.lit(0), F.col("length") - 1),
-                    lambda k: F.get("words", F.col("i") + k) == F.get("window", k))
-    hits = placed.join(windows, ["length", "hash"]).where(same).groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct("i", "length")).alias("found"), F.collect_set("items").alias("items"))
+    # Each row holds only the words of its block, however long the text is.
+    last = F.size("words") - lengths[0]
+    blocks = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words")).select(
+        "*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(BLOCK)))).alias("first")).select(
+        "doc_id", "text_hash", "first", F.slice("words", F.col("first") + 1, F.lit(BLOCK + WINDOW - 1)).alias("block"))
+    placed = blocks.select("*", F.explode(F.sequence(
+        F.lit(0), F.least(F.lit(BLOCK - 1), F.size("block") - lengths[0]))).alias("i"))
+    hashes = [F.struct(F.lit(n).alias("length"), window_hash("block", F.col("i"), n).alias("hash")) for n in lengths]
+    keyed = placed.select("*", F.inline(F.array(*hashes))) if len(lengths) > 1 else placed.select(
+        "*", hashes[0]["length"].alias("length"), hashes[0]["hash"].alias("hash"))
+    # Comparing inside the aggregate keeps the join on the hash alone.
+    same = F.slice("block", F.col("i") + 1, F.col("length")) == F.col("window")
+    hits = keyed.join(windows, "hash").groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.when(same, F.struct((F.col("first") + F.col("i")).alias("i"), "length"))).alias("found"),
+        F.collect_set(F.when(same, F.col("items"))).alias("items")).where(F.size("found") > 0)
     places = F.flatten(F.transform("found", lambda w: F.sequence(w["i"], w["i"] + w["length"] - 1)))
     return hits.select("doc_id", "text_hash", F.sort_array(F.array_distinct(places)).alias("hit"),
                        F.sort_array(F.array_distinct(F.flatten("items"))).alias("items"))
