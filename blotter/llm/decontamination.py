@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from blotter.sources.files import read_table
 
-BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 13
 #: Windows that start in one block of a text are looked up together.
 BLOCK = 64
@@ -90,8 +89,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: doc_id, text_hash, n_words, hit, items and contaminated (a twentieth of the words is hit)."""
     hits = word_hits(docs, benchmark).select(
         F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), "hit", "items")
-    counted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(
-        F.regexp_count(folded(F.col("text")), F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    counted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(
+        F.array_remove(F.split(F.coalesce("text", F.lit("")), BREAK, -1), "")).cast("long").alias("n_words"))
     joined = counted.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash")), "left")
     n_hit = F.coalesce(F.size("hit"), F.lit(0))
     return joined.select("doc_id", "text_hash", "n_words", "hit", "items",
