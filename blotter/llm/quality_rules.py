@@ -206,6 +206,11 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `docs` (doc_id, text and any others) that the base rules and the learned rules keep."""
     folder = run_folder(spark, "quality")
-    text_statistics(docs.select("doc_id", "text")).select("row.doc_id", *COUNTS).write.parquet(folder)
-    rules = learn_from_labels(spark, spark.read.parquet(folder), labels)
-    return judged(text_statistics(docs), rules).where("kept").select("row.*")
+    text_statistics(docs.select("doc_id", "text")).select(
+        "row.doc_id", F.xxhash64("row.text").alias("text_hash"), *COUNTS).write.parquet(folder)
+    statistics = spark.read.parquet(folder)
+    good = judged(statistics, learn_from_labels(spark, statistics, labels)).where("kept").select(
+        F.col("doc_id").alias("good_id"), F.col("text_hash").alias("good_hash"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return rows.join(good, F.col("doc_id").eqNullSafe(F.col("good_id")) & (F.col("text_hash") == F.col("good_hash")),
+                     "left_semi").select("row.*")
