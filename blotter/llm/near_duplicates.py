@@ -35,6 +35,8 @@ LEVELS = 4
 #: A node is compared once it has at most so many documents and shingles.
 NODE_DOCUMENTS = 4096
 NODE_SHINGLES = 2_000_000
+#: Size of the filter that spares most documents without a candidate the second reading: 4 MB, whatever the corpus.
+FILTER_BITS = 1 << 25
 #: One odd multiplier per tree and level orders the shingles anew.
 ORDERS = mix(np.arange(1, TREES * LEVELS + 1, dtype=np.uint64)) | np.uint64(1)
 SKETCHES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
@@ -136,10 +138,9 @@ def confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def nodes_to_compare(classes: DataFrame) -> DataFrame:
     """Nodes of all trees that are ready for comparison: node and doc_id."""
-    token = [[F.col("sketch")[tree * LEVELS + level] for tree in range(TREES)] for level in range(LEVELS)]
-    rows = classes.select("doc_id", "n_shingles", F.posexplode(F.array(*[
-        F.struct(*[token[level][tree].alias(f"token{level}") for level in range(LEVELS)]) for tree in range(TREES)]))).select(
-        "doc_id", "n_shingles", F.xxhash64("pos", "col.token0").alias("node"), "col")
+    first = F.array(*[F.col("sketch")[tree * LEVELS] for tree in range(TREES)])
+    rows = classes.select("doc_id", "n_shingles", F.posexplode(first).alias("tree", "token")).select(
+        "doc_id", "n_shingles", "tree", F.xxhash64("tree", "token").alias("node"))
     ready = None
     for level in range(1, LEVELS + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles")).where(
@@ -150,7 +151,8 @@ def nodes_to_compare(classes: DataFrame) -> DataFrame:
         ready = done if ready is None else ready.union(done)
         rows = sized.where(~small)
         if level < LEVELS:
-            rows = rows.select("doc_id", "n_shingles", F.xxhash64("node", f"col.token{level}").alias("node"), "col")
+            rows = rows.join(classes.select("doc_id", "sketch"), "doc_id").select("doc_id", "n_shingles", "tree", F.xxhash64(
+                "node", F.get("sketch", F.col("tree") * LEVELS + level)).alias("node"))
     # What is still large is dealt into blocks, and each pair of blocks is compared.
     blocks = F.ceil(F.greatest(2 * F.col("documents") / NODE_DOCUMENTS, 2 * F.col("shingles") / NODE_SHINGLES)).cast("int") + 1
     own = F.pmod(F.xxhash64("doc_id"), "blocks")
@@ -160,6 +162,29 @@ def nodes_to_compare(classes: DataFrame) -> DataFrame:
         "node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc_id"))
 
 
+def largest_groups(groups: DataFrame) -> DataFrame:
+    """group and doc_id of the groups (columns group and members) that lie in no other one.
+
+    A group whose members all have the same largest group is part of that one.
+    """
+    rows = groups.select("group", F.size("members").alias("size"), F.explode("members").alias("doc_id"))
+    largest = rows.groupBy("doc_id").agg(F.max(F.struct("size", "group")).alias("largest"))
+    alone = rows.join(largest, "doc_id").groupBy("group").agg(
+        F.min("largest.group").alias("low"), F.max("largest.group").alias("high")).where("low != high OR low = group")
+    return rows.join(alone.select("group"), "group", "left_semi").select("group", "doc_id")
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of FILTER_BITS bits with those set that the hashes of the ids in `doc_id` point at."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    parts = ids.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit")).groupBy(
+        "part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
+    bitmap = np.zeros(FILTER_BITS // 8 + 8192, dtype=np.uint8)
+    for part, bits in parts:
+        bitmap[part * len(bits):(part + 1) * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+    return bitmap
+
+
 def components(links: DataFrame) -> DataFrame:
     """doc_id and root, the smallest id that its links lead to, for every linked document.
 
@@ -196,21 +221,26 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = F.collect_list(F.struct("doc_id", "sketch")).alias("members")
     nodes_to_compare(classes).join(classes.select("doc_id", "sketch"), "doc_id").groupBy("node").agg(members).select(
         "members").mapInArrow(similar_sketches, "members array<long>").distinct().write.parquet(f"{folder}/groups")
-    groups = spark.read.parquet(f"{folder}/groups")
-    wanted = groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("doc_id")).groupBy("doc_id").agg(
-        F.collect_set("group").alias("groups"))
+    largest_groups(spark.read.parquet(f"{folder}/groups").select(
+        F.xxhash64("members").alias("group"), "members")).write.parquet(f"{folder}/members")
+    wanted = spark.read.parquet(f"{folder}/members")
+    bitmap = spark.sparkContext.broadcast(id_filter(wanted))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch["place"].to_numpy()
+            batch = batch.filter(pa.array(bitmap.value[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0))
             found = [shingle_set(text.as_py()).tobytes() for text in batch["text"]]
-            yield pa.record_batch([batch["doc_id"], batch["groups"], pa.array(found, pa.binary())],
-                                  names=["doc_id", "groups", "shingles"])
-
-    compared = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
-        full_sets, "doc_id long, groups array<long>, shingles binary").select(
-        F.explode("groups").alias("group"), "doc_id", "shingles")
-    links = compared.groupBy("group").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members")).select(
-        "members").mapInArrow(confirmed_links, "doc_id long, linked long")
+            yield pa.record_batch([batch["doc_id"], pa.array(found, pa.binary())], names=["doc_id", "shingles"])
+
+    # The bitmap numbers its parts from 1 and its bits from 0.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    placed = (F.bitmap_bucket_number(place) * 32768 + F.bitmap_bit_position(place)).alias("place")
+    compared = docs.select("doc_id", "text", placed).where("doc_id IS NOT NULL").mapInArrow(
+        full_sets, "doc_id long, shingles binary").join(wanted, "doc_id")
+    compared.groupBy("group").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members")).select(
+        "members").mapInArrow(confirmed_links, "doc_id long, linked long").write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
     roots = components(links).withColumnRenamed("doc_id", "first")
     named = classes.select(*sets, F.col("doc_id").alias("first")).join(roots, "first", "left").select(
         *sets, F.coalesce("root", "first").alias("component_id"))
