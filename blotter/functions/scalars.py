@@ -11,17 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text shapes the parsers accept.
-US_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
-CLOCK_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
-INTEGER_TEXT_PATTERN = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
-US_DATETIME_12H_PATTERN = r"^(\d{2}/\d{2}/\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
-ISO_DATETIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+US_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}\z"
+CLOCK_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+INTEGER_TEXT_PATTERN = r"^\s*([+-]?\d+)(\.\d*)?\s*\z"
+DECIMAL_TEXT_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+US_DATETIME_12H_PATTERN = r"^(\d{2}/\d{2}/\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AaPp][Mm])\z"
+ISO_DATETIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def to_double(col: Column) -> Column:
-    """Decimal text -> double; text that is not a number (and NaN) -> null."""
-    d = col.try_cast("double")
-    return F.when(~F.isnan(d), d)
+    """Decimal text -> double; anything else, such as '12d' or 'Infinity', -> null."""
+    number = F.when(col.rlike(DECIMAL_TEXT_PATTERN), col.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def to_int_truncating(col: Column) -> Column:
@@ -30,33 +31,11 @@ def to_int_truncating(col: Column) -> Column:
     return F.when(col.rlike(INTEGER_TEXT_PATTERN), whole.try_cast("int"))
 
 
-lenient_cast_int = to_int_truncating
-
-
-def lenient_cast(col: Column, dtype: str) -> Column:
-    """Text to ``int``/``double`` without failing: malformed text gives null."""
-    if dtype in ("int", "integer"):
-        return to_int_truncating(col)
-    if dtype == "double":
-        return to_double(col)
-    return col.try_cast(dtype)
-
-
 def derive_flag(col: Column, true_value: str) -> Column:
     """'true' when the text equals ``true_value`` exactly, otherwise 'false' (null included)."""
     return F.when(col == F.lit(true_value), F.lit("true")).otherwise(F.lit("false"))
 
 
-def presence_flag(col: Column) -> Column:
-    """True when a value is present (empty text counts as present)."""
-    return col.isNotNull()
-
-
-def hhmm_to_time(col: Column) -> Column:
-    """Alias of :func:`hhmm_to_clock`."""
-    return hhmm_to_clock(col)
-
-
 def hhmm_to_clock(col: Column) -> Column:
     """'HHmm' digits without leading zeros -> 'HH:mm:00'.
 
@@ -91,7 +70,7 @@ def time_from_datetime(col: Column, meridiem: bool = False) -> Column:
     hour = F.substring(token, 1, 2).try_cast("int")
     hour24 = F.when(marker == "PM", hour % 12 + 12).when(marker == "AM", hour % 12).otherwise(hour)
     clock = F.concat(F.lpad(hour24.cast("string"), 2, "0"), F.substring(token, 3, 6))
-    return F.when(token.rlike(r"^\d{2}:\d{2}:\d{2}$") & hour.isNotNull(), clock)
+    return F.when(token.rlike(r"^\d{2}:\d{2}:\d{2}\z") & hour.isNotNull(), clock)
 
 
 def strip_time(col: Column) -> Column:
@@ -104,13 +83,6 @@ def parse_us_date(col: Column) -> Column:
     return F.when(col.rlike(US_DATE_PATTERN), F.try_to_date(col, "MM/dd/yyyy"))
 
 
-def parse_date(col: Column, fmt: str = "MM/dd/yyyy") -> Column:
-    """Text -> date with the given pattern; failures give null."""
-    if fmt == "MM/dd/yyyy":
-        return parse_us_date(col)
-    return F.try_to_date(col, fmt)
-
-
 def report_date(col: Column) -> Column:
     """A report or start date text, optionally followed by a time, as a date."""
     return parse_us_date(strip_time(col))
@@ -121,17 +93,14 @@ def clock_hour(col: Column) -> Column:
     return F.when(col.rlike(CLOCK_PATTERN), F.substring(col, 1, 2).cast("int"))
 
 
-hour_of_day = clock_hour
-
-
 def day_name(col: Column) -> Column:
     """Full English weekday name ('Monday') of a date or timestamp."""
     return F.date_format(col, "EEEE")
 
 
 def absolute_age(col: Column) -> Column:
-    """Makes a negative age positive."""
-    return F.abs(col)
+    """Makes a negative age positive; null where the result is no int."""
+    return F.abs(col.cast("long")).try_cast("int")
 
 
 def parse_timestamp_parts(col: Column) -> tuple[Column, Column]:
@@ -155,8 +124,3 @@ def parse_timestamp_parts(col: Column) -> tuple[Column, Column]:
     date = F.when(us_ok, us_date).when(iso_ok, iso_date)
     hour = F.when(us_ok, us_hour).when(iso_ok, iso_hour)
     return date, hour
-
-
-def parse_timestamp(col: Column, formats: list[str]) -> Column:
-    """First format that parses wins; none parsing gives null."""
-    return F.coalesce(*[F.try_to_timestamp(col, F.lit(f)) for f in formats])

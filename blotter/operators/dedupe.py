@@ -28,14 +28,16 @@ def report_order(report_date_text: Column) -> Column:
 
 
 def latest_per_key(df: DataFrame, keys: list[str] = CASE_KEYS,
-                   recency: Column | None = None) -> DataFrame:
+                   recency: Column | None = None, preferred: Column | None = None) -> DataFrame:
     """One row per key: the row with the latest ``recency`` (nulls oldest), unchanged.
 
     ``recency`` defaults to the master ``report_date`` text parsed as a date.
+    Of rows equally recent, one for which ``preferred`` is true wins.
     """
     order = report_order(F.col("report_date")) if recency is None else recency
     row = F.struct(*[F.col(c) for c in df.columns])
-    best = F.max(F.struct(order.isNotNull().alias("_known"), order.alias("_at"), row.alias("_row")))
+    best = F.max(F.struct(order.isNotNull().alias("_known"), order.alias("_at"),
+                          F.lit(False).alias("_first") if preferred is None else preferred.alias("_first"), row.alias("_row")))
     return df.groupBy(*keys).agg(best.alias("_best")).select("_best._row.*")
 
 
@@ -51,7 +53,9 @@ def _read_log(spark: SparkSession, root: str) -> list:
     """The merge log: one (part, version, batch_id) row per committed part of a batch."""
     try:
         return spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/_log").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 
@@ -86,8 +90,7 @@ def merge_latest(spark: SparkSession, root: str, batch: DataFrame, batch_id: str
     """Upserts ``batch`` into the case table at ``root``; returns the new current table.
 
     A new key is inserted; an existing key is replaced only by a row with a
-    strictly later report date (equal dates keep a fixed winner, see the
-    module note).  The table is kept per ``part_col`` value (one part per
+    strictly later report date.  The table is kept per ``part_col`` value (one part per
     source, which every key contains), so a batch rewrites only the parts it
     touches.  Each touched part is written as a complete new version folder,
     and then one append to the table's log commits all of them together:
@@ -109,12 +112,12 @@ def merge_latest(spark: SparkSession, root: str, batch: DataFrame, batch_id: str
         parts = sorted(r[0] for r in batch.select(part_col).distinct().collect())
     entries = []
     for part in parts:
-        rows = batch.where(F.col(part_col) == part)
+        rows = batch.where(F.col(part_col) == part).withColumn("_stored", F.lit(False))
         version = latest.get(part, 0)
         if version:
             current = spark.read.schema(batch.schema).parquet(_part_path(root, part, version))
-            rows = current.unionByName(rows)
-        latest_per_key(rows, keys).write.mode("overwrite").parquet(_part_path(root, part, version + 1))
+            rows = current.withColumn("_stored", F.lit(True)).unionByName(rows)
+        latest_per_key(rows, keys, preferred=F.col("_stored")).drop("_stored").write.mode("overwrite").parquet(_part_path(root, part, version + 1))
         entries.append((part, version + 1, batch_id))
     if entries:
         entry = spark.createDataFrame(entries, _LOG_SCHEMA)

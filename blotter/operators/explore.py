@@ -33,11 +33,6 @@ def preview(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFra
     return df.limit(n)
 
 
-def sort_by_key(df: DataFrame, key: str) -> DataFrame:
-    """A count series in key order."""
-    return df.orderBy(key)
-
-
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """The distinct values (strata) of one column, null included."""
     return df.select(col).distinct()
@@ -144,55 +139,31 @@ def presence_crosstab(df: DataFrame, col: str, by: str, name: str = "weapon",
 
 
 def pivot_counts_long(df: DataFrame, row: str, col: str, row_name: str | None = None,
-                      col_name: str | None = None, max_columns: int = 10_000) -> DataFrame:
+                      col_name: str | None = None, parts: int = 64) -> DataFrame:
     """Row value x column value counts in long form, zero-filled over the full grid.
 
     The grid is every row value that has at least one non-null column value,
-    times every distinct non-null column value.  The column values form the
-    pivot's columns, so their number is the width of the matrix; it is
-    checked against ``max_columns`` (the matrix would not be a useful report
-    beyond it) and handed to every row value as one array.
+    times every distinct non-null column value.  The column values are dealt
+    into ``parts`` by hash and every row value is joined with each part, so
+    the grid may be of any size and no task holds all column values.
     """
     row_name, col_name = row_name or row, col_name or col
     both = df.where(df[row].isNotNull() & df[col].isNotNull()).select(
         df[row].alias(row_name), df[col].alias(col_name))
     counts = both.groupBy(row_name, col_name).agg(F.count(F.lit(1)).alias("n"))
-    columns = counts.select(col_name).distinct().limit(max_columns + 1)
-    vocabulary = columns.agg(F.sort_array(F.collect_list(col_name))).scalar()
-    guarded = F.when(F.size(vocabulary) <= F.lit(max_columns), vocabulary).otherwise(
-        F.raise_error(F.lit(f"more than {max_columns} distinct {col_name} values for a pivot")))
-    grid = counts.select(row_name).distinct().select(row_name, F.explode(guarded).alias(col_name))
-    return (grid.join(counts, [row_name, col_name], "left")
+    columns = counts.select(col_name).distinct().withColumn("_part", F.pmod(F.xxhash64(col_name), F.lit(parts)))
+    rows = counts.select(row_name).distinct().withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    return (rows.join(columns, "_part").join(counts, [row_name, col_name], "left")
             .select(row_name, col_name, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
-def pivot_counts(df: DataFrame, row: str, col: str, max_columns: int = 1_000) -> DataFrame:
-    """Row value x column value counts as a wide matrix: one column per column value, zero-filled.
-
-    The column values are the matrix's columns, so they are listed first (at
-    most ``max_columns``; more raise an error rather than produce an unusable
-    report) and passed to ``pivot``, which then needs no discovery job.
-    """
-    both = df.where(df[row].isNotNull() & df[col].isNotNull())
-    values = [r[0] for r in both.select(col).distinct().orderBy(col).limit(max_columns + 1).collect()]
-    if len(values) > max_columns:
-        raise ValueError(f"more than {max_columns} distinct {col} values for a pivot")
-    wide = both.groupBy(row).pivot(col, values).agg(F.count(F.lit(1)))
-    return wide.fillna(0, subset=[str(v) for v in values])
-
-
 def modal_value(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
     """(value, n) of the most frequent non-null value; ties go to the smallest value."""
     name = name or col
     return value_counts(df, col, name).orderBy(F.desc("n"), F.asc(name)).limit(1)
 
 
-def filter_to_mode(df: DataFrame, col: str) -> DataFrame:
-    """Rows of the most frequent value of ``col`` (semi-join to a one-row table)."""
-    top = modal_value(df, col, "_mode").select(F.col("_mode"))
-    return df.join(F.broadcast(top), df[col] == top["_mode"], "left_semi")
-
-
 def top_category_trend(df: DataFrame, col: str, year: str, name: str | None = None,
                        year_name: str = "year") -> DataFrame:
     """(value, year, n): yearly counts of the most frequent value, in year order."""

@@ -331,31 +331,35 @@ def hotspot_clusters(points: DataFrame, cities: list[str], k: int = 8, seed: int
                            "center_lon", "n")
 
 
-def area_crime_forecast(enriched: DataFrame, history: int = 24) -> DataFrame:
+def area_crime_forecast(enriched: DataFrame) -> DataFrame:
     """Next-month incident count per city area and crime category, from a linear trend.
 
-    Monthly counts over the last ``history`` months of the data (zero-filled)
-    are fitted per group by least squares (``regr_slope``/``regr_intercept``,
-    one aggregation), and the line is extended one month; forecasts are
-    clipped at 0.  Groups with no incident in the window are not forecast.
+    A group's history runs from its first month to the last month of its city,
+    months without incidents counting 0.  The least-squares line through it is
+    extended one month and clipped at 0.  A city's last month is its latest
+    with at least a tenth of its usual monthly count, so a few wrong dates in
+    the future move no other group's forecast; a group with later incidents
+    ends with them.
     """
     group = ["city", "area_name", "crime_category"]
     rows = enriched.where(F.col("area_name").isNotNull() & F.col("occurred_date").isNotNull())
     monthly = rows.groupBy(*group, F.trunc("occurred_date", "month").alias("month")).agg(_count().alias("n"))
-    # The data's last month, from an unpartitioned window over the monthly counts.
-    with_last = monthly.withColumn("_last", F.max("month").over(Window.partitionBy()))
-    recent = with_last.where(F.col("month") >= F.add_months("_last", -(history - 1)))
-    per_group = recent.groupBy(*group).agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("_n_by"), F.first("_last").alias("_last"))
-    first = F.add_months("_last", -(history - 1))
-    filled = per_group.select(*group, "_last", "_n_by", F.explode(
-        F.sequence(first, F.col("_last"), F.expr("INTERVAL 1 MONTH"))).alias("month")).select(
-        *group, "_last",
-        F.coalesce(F.col("_n_by")[F.col("month")], F.lit(0)).cast("double").alias("n"),
-        F.months_between("month", F.add_months("_last", -(history - 1))).cast("double").alias("t"))
-    fit = filled.groupBy(*group).agg(
-        F.regr_slope("n", "t").alias("slope"), F.regr_intercept("n", "t").alias("intercept"),
-        F.avg("n").alias("mean_n"), F.max_by("n", "t").alias("last_n"), F.first("_last").alias("_last"))
-    forecast = F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.lit(float(history)))
-    return fit.select(*group, F.add_months("_last", 1).alias("month"), forecast.alias("forecast"), "slope",
-                      "mean_n", F.col("last_n").cast("long").alias("last_n"))
+    by_city = monthly.groupBy("city", "month").agg(F.sum("n").alias("city_n"))
+    usual = by_city.groupBy("city").agg(F.avg("city_n").alias("usual"))
+    last = by_city.join(usual, "city").where("city_n >= usual / 10").groupBy("city").agg(F.max("month").alias("city_last"))
+    # Months counted from a fixed one; the zero months add nothing to the sums.
+    at = F.months_between("month", F.lit("1900-01-01").cast("date"))
+    sums = monthly.withColumn("at", at).groupBy(*group).agg(
+        F.min("at").alias("first"), F.max("month").alias("own_last"), F.sum("n").cast("double").alias("total"),
+        F.sum(F.col("n") * F.col("at")).alias("weighted"), F.max_by("n", "month").alias("newest"))
+    months = F.months_between("last", F.lit("1900-01-01").cast("date")) - F.col("first") + 1
+    placed = sums.join(last, "city").withColumn("last", F.greatest("city_last", "own_last")).withColumn("months", months)
+    middle = (F.col("months") - 1) / 2
+    spread = F.col("months") * (F.col("months") * F.col("months") - 1) / 12
+    slope = F.when(F.col("months") > 1, (
+        F.col("weighted") - F.col("first") * F.col("total") - middle * F.col("total")) / spread).otherwise(0.0)
+    mean = F.col("total") / F.col("months")
+    return placed.withColumns({"slope": slope, "mean_n": mean}).select(
+        *group, F.add_months("last", 1).alias("month"),
+        F.greatest(F.lit(0.0), F.col("mean_n") + F.col("slope") * (F.col("months") - middle)).alias("forecast"), "slope", "mean_n",
+        F.when(F.col("own_last") == F.col("last"), F.col("newest")).otherwise(0).cast("long").alias("last_n"))

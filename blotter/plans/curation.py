@@ -83,7 +83,7 @@ def read_feeds(spark: SparkSession, folder: str, profile: Profile = THREE_CITY
     for source in profile.sources:
         for table in FEED_TABLES[source]:
             spec = FEEDS[source]
-            out.append((spec, files.read_feed(spark, files.table_path(folder, table), spec.raw_columns)))
+            out.append((spec, files.read_feed_table(spark, folder, table)))
     return out
 
 
@@ -109,15 +109,6 @@ def occurred_time(profile: Profile = THREE_CITY) -> Column:
     return expr.otherwise(start_time)
 
 
-def normalize_time(master: DataFrame, profile: Profile = THREE_CITY) -> DataFrame:
-    """Master rows plus ``occurred_time``, the clock normalised per source.
-
-    Must run before the dates are cut to their date part, since the midwest
-    clock is read from its start-date text.
-    """
-    return master.withColumn("occurred_time", occurred_time(profile))
-
-
 def enrich(master: DataFrame, profile: Profile = THREE_CITY) -> DataFrame:
     """Master plus parsed dates, clock, labels and city; one row per master row.
 
@@ -131,7 +122,7 @@ def enrich(master: DataFrame, profile: Profile = THREE_CITY) -> DataFrame:
 
 
 def _derived_columns(profile: Profile) -> dict[str, Column]:
-    return built_once(("enrich", profile.name), lambda: _build_derived_columns(profile))
+    return built_once(("enrich", profile), lambda: _build_derived_columns(profile))
 
 
 def _build_derived_columns(profile: Profile) -> dict[str, Column]:
@@ -158,24 +149,13 @@ def _build_derived_columns(profile: Profile) -> dict[str, Column]:
     return derived
 
 
-def curate(master: DataFrame, profile: Profile = THREE_CITY, materialize: bool = True,
+def curate(master: DataFrame, profile: Profile = THREE_CITY, row_id: str | None = None,
            rows_per_task: int = 2_000_000) -> DataFrame:
     """Enriched rows numbered 1..N by report date (nulls first), in the curated layout.
 
-    ``materialize=False`` is for a master that was just read from written
-    files; see :func:`blotter.operators.numbering.sequence_number`.
+    ``row_id`` names a column that identifies a row of written files; see :func:`blotter.operators.numbering.sequence_number`.
     """
     enriched = enrich(master, profile)
     numbered = sequence_number(enriched, "report_date", "case_num", rows_per_task=rows_per_task,
-                               materialize=materialize)
+                               row_id=row_id)
     return numbered.select(*curated_columns(profile))
-
-
-def curate_three_city(master: DataFrame, materialize: bool = True) -> DataFrame:
-    """Master -> curated three-city table (keeps ``domestic_incident``)."""
-    return curate(master, THREE_CITY, materialize)
-
-
-def curate_two_city(master: DataFrame, materialize: bool = True) -> DataFrame:
-    """Master -> curated two-city table (adds ``time_of_day``)."""
-    return curate(master, TWO_CITY, materialize)

@@ -30,8 +30,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    spec = next(FEEDS[s] for s, tables in FEED_TABLES.items() if name in tables)
-    return files.read_feed(spark, files.table_path(folder, name), spec.raw_columns)
+    return files.read_feed_table(spark, folder, name)
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,7 +327,7 @@ def column_drop_export(spark: SparkSession, folder: str) -> DataFrame:
 def csv_parquet_convert(spark: SparkSession, folder: str) -> DataFrame:
     """The column-dropped CSV export converted to snappy Parquet, read back."""
     out = files.run_folder(spark, "csv_parquet_convert")
-    path, exported = jobs.export_without_columns(_table(spark, folder, PORTAL), f"{out}/export")
+    path, exported = jobs.export_without_columns(_table(spark, folder, PORTAL), f"{out}/export", files_out=None)
     return files.csv_to_parquet(spark, path, f"{out}/parquet", "snappy", schema=exported.schema)
 
 
@@ -453,13 +452,14 @@ def area_crime_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Failed-check counts per source and check; failing rows go to a quarantine table."""
+    """Failed-check counts per source and check; failing rows are quarantined, all others curated."""
     out = files.run_folder(spark, "feed_quality_report")
     # The checks run once over the raw feeds; the quarantine and the report
     # read the written result.
     checked = quality.flag_rows(read_feeds(spark, folder, THREE_CITY), THREE_CITY)
     flagged = files.read_back(spark, checked, files.write_parquet(checked, f"{out}/checked"))
     files.write_parquet(quality.quarantine_rows(flagged), f"{out}/quarantine")
+    jobs.publish_curated(spark, files.write_parquet(quality.valid_rows(flagged), f"{out}/valid"), out)
     age_sources = [s for s, spec in FEEDS.items() if "victim_age" in spec.ints]
     return quality.quality_report(flagged, age_sources)
 

@@ -244,25 +244,10 @@ def harmonize(df: DataFrame, spec: FeedSpec, keep_raw: dict[str, str] | None = N
 
 def _master_expressions(spec: FeedSpec) -> list[Column]:
     """The master select list of a feed, built once per Spark application."""
-    return built_once(("master", spec.source, id(spec)),
+    return built_once(("master", repr(spec)),
                       lambda: [_master_expression(spec, n, t) for n, t in MASTER_COLUMNS])
 
 
-def harmonize_lapd(df: DataFrame) -> DataFrame:
-    """West-coast rows in the master layout."""
-    return harmonize(df, LAPD)
-
-
-def harmonize_nypd(df: DataFrame) -> DataFrame:
-    """East-coast rows in the master layout."""
-    return harmonize(df, NYPD)
-
-
-def harmonize_cpd(df: DataFrame) -> DataFrame:
-    """Midwest rows in the master layout."""
-    return harmonize(df, CPD)
-
-
 def pad_missing_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Add every column of ``schema`` that ``df`` lacks as a typed null, in schema order."""
     cols = []

@@ -13,10 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
-# CSV options that keep text exactly as written: doubled-quote escaping,
-# no trimming of leading or trailing spaces, and values spanning lines.
-CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
+# CSV options that keep text exactly as written: doubled-quote escaping and
+# no trimming of leading or trailing spaces.
+CSV_READ_OPTIONS = {"header": "true", "escape": '"',
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_WRITE_OPTIONS = {"header": "true", "escape": '"',
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -69,13 +70,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, paths: str | list[str], schema: T.StructType | None = None,
-             null_value: str | None = None) -> DataFrame:
+             null_value: str | None = None, multi_line: bool = False) -> DataFrame:
     """Reads headed CSV; without a schema every column is text (no inference pass).
 
+    With ``multi_line`` values may span lines; Spark then reads each file in
+    one task, so a large export should be many files.
+
     ``null_value`` is the text that stands for null (``EXPORT_NULL`` for files
     this library wrote); by default an empty field is null.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     if schema is not None:
@@ -85,7 +89,7 @@ def csv_scan(spark: SparkSession, paths: str | list[str], schema: T.StructType |
 
 def csv_scan_inferred(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
     """Reads a headed CSV file or folder and infers column types (one extra pass)."""
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true")
+    reader = spark.read.options(**CSV_READ_OPTIONS).options(inferSchema=True, multiLine=True)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(path)
@@ -95,7 +99,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType | None = No
     """Reads back a CSV written by :func:`csv_sink`, with its schema or inferred types."""
     if schema is None:
         return csv_scan_inferred(spark, path, EXPORT_NULL)
-    return csv_scan(spark, path, schema, EXPORT_NULL)
+    return csv_scan(spark, path, schema, EXPORT_NULL, multi_line=True)
 
 
 def text_schema(columns: list[str]) -> T.StructType:
@@ -103,20 +107,29 @@ def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def read_feed(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Reads a raw feed file as all-text columns, CSV or Parquet by extension.
-
-    ``columns`` declares a Parquet feed's layout, so no job is spent reading
-    file footers to infer it.  CSV is read by its header.
-    """
+def read_feed(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Reads a raw feed file with all its columns as text, CSV or Parquet by extension."""
     if path.lower().endswith((".csv", ".csv.gz", ".txt")):
-        return csv_scan(spark, path)
-    if columns is not None:
-        return spark.read.schema(text_schema(columns)).parquet(path)
+        return csv_scan(spark, path, multi_line=multi_line)
     df = spark.read.parquet(path)
     if all(isinstance(f.dataType, T.StringType) for f in df.schema.fields):
         return df
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+
+
+def read_feed_table(spark: SparkSession, folder: str, name: str, multi_line: bool = False) -> DataFrame:
+    """Reads the feed ``name`` of a folder, from ``<name>.parquet`` or else from ``<name>.csv``."""
+    try:
+        return read_feed(spark, table_path(folder, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_feed(spark, f"{folder.rstrip('/')}/{name}.csv", multi_line)
+
+
+def with_row_id(written: DataFrame, name: str = "_row_id") -> DataFrame:
+    """Adds a number that a row of written Parquet files has on every read, however the files are split."""
+    return written.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(name))
 
 
 def compact_output(df: DataFrame, files: int | None) -> DataFrame:

@@ -51,7 +51,8 @@ def test_merge_is_order_independent_and_idempotent(spark, odd, tmp_path):
         results.append(final)
     a, b = results
     assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0
+    keys = ["source", "case_id", "report_date"]  # rows of one date may win by order
+    assert a.select(*keys).exceptAll(b.select(*keys)).count() == 0
     # Re-applying a batch (even under a new batch id) changes nothing.
     root = str(tmp_path / "order0")
     again = dedupe.merge_latest(spark, root, batches[0][1], "replayed")
@@ -85,3 +86,12 @@ def test_merge_result_matches_batch_dedupe_for_every_pair_order(spark, small, tm
             expected = keys
         else:
             assert keys.exceptAll(expected).count() == 0
+
+
+def test_merge_keeps_the_stored_row_on_equal_dates(spark, tmp_path):
+    def batch(area, date="01/02/2020"):
+        return spark.createDataFrame([("lapd", "1", date, area)], "source string, case_id string, report_date string, area string")
+    root = str(tmp_path / "ties")
+    for name, area, date, expected in [("b1", "first", "01/02/2020", "first"), ("b2", "zz", "01/02/2020 11:00:00 PM", "first"),
+                                       ("b3", "later", "01/03/2020", "later"), ("b4", "zzz", None, "later")]:
+        assert [r.area for r in dedupe.merge_latest(spark, root, batch(area, date), name).collect()] == [expected]

@@ -51,7 +51,7 @@ def test_forecast_matches_least_squares(spark):
         for month, n in zip(months, series):
             rows += [("X", area, "Robbery", month)] * n
     enriched = spark.createDataFrame(rows, "city string, area_name string, crime_category string, occurred_date date")
-    got = {r.area_name: r for r in reports.area_crime_forecast(enriched, history=24).collect()}
+    got = {r.area_name: r for r in reports.area_crime_forecast(enriched).collect()}
     for area, series in counts.items():
         slope, intercept = _least_squares(series)
         assert math.isclose(got[area].slope, slope, abs_tol=1e-9)
@@ -65,7 +65,7 @@ def test_forecast_beats_the_overall_mean_on_a_trend(spark):
     series = [10 + 2 * m for m in range(24)]
     rows = [("X", "north", "Theft & Burglary", mo) for mo, n in zip(months[:23], series[:23]) for _ in range(n)]
     enriched = spark.createDataFrame(rows, "city string, area_name string, crime_category string, occurred_date date")
-    got = reports.area_crime_forecast(enriched, history=12).first()
+    got = reports.area_crime_forecast(enriched).first()
     actual = series[23]
     mean_error = abs(np.mean(series[:23]) - actual)
     assert abs(got.forecast - actual) < mean_error
@@ -102,3 +102,13 @@ def test_repeat_incidents_window_boundary(spark):
                                            "occurred_date date")
     got = [tuple(r) for r in reports.repeat_location_incidents(enriched).collect()]
     assert got == [("X", "P", 4, 2, 0.5)]
+
+
+def test_one_date_in_the_far_future_moves_no_other_forecast(spark):
+    schema = "city string, area_name string, crime_category string, occurred_date date"
+    rows = [("X", a, "c", dt.date(2020 + m // 12, m % 12 + 1, 5)) for a in "ab" for m in range(30) for _ in range(20)]
+    rows.append(("X", "old", "c", dt.date(2019, 1, 1)))
+    before = {tuple(r) for r in reports.area_crime_forecast(spark.createDataFrame(rows, schema)).collect()}
+    after = {tuple(r) for r in reports.area_crime_forecast(
+        spark.createDataFrame([*rows, ("X", "typo", "c", dt.date(2099, 1, 1))], schema)).collect()}
+    assert len(before) == 3 and before < after and len(after) == 4

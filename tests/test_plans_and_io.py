@@ -27,7 +27,7 @@ def test_reports_prune_unused_columns(spark, small):
 
 def test_no_python_udfs_in_the_pipeline(spark, small, tmp_path):
     master = jobs.publish_master(spark, small, str(tmp_path))
-    curated = curation.curate(spark.read.parquet(master), materialize=False)
+    curated = curation.curate(files.with_row_id(spark.read.parquet(master)), row_id="_row_id")
     plan = _plan(curated)
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
@@ -35,7 +35,7 @@ def test_no_python_udfs_in_the_pipeline(spark, small, tmp_path):
 
 def test_numbering_has_no_single_partition_window_over_incidents(spark, small, tmp_path):
     master = jobs.publish_master(spark, small, str(tmp_path))
-    plan = spark.read.parquet(master).transform(lambda m: curation.curate(m, materialize=False))
+    plan = curation.curate(files.with_row_id(spark.read.parquet(master)), row_id="_row_id")
     text = plan._jdf.queryExecution().executedPlan().toString()
     # The only unpartitioned window runs over the per-(date, split) counts.
     assert text.count("SinglePartition") <= 1
@@ -84,18 +84,6 @@ def test_quality_quarantine_holds_only_failing_rows(spark, odd):
     assert quarantine.where("size(failed_checks) = 0").count() == 0
 
 
-def test_wide_pivot_matches_long_form(spark, small):
-    from blotter.operators import explore
-    eda = spark.read.parquet(f"{small}/eda_extract.parquet")
-    wide = explore.pivot_counts(eda, "Primary_Type", "weapon_description")
-    long = {(r.Primary_Type, r.weapon_description): r.n
-            for r in explore.pivot_counts_long(eda, "Primary_Type", "weapon_description").collect()}
-    for r in wide.collect():
-        for w, n in r.asDict().items():
-            if w != "Primary_Type":
-                assert long[(r.Primary_Type, w)] == n
-
-
 def test_publish_layers_manifest_in_both_formats(spark, tmp_path):
     from pyspark.sql import functions as F
     tables = {"a": spark.range(0, 37).withColumn("t", F.lit("x")), "b": spark.range(0, 5)}
@@ -186,12 +174,8 @@ def test_quality_checks_on_built_rows(spark):
         "duplicate_rows": (8, 1), "repeated_case_ids": (8, 1)}
 
 
-def test_pivot_width_guard_raises_instead_of_truncating(spark):
-    import pytest
+def test_pivot_grid_has_no_width_limit(spark):
     from blotter.operators import explore
-    df = spark.createDataFrame([("T", "a"), ("T", "b"), ("U", "c")], "t string, w string")
-    assert explore.pivot_counts_long(df, "t", "w", max_columns=3).count() == 6
-    with pytest.raises(Exception, match="more than 2 distinct"):
-        explore.pivot_counts_long(df, "t", "w", max_columns=2).collect()
-    with pytest.raises(ValueError):
-        explore.pivot_counts(df, "t", "w", max_columns=2)
+    df = spark.range(12_000).selectExpr("concat('t', id % 3) t", "concat('w', id) w")
+    grid = explore.pivot_counts_long(df, "t", "w")
+    assert grid.count() == 36_000 and grid.agg({"n": "sum"}).first()[0] == 12_000

@@ -12,7 +12,7 @@ from tests.conftest import assert_same_rows, rows_of_spark
 
 
 def _arrive(spark, folder, landing, source, table):
-    feed = files.read_feed(spark, files.table_path(folder, table), FEEDS[source].raw_columns)
+    feed = files.read_feed_table(spark, folder, table)
     feed.coalesce(1).write.mode("overwrite").parquet(f"{landing}/{source}/{table}")
 
 
