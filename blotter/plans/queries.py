@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import rules, scalars
 from blotter.functions.reuse import built_once
-from blotter.operators import dedupe, explore, quality, reports, star
+from blotter.operators import casework, dedupe, explore, planning, quality, reports, star
 from blotter.plans import jobs
 from blotter.plans.curation import (FEED_TABLES, THREE_CITY, TWO_CITY, curated_columns, enrich,
                                     master_from_folder, occurred_time, read_feeds)
@@ -512,3 +512,41 @@ def star_publish(spark: SparkSession, folder: str) -> DataFrame:
     out = files.run_folder(spark, "star_publish")
     _, manifest = jobs.three_city_job(spark, folder, out)
     return manifest
+
+
+# ---------------------------------------------------------------- casework and planning
+
+def case_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """History of each case's status over its reports, published and read back."""
+    out = files.run_folder(spark, "case_status_history")
+    history = casework.case_status_history(master_from_folder(spark, folder, THREE_CITY))
+    return files.read_back(spark, history, files.write_parquet(history, f"{out}/status_history"))
+
+
+def modus_operandi_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Behaviour codes of the west-coast feed that occur together in cases, with their lift."""
+    return casework.modus_operandi_pairs(union_feeds(
+        [_feed(spark, folder, table).select("DR_NO", "Mocodes") for table in FEED_TABLES["lapd"]]))
+
+
+def missing_coordinates_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """The master table with a position for every incident whose district or area has one."""
+    out = files.run_folder(spark, "missing_coordinates_filled")
+    filled = casework.fill_coordinates(master_from_folder(spark, folder, THREE_CITY))
+    return files.read_back(spark, filled, files.write_parquet(filled, f"{out}/master_filled")).select(
+        "source", "case_id", "reporting_district", "area_name", "latitude", "longitude", "method")
+
+
+def patrol_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly patrols per city area, weekday and time of day, in proportion to past incidents."""
+    return planning.patrol_allocation(_enriched(spark, folder))
+
+
+def period_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases per city area and category in the latest week, four weeks and year, against a year earlier."""
+    return planning.period_comparison(_enriched(spark, folder))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly forecasts of a past year next to what happened and to the year before."""
+    return planning.forecast_backtest(_enriched(spark, folder))
