@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.plans.curation import THREE_CITY, Profile, enrich
+from blotter.plans.curation import FEED_TABLES, THREE_CITY, Profile, enrich
 from blotter.sources import files
 from blotter.sources.feeds import FEEDS, FeedSpec, harmonize
 
@@ -78,3 +78,14 @@ def start_live_counts(spark: SparkSession, landing: dict[str, str], checkpoint:
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def live_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the feed tables of ``folder`` where they lie, one file per source and step; returns the counts."""
+    run = files.run_folder(spark, "live_daily_counts")
+    tables = {source: f"{folder.rstrip('/')}/{{{','.join(names)}}}.parquet" for source, names in FEED_TABLES.items()}
+    streams = [(FEEDS[source], feed_stream(spark, FEEDS[source], path, max_files_per_trigger=1)) for source, path in tables.items()]
+    query = (daily_counts(streams).writeStream.outputMode("complete").option("checkpointLocation", f"{run}/checkpoint")
+             .foreachBatch(publish_table(f"{run}/daily_counts")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/daily_counts")
