@@ -76,14 +76,14 @@ def curated_schema(profile: Profile) -> T.StructType:
                          for c in curated_columns(profile)])
 
 
-def read_feeds(spark: SparkSession, folder: str, profile: Profile = THREE_CITY
-               ) -> list[tuple[FeedSpec, DataFrame]]:
-    """The raw feed files of a profile's sources, as all-text tables."""
+def read_feeds(spark: SparkSession, folder: str, profile: Profile = THREE_CITY,
+               **csv_options) -> list[tuple[FeedSpec, DataFrame]]:
+    """The raw feed files of a profile's sources, Parquet or CSV, as all-text tables."""
     out = []
     for source in profile.sources:
         for table in FEED_TABLES[source]:
             spec = FEEDS[source]
-            out.append((spec, files.read_feed_table(spark, folder, table)))
+            out.append((spec, files.read_feed_table(spark, folder, table, **csv_options)))
     return out
 
 

@@ -107,24 +107,24 @@ def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def read_feed(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Reads a raw feed file with all its columns as text, CSV or Parquet by extension."""
+def read_feed(spark: SparkSession, path: str, **csv_options) -> DataFrame:
+    """Reads a raw feed file with all its columns as text, CSV (see :func:`csv_scan`) or Parquet by extension."""
     if path.lower().endswith((".csv", ".csv.gz", ".txt")):
-        return csv_scan(spark, path, multi_line=multi_line)
+        return csv_scan(spark, path, **csv_options)
     df = spark.read.parquet(path)
     if all(isinstance(f.dataType, T.StringType) for f in df.schema.fields):
         return df
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
 
 
-def read_feed_table(spark: SparkSession, folder: str, name: str, multi_line: bool = False) -> DataFrame:
+def read_feed_table(spark: SparkSession, folder: str, name: str, **csv_options) -> DataFrame:
     """Reads the feed ``name`` of a folder, from ``<name>.parquet`` or else from ``<name>.csv``."""
     try:
         return read_feed(spark, table_path(folder, name))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    return read_feed(spark, f"{folder.rstrip('/')}/{name}.csv", multi_line)
+    return read_feed(spark, f"{folder.rstrip('/')}/{name}.csv", **csv_options)
 
 
 def with_row_id(written: DataFrame, name: str = "_row_id") -> DataFrame:
