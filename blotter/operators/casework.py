@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import scalars
+from blotter.operators.graph import components
 
 
 def case_status_history(master: DataFrame) -> DataFrame:
@@ -65,3 +66,38 @@ def fill_coordinates(master: DataFrame) -> DataFrame:
         F.col("method") == "district", F.col(f"_district_{short}")).when(F.col("method") == "area", F.col(f"_area_{short}"))
         for name, short in (("latitude", "lat"), ("longitude", "lon"))}
     return placed.withColumn("method", method).withColumns(filled).select(*master.columns, "method")
+
+
+def near_repeat_series(enriched: DataFrame, days: int = 7, cells_per_degree: int = 500) -> DataFrame:
+    """(source, crime_code, first_case_id, n_cases, first_date, last_date) of cases that follow each other closely.
+
+    Two cases of one offence are linked if they have rows at most ``days``
+    apart in the same or touching grid cells; a series is all that links
+    join.  The cases of a cell and day hang together anyway, so one of them
+    stands for all.  Of two touching cells only neighbours in time are linked,
+    which joins the same cases as all pairs would.
+    """
+    lat, lon = F.col("latitude"), F.col("longitude")
+    offence, place = ["source", "crime_code"], ["x", "y", "occurred_date"]
+    usable = F.col("occurred_date").isNotNull() & F.col("crime_code").isNotNull() & F.col("case_id").isNotNull() & (
+        lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0)))
+    rows = enriched.where(usable).select(
+        *offence, "case_id", F.floor(lat * cells_per_degree).alias("x"), F.floor(lon * cells_per_degree).alias("y"),
+        "occurred_date").distinct()
+    spots = rows.groupBy(*offence, *place).agg(F.min("case_id").alias("first"))
+    together = rows.join(spots, [*offence, *place]).select(*offence, "case_id", F.col("first").alias("other"))
+    # Each spot meets its own cell and the eight around it in one window per pair of cells.
+    cell = F.struct("x", "y")
+    around = F.array(*[F.struct((F.col("x") + dx).alias("x"), (F.col("y") + dy).alias("y"))
+                       for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy])
+    paired = spots.select(*offence, "occurred_date", "first", cell.alias("cell"), F.explode(around).alias("next")).withColumn(
+        "pair", F.struct(F.least("cell", "next").alias("low"), F.greatest("cell", "next").alias("high")))
+    in_time = Window.partitionBy(*offence, "pair").orderBy("occurred_date", "first")
+    followed = paired.withColumns({"other": F.lag("first").over(in_time), "since": F.lag("occurred_date").over(in_time)}).where(
+        F.date_diff("occurred_date", "since") <= days).select(*offence, F.col("first").alias("case_id"), "other")
+    links = together.union(followed).where("case_id != other").select(
+        F.struct(*offence, "case_id").alias("a"), F.struct(*offence, F.col("other").alias("case_id")).alias("b"))
+    linked = components(links)
+    members = linked.union(linked.select(F.col("root").alias("id"), "root").distinct()).select("id.*", F.col("root.case_id").alias("first_case_id"))
+    return rows.join(members, [*offence, "case_id"]).groupBy(*offence, "first_case_id").agg(
+        F.count_distinct("case_id").alias("n_cases"), F.min("occurred_date").alias("first_date"), F.max("occurred_date").alias("last_date"))

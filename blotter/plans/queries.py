@@ -550,3 +550,8 @@ def period_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly forecasts of a past year next to what happened and to the year before."""
     return planning.forecast_backtest(_enriched(spark, folder))
+
+
+def near_repeat_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Series of cases of one offence that follow each other closely in place and time."""
+    return casework.near_repeat_series(_enriched(spark, folder))

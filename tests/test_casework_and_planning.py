@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from blotter.operators import casework, planning, reports
 
@@ -77,3 +78,26 @@ def test_peak_hours_and_patrol_windows_by_hand(spark):
     assert {tuple(r)[:4] for r in reports.peak_hours(enriched).collect()} == {
         ("C", "Monday", 12, 2), ("C", "Monday", 22, 1), ("C", "Monday", 23, 1), ("C", "Monday", 0, 1), ("C", "Monday", 1, 1)}
     assert [tuple(r) for r in reports.patrol_windows(enriched).collect()] == [("C", "a", 22, 4)]
+
+
+def test_series_match_brute_force(spark):
+    import random
+    pick = random.Random(3)
+    rows = [("s", pick.choice("ab"), f"c{pick.randrange(90)}", 40 + pick.randrange(12) / 500, -70 - pick.randrange(12) / 500,
+             day("2024-01-01") + dt.timedelta(pick.randrange(200))) for _ in range(160)]
+    rows += [("s", "a", "c1", 0.0, 0.0, day("2024-01-01")), ("s", "a", "c2", None, 1.0, day("2024-01-01")), ("s", None, "c3", 40.0, -70.0, None)]
+    got = casework.near_repeat_series(spark.createDataFrame(
+        rows + rows[:9], "source string, crime_code string, case_id string, latitude double, longitude double, occurred_date date")).collect()
+    usable = [(code, case, math.floor(lat * 500), math.floor(lon * 500), date) for _, code, case, lat, lon, date in rows[:160]]
+    root = {r[:2]: r[:2] for r in usable}
+    for a in usable:
+        for b in usable:
+            if a[0] == b[0] and abs(a[2] - b[2]) <= 1 and abs(a[3] - b[3]) <= 1 and abs((a[4] - b[4]).days) <= 7:
+                old, new = max(root[a[:2]], root[b[:2]]), min(root[a[:2]], root[b[:2]])
+                root = {k: new if r == old else r for k, r in root.items()}
+    series = {}
+    for r in usable:
+        series.setdefault(root[r[:2]], []).append(r)
+    expected = {("s", *first, len({r[1] for r in own}), min(r[4] for r in own), max(r[4] for r in own))
+                for first, own in series.items() if len({r[1] for r in own}) > 1}
+    assert {tuple(r) for r in got} == expected and len(expected) > 3
