@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.hashing import mix, windows_hash, word_hashes
+from blotter.operators.graph import components
 from blotter.sources.files import read_table, run_folder
 
 SHINGLE = 5
@@ -185,29 +186,6 @@ def id_filter(ids: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def components(links: DataFrame) -> DataFrame:
-    """doc_id and root, the smallest id that its links lead to, for every linked document.
-
-    Each round links the neighbours of a document with the smallest of them and
-    is written to the shared work folder; the number of rounds grows with the
-    logarithm of the longest chain.
-    """
-    spark = links.sparkSession
-    edges, before = links.select(F.col("doc_id").alias("a"), F.col("linked").alias("b")).where("a != b"), None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-        # A document and all around it move to the smallest one among them.
-        moved = both.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), "root")
-        folder = run_folder(spark, "components")
-        moved.where("a != root").distinct().write.parquet(folder)
-        edges = spark.read.parquet(folder).toDF("a", "b")
-        state = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.countDistinct("a")).first())
-        if state == before and state[0] == state[2]:
-            return edges.toDF("doc_id", "root")
-        before = state
-
-
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest linked id) and kept for each document."""
     spark = docs.sparkSession
@@ -241,12 +219,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     compared.groupBy("group").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members")).select(
         "members").mapInArrow(confirmed_links, "doc_id long, linked long").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
-    roots = components(links).withColumnRenamed("doc_id", "first")
+    roots = components(links).withColumnRenamed("id", "first")
     named = classes.select(*sets, F.col("doc_id").alias("first")).join(roots, "first", "left").select(
         *sets, F.coalesce("root", "first").alias("component_id"))
     return described.join(named, sets, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
-        "kept", F.col("doc_id") == F.col("component_id"))
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:

@@ -239,7 +239,9 @@ def in_batches(docs: DataFrame) -> tuple[DataFrame, int]:
     if not cuts:
         return placed.select("doc_id", "text", F.lit(0).alias("batch")), 1
     bucketizer = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="place", outputCol="batch", handleInvalid="keep")
-    return bucketizer.transform(placed).select("doc_id", "text", F.col("batch").cast("int").alias("batch")), batches
+    # Rows without an id come last.
+    batch = F.coalesce(F.col("batch").cast("int"), F.lit(len(cuts) + 1)).alias("batch")
+    return bucketizer.transform(placed).select("doc_id", "text", batch), batches
 
 
 def without_repeats(docs: DataFrame, rule: Repeats) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from blotter.llm import repeats
 from blotter.llm.line_dedup import chunk_lines, drop_repeated_chunks
-from blotter.llm.near_duplicates import components, keep_one_per_group, near_duplicate_groups
+from blotter.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
 from blotter.llm.substring_dedup import without_passages
 from blotter.llm.suffix_dedup import without_repeated_strings
 from tests.llm.texts import DOCUMENTS, odd_rows, prose
@@ -75,12 +75,6 @@ def test_near_duplicates_match_brute_force(spark, corpus):
         d: (len(s), root[d], root[d] == d) for d, s in sets.items()}
 
 
-def test_components_join_long_chains_and_hubs(spark):
-    links = [(i, i + 1) for i in range(40)] + [(99, i) for i in range(60, 80)] + [(63, 85), (85, 50)]
-    got = {r.doc_id: r.root for r in components(spark.createDataFrame(links, "doc_id long, linked long")).collect()}
-    assert got == {**dict.fromkeys(range(1, 41), 0), **dict.fromkeys([*range(60, 80), 85, 99], 50)}
-
-
 def test_repeated_line_chunks_stay_only_where_they_come_first(spark, corpus):
     got = {r.doc_id: r.text for r in drop_repeated_chunks(
         spark.createDataFrame(list(corpus.items()), "doc_id long, text string")).collect()}
@@ -104,7 +98,7 @@ def test_an_inserted_line_moves_only_nearby_boundaries():
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
-def test_odd_and_empty_tables(spark, rows):
+def test_odd_and_empty_tables(spark, rows, batches):
     docs = spark.createDataFrame(rows, DOCUMENTS)
     assert without_passages(docs).count() == without_repeated_strings(docs).count() == len(rows)
     assert near_duplicate_groups(docs).count() == len(rows)
