@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 from blotter.operators import casework, planning, reports
+from blotter.operators.graph import components
 
 
 def day(text: str) -> dt.date:
@@ -101,3 +102,9 @@ def test_series_match_brute_force(spark):
     expected = {("s", *first, len({r[1] for r in own}), min(r[4] for r in own), max(r[4] for r in own))
                 for first, own in series.items() if len({r[1] for r in own}) > 1}
     assert {tuple(r) for r in got} == expected and len(expected) > 3
+
+
+def test_components_join_long_chains_and_hubs(spark):
+    links = [(i, i + 1) for i in range(40)] + [(99, i) for i in range(60, 80)] + [(63, 85), (85, 50)]
+    got = {r.id: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {**dict.fromkeys(range(1, 41), 0), **dict.fromkeys([*range(60, 80), 85, 99], 50)}
