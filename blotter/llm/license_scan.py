@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.license_texts import LICENSES
+from blotter.llm.license_texts import LICENSES, TITLES
 from blotter.sources.files import read_table
 
 #: Spellings that count as equal in licence texts.
@@ -39,7 +39,7 @@ SPELLINGS = {
 
 def folded(text: Column) -> Column:
     """Lower-case words between single spaces, without copyright lines; line feeds stay."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}©\n]*+(?:copyright\s*(?:©|\(c\)|\d)|©|\(c\)\s).*$", " ")
+    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}©\n]*+(?:copyright\s*(?:©|\(c\)|\d)|©|\(c\)\s|all rights reserved\W*$).*$", " ")
     text = F.regexp_replace(F.replace(text, F.lit("\n"), F.lit(" \n ")), r"[^\p{L}\p{N}\n]+", " ")
     return F.concat(F.lit(" "), text, F.lit(" "))
 
@@ -59,7 +59,8 @@ def digests(parts: DataFrame) -> DataFrame:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Digest and identifier of each known licence text and notice."""
-    texts = spark.createDataFrame(LICENSES, "license string, part string")
+    titled = [(name, f"{title}\n{text}") for name, text in LICENSES if "\n" in text for title in TITLES.get(name, [])]
+    texts = spark.createDataFrame([*LICENSES, *titled], "license string, part string")
     return digests(texts.withColumn("part", in_one_line(folded(F.col("part"))))).groupBy("digest").agg(F.min("license").alias("license"))
 
 

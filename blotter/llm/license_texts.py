@@ -68,3 +68,13 @@ required.
     ("CC0-1.0", "Released under CC0 1.0 Universal."),
 ]
 """Licence identifier and text, whole licences first and notices after them."""
+
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License"],
+    "ISC": ["ISC License", "The ISC License"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+    "Zlib": ["zlib License", "The zlib/libpng License"],
+}
+"""Headings under which licence files give a whole licence."""

@@ -74,6 +74,7 @@ def test_licenses_are_found_in_any_typography(spark):
     mit = next(text for name, text in LICENSES if name == "MIT")
     docs = spark.createDataFrame([
         (1, "Copyright (c) 2020 A Made-up Name\n\n" + mit.upper().replace("\n", "  \n * ")), (2, "text\n Licenced under the MIT licence!\nmore"),
-        (3, mit + " And more."), (4, "released under the MIT license")], "doc_id long, text string")
+        (3, mit + " And more."), (4, "released under the MIT license"),
+        (5, "The MIT License (MIT)\n\nCopyright © 2021 Nobody\nAll rights reserved.\n\n" + mit)], "doc_id long, text string")
     assert {(r.doc_id, r.line, r.license) for r in find_licenses(docs, known_licenses(spark)).collect()} == {
-        (1, None, "MIT"), (2, 2, "MIT"), (4, None, "MIT")}
+        (1, None, "MIT"), (2, 2, "MIT"), (4, None, "MIT"), (5, None, "MIT")}
