@@ -7,7 +7,14 @@ properties of repeats keep the exchange small:
   same place.  Neighbouring windows around one such gram form a segment; a
   segment whose gram occurs nowhere else has no repeated window.
 * If a whole segment is repeated, all its windows are.  Only segments that
-  share their gram with a different segment are compared window by window.
+  share their gram with a different segment are compared in detail.
+
+Where all occurrences go, the segments around one gram are a reference shard:
+a suffix automaton of the shard gives the matching statistics of each of them.
+A gram with more segments than a shard may hold, such as the last one of a
+passage that fills the corpus, has its windows compared instead.  Where the
+first occurrence stays, the strings to compare are kept in a logarithmic family
+of sorted arrays, which the batches enter in order.
 
 Documents are dealt into batches in the order of their ids.  A batch sends its
 distinct hashes, packed into arrays, to the tasks that own them, and gets back
@@ -29,13 +36,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.hashing import BLOCK, BYTE_VALUES, mix, sliding, spans_hash, windows_hash, word_hashes
+from blotter.llm.suffix_automaton import SuffixAutomaton
 
 #: Text of a batch in bytes; a longer document is a batch of its own.
 BATCH_BYTES = 8_000_000
-#: Answers to a batch about its segments: all their windows repeat; their windows must be compared.
-REPEATED, COMPARE = 1, 2
+#: Answers to a batch about its segments: all their windows repeat; their windows must be compared;
+#: later copies in the batch go; they belong to a shard with a suffix automaton.
+REPEATED, COMPARE, COPIES, MATCH = 1, 2, 4, 8
 #: Kinds of packed messages.
-SEGMENTS, WINDOWS = 0, 1
+SEGMENTS, WINDOWS, PASSAGES = 0, 1, 2
 MESSAGE = "owner int, batch int, kind int, keys binary, more binary"
 RESULT = "doc_id long, n_units long, n_removed long, n_spans long, kept binary"
 
@@ -46,13 +55,32 @@ class Repeats:
 
     width: units in a window.  gram: units in a gram, long enough to be rare by
     chance.  words: units are words (else bytes).  keep_first: the first
-    occurrence stays (else all go).
+    occurrence stays (else all go).  shard: the most segments that share a
+    suffix automaton (0: none are built).
     """
 
     width: int
     gram: int
     words: bool
     keep_first: bool
+    shard: int = 0
+
+
+@dataclass(frozen=True)
+class Answered:
+    """What a batch was told about one block of its units; all places count from the start of the batch.
+
+    repeated: starts of windows known to repeat.  starts, hashes: windows to
+    compare.  grams, passages: gram and units of each segment that belongs to a
+    shard.  open: which of the windows do not.
+    """
+
+    repeated: np.ndarray
+    starts: np.ndarray
+    hashes: np.ndarray
+    open: np.ndarray
+    grams: np.ndarray
+    passages: list[np.ndarray]
 
 
 class Batch:
@@ -94,10 +122,10 @@ class Batch:
             starts, counts = starts[inside[starts]], counts[inside[starts]]
             yield low, values, starts, counts, mix(least[starts]), spans_hash(values, starts, starts + counts + width - 1)
 
-    def answered(self, keys: np.ndarray, flags: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per block: the starts of windows known to repeat, and the starts and hashes of those to compare."""
-        seen = np.zeros(len(keys), dtype=bool)
-        for low, values, starts, counts, _, hashes in self.blocks():
+    def answered(self, keys: np.ndarray, flags: np.ndarray) -> Iterator[Answered]:
+        """The answers about segments, applied to each block."""
+        width, seen = self.rule.width, np.zeros(len(keys), dtype=bool)
+        for low, values, starts, counts, grams, hashes in self.blocks():
             at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
             flag = np.where(keys[at] == hashes, flags[at], 0) if len(keys) else np.zeros(len(starts), dtype=np.uint8)
             # Of equal segments of this batch only the first is compared.
@@ -107,9 +135,12 @@ class Batch:
                 first &= ~seen[at]
                 seen[at[flag > 0]] = True
             repeated = (flag & REPEATED > 0) | (flag > 0) & ~first & self.rule.keep_first
-            compare = (flag & COMPARE > 0) & first
+            compare, match = (flag & (COMPARE | MATCH) > 0) & first, (flag & MATCH > 0) & first
             windows = spread(starts[compare], counts[compare])
-            yield spread(starts[repeated], counts[repeated]) + low, windows + low, spans_hash(values, windows, windows + self.rule.width)
+            yield Answered(
+                spread(starts[repeated], counts[repeated]) + low, windows + low, spans_hash(values, windows, windows + width),
+                np.repeat(~match[compare], counts[compare]), grams[match],
+                [values[start:end] for start, end in zip(starts[match], (starts + counts + width - 1)[match])])
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -137,14 +168,88 @@ def messages(batch: int, kind: int, owners: int, keys: np.ndarray, more: np.ndar
         "more": pa.array([None if more is None else more[low:high].tobytes() for low, high in parts], pa.binary())})
 
 
+def passage_messages(batch: int, owners: int, grams: np.ndarray, passages: list[np.ndarray]) -> pa.Table:
+    """The segments of a batch for the shards of their grams: `keys` alternates gram and length, `more` has the units."""
+    order = np.argsort(grams)
+    owner = ((grams[order] >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int64)
+    parts = [part for part in np.split(order, np.flatnonzero(np.diff(owner)) + 1) if len(part)]
+    sizes = np.array([len(passage) for passage in passages], dtype=np.uint64)
+    return pa.table({
+        "owner": pa.array(np.unique(owner), pa.int32()), "batch": pa.array([batch] * len(parts), pa.int32()),
+        "kind": pa.array([PASSAGES] * len(parts), pa.int32()),
+        "keys": pa.array([np.stack([grams[part], sizes[part]], axis=1).tobytes() for part in parts], pa.binary()),
+        "more": pa.array([b"".join(passages[k].tobytes() for k in part) for part in parts], pa.binary())})
+
+
 def unpacked(table: pa.Table, column: str, kind: type = np.uint64) -> np.ndarray:
     """The arrays packed in a column, one after another."""
     return np.frombuffer(b"".join(table[column].to_pylist()), dtype=kind)
 
 
+def matched_windows(table: pa.Table, width: int) -> pa.Table:
+    """Tells the batches which windows of their segments occur in others, by a suffix automaton for each gram."""
+    owner, units = table["owner"][0].as_py(), unpacked(table, "more")
+    grams, sizes = unpacked(table, "keys").reshape(-1, 2).T
+    batch = np.repeat(table["batch"].to_numpy(), [len(k) // 16 for k in table["keys"].to_pylist()])
+    ends = np.cumsum(sizes.astype(np.int64))
+    order = np.argsort(grams, kind="stable")
+    found: dict[int, list[int]] = {}
+    for shard in np.split(order, np.flatnonzero(np.diff(grams[order])) + 1):
+        places = [(int(ends[k] - int(sizes[k])), int(ends[k]), int(batch[k])) for k in shard]
+        passages = [units[start:end].tolist() for start, end, _ in places]
+        automaton = SuffixAutomaton(passages)
+        for (start, _, of), passage in zip(places, passages):
+            found.setdefault(of, []).extend(
+                at for at, length in enumerate(automaton.matches(passage), start - width + 1) if length >= width)
+    keys = []
+    for starts in found.values():
+        at = np.array(starts, dtype=np.int64)
+        keys.append(spans_hash(units, at, at + width).tobytes())
+    return pa.table({
+        "owner": pa.array([owner] * len(found), pa.int32()), "batch": pa.array(list(found), pa.int32()),
+        "kind": pa.array([WINDOWS] * len(found), pa.int32()), "keys": pa.array(keys, pa.binary()),
+        "more": pa.array([None] * len(found), pa.binary())})
+
+
+class Levels:
+    """A logarithmic family of sorted arrays that holds every string of the batches so far once.
+
+    Only equality over the full width counts, so strings are sorted by their
+    hashes.  Each array is longer than the next, so a string is merged a
+    logarithmic number of times however many batches come.
+    """
+
+    def __init__(self) -> None:
+        self.levels: list[np.ndarray] = []
+
+    def add(self, strings: np.ndarray) -> np.ndarray:
+        """Take in the sorted strings of the next batch; tells which of them earlier batches have."""
+        seen = np.zeros(len(strings), dtype=bool)
+        for level in self.levels:
+            seen |= level[np.minimum(np.searchsorted(level, strings), len(level) - 1)] == strings
+        new = strings[~seen]
+        while len(new) and self.levels and len(self.levels[-1]) <= len(new):
+            new = np.sort(np.concatenate([self.levels.pop(), new]), kind="stable")
+        if len(new):
+            self.levels.append(new)
+        return seen
+
+
+def earlier_strings(table: pa.Table) -> pa.Table:
+    """Tells the batches which of their strings an earlier batch has."""
+    table, levels = table.sort_by("batch"), Levels()
+    strings = [np.frombuffer(keys, dtype=np.uint64) for keys in table["keys"].to_pylist()]
+    seen = pa.array([own[levels.add(own)].tobytes() for own in strings], pa.binary())
+    return table.set_column(table.schema.get_field_index("keys"), "keys", seen)
+
+
 def answers(table: pa.Table, rule: Repeats) -> pa.Table:
     """What a task tells the batches about the hashes that it owns."""
     kind, owner = table["kind"][0].as_py(), table["owner"][0].as_py()
+    if kind == PASSAGES:
+        return matched_windows(table, rule.width)
+    if kind == WINDOWS and rule.keep_first:
+        return earlier_strings(table)
     key = unpacked(table, "keys")
     batch = np.repeat(table["batch"].to_numpy(), [len(k) // 8 for k in table["keys"].to_pylist()])
     segment = unpacked(table, "more") if kind == SEGMENTS else key
@@ -160,10 +265,10 @@ def answers(table: pa.Table, rule: Repeats) -> pa.Table:
     flag = np.where(repeats, REPEATED, 0).astype(np.uint8)
     if kind == SEGMENTS:
         of_key = np.cumsum(new_key) - 1
-        varied = np.bincount(of_key, weights=new_segment)[of_key] > 1
-        flag |= np.where(varied & first, COMPARE, 0).astype(np.uint8)
-        if rule.keep_first:  # tells the batch that its own later copies go
-            flag |= np.where(first & (times > 1), 4, 0).astype(np.uint8)
+        varied = np.bincount(of_key, weights=new_segment)[of_key]
+        flag |= np.where((varied > 1) & first, np.where(varied > rule.shard, COMPARE, MATCH), 0).astype(np.uint8)
+        if rule.keep_first:
+            flag |= np.where(first & (times > 1), COPIES, 0).astype(np.uint8)
     told = flag > 0
     told[1:] &= new_segment[1:] | (batch[1:] != batch[:-1])
     batch, segment, flag = batch[told], segment[told], flag[told]
@@ -189,10 +294,10 @@ def cleaned(batch: Batch, told: pa.Table) -> pa.Table:
     repeated = np.sort(unpacked(told.filter(pc.equal(told["kind"], WINDOWS)), "keys"))
     edges = np.zeros(size + 1, dtype=np.int32)
     compared = []
-    for known, starts, hashes in batch.answered(*segment_answers(told)):
-        np.add.at(edges, known, 1)
-        np.add.at(edges, known + rule.width, -1)
-        compared.append((starts, hashes))
+    for block in batch.answered(*segment_answers(told)):
+        np.add.at(edges, block.repeated, 1)
+        np.add.at(edges, block.repeated + rule.width, -1)
+        compared.append((block.starts, block.hashes))
     if compared:
         starts, hashes = (np.concatenate(part) for part in zip(*compared))
         hit = np.zeros(len(hashes), dtype=bool)
@@ -258,9 +363,15 @@ def without_repeats(docs: DataFrame, rule: Repeats) -> DataFrame:
         return messages(key[0].as_py(), SEGMENTS, owners, grams, hashes)
 
     def ask_windows(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
-        found = [hashes for *_, hashes in Batch(table, rule).answered(*segment_answers(told))]
-        hashes = at_most_two(np.concatenate(found))[0] if found else np.zeros(0, np.uint64)
-        return messages(key[0].as_py(), WINDOWS, owners, hashes)
+        blocks = list(Batch(table, rule).answered(*segment_answers(told)))
+        if not blocks:
+            return messages(key[0].as_py(), WINDOWS, owners, np.zeros(0, np.uint64))
+        hashes = np.concatenate([block.hashes[block.open] for block in blocks])
+        hashes = np.unique(hashes) if rule.keep_first else at_most_two(hashes)[0]
+        return pa.concat_tables([
+            messages(key[0].as_py(), WINDOWS, owners, hashes),
+            passage_messages(key[0].as_py(), owners, np.concatenate([block.grams for block in blocks]),
+                             [passage for block in blocks for passage in block.passages])])
 
     def answer(table: pa.Table) -> pa.Table:
         return answers(table, rule)
@@ -271,5 +382,5 @@ def without_repeats(docs: DataFrame, rule: Repeats) -> DataFrame:
     by_batch = texts.groupBy("batch")
     about_segments = by_batch.applyInArrow(ask_segments, MESSAGE).groupBy("owner").applyInArrow(answer, MESSAGE)
     about_windows = by_batch.cogroup(about_segments.groupBy("batch")).applyInArrow(
-        ask_windows, MESSAGE).groupBy("owner").applyInArrow(answer, MESSAGE)
+        ask_windows, MESSAGE).groupBy("owner", "kind").applyInArrow(answer, MESSAGE)
     return by_batch.cogroup(about_segments.union(about_windows).groupBy("batch")).applyInArrow(clean, RESULT)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.llm.repeats import Repeats, without_repeats
 from blotter.sources.files import read_table
 
-PASSAGES = Repeats(width=35, gram=8, words=True, keep_first=False)
+PASSAGES = Repeats(width=35, gram=8, words=True, keep_first=False, shard=1000)
 
 
 def without_passages(docs: DataFrame, rule: Repeats = PASSAGES) -> DataFrame:

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import replace
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from blotter.llm import repeats
 from blotter.llm.line_dedup import chunk_lines, drop_repeated_chunks
 from blotter.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
-from blotter.llm.substring_dedup import without_passages
+from blotter.llm.substring_dedup import PASSAGES, without_passages
+from blotter.llm.suffix_automaton import SuffixAutomaton
 from blotter.llm.suffix_dedup import without_repeated_strings
 from tests.llm.texts import DOCUMENTS, odd_rows, prose
 
@@ -32,8 +37,10 @@ def batches(request, monkeypatch):
     monkeypatch.setattr(repeats, "BATCH_BYTES", request.param)
 
 
-def test_passages_match_brute_force(spark, corpus, batches):
-    got = {r.doc_id: r for r in without_passages(spark.createDataFrame(list(corpus.items()), "doc_id long, text string")).collect()}
+@pytest.mark.parametrize("shard", [0, 3, PASSAGES.shard])
+def test_passages_match_brute_force(spark, corpus, batches, shard):
+    docs = spark.createDataFrame(list(corpus.items()), "doc_id long, text string")
+    got = {r.doc_id: r for r in without_passages(docs, replace(PASSAGES, shard=shard)).collect()}
     words = {d: WORD.findall(t) for d, t in corpus.items()}
     times = Counter(tuple(w[i:i + 35]) for w in words.values() for i in range(len(w) - 34))
     for doc_id, own in words.items():
@@ -90,6 +97,26 @@ def test_repeated_line_chunks_stay_only_where_they_come_first(spark, corpus):
         assert got[doc_id] == "\n".join(kept)
 
 
+@given(st.lists(st.text("abc", max_size=12), max_size=5))
+def test_matching_statistics_match_brute_force(texts):
+    automaton = SuffixAutomaton(texts)
+    places = Counter(text[a:b] for text in texts for b in range(len(text) + 1) for a in range(b))
+    for text in texts:
+        assert list(automaton.matches(text)) == [
+            max((end - a for a in range(end) if places[text[a:end]] > 1), default=0) for end in range(1, len(text) + 1)]
+
+
+@given(st.lists(st.sets(st.integers(0, 40)), max_size=12))
+def test_levels_know_every_earlier_string(batches):
+    levels, seen = repeats.Levels(), set()
+    for batch in batches:
+        strings = np.array(sorted(batch), dtype=np.uint64)
+        assert strings[levels.add(strings)].tolist() == sorted(batch & seen)
+        seen |= batch
+        sizes = [len(level) for level in levels.levels]
+        assert sum(sizes) == len(seen) and sizes == sorted(set(sizes), reverse=True)
+
+
 def test_an_inserted_line_moves_only_nearby_boundaries():
     lines = prose(8, 2000).split("\n")
     chunks = {tuple(lines[a:b]) for a, b in chunk_lines(lines)}
