@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blotter.functions import rules, scalars
 from blotter.functions.reuse import built_once
 from blotter.operators import casework, dedupe, explore, planning, quality, reports, star
-from blotter.plans import jobs
+from blotter.plans import jobs, star_loads
 from blotter.plans.curation import (FEED_TABLES, THREE_CITY, TWO_CITY, curated_columns, enrich,
                                     master_from_folder, occurred_time, read_feeds)
 from blotter.sources import files
@@ -514,6 +514,15 @@ def star_publish(spark: SparkSession, folder: str) -> DataFrame:
     return manifest
 
 
+def star_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed files loaded one after another into a star schema: (batch, table, rows_added, rows_total)."""
+    root = files.run_folder(spark, "star_incremental_load")
+    for source in THREE_CITY.sources:
+        for table in FEED_TABLES[source]:
+            star_loads.load_batch(spark, root, harmonize(_feed(spark, folder, table), FEEDS[source]), name=table)
+    return star_loads.read_log(spark, root).select("batch", "table", "rows_added", "rows_total")
+
+
 # ---------------------------------------------------------------- casework and planning
 
 def case_status_history(spark: SparkSession, folder: str) -> DataFrame:
