@@ -46,3 +46,11 @@ def test_ids_stay_and_a_stopped_or_repeated_load_does_no_harm(spark, odd, tmp_pa
         rows = now.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(id_col).alias("ids")).first()
         assert rows.rows == rows.ids, table
     assert star_loads.read_star_table(spark, root, "fact").count() == first.count() + second.count()
+
+
+def test_an_empty_batch_adds_nothing(spark, odd, tmp_path):
+    root, master = str(tmp_path), q.la_master_rows(spark, odd)
+    star_loads.load_batch(spark, root, master.limit(0), "empty")
+    assert {r.rows_total for r in star_loads.read_log(spark, root).collect()} == {0}
+    star_loads.load_batch(spark, root, master, "full")
+    assert star_loads.read_star_table(spark, root, "fact").count() == master.count()
