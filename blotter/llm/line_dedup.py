@@ -1,11 +1,13 @@
 """Removing passages of several lines that repeat across documents.
 
-Each text is cut into chunks of whole lines where a rolling hash over the last
-two lines has a fixed remainder, so an inserted or deleted line moves only the
-boundaries next to it.  A chunk of two or more lines that occurs more than
-once stays where it comes first (smallest doc_id, then earliest line) and is
-removed elsewhere.  Chunks are grouped by hash and then compared byte by byte:
-were two different texts to share a hash, neither would be removed.
+Each text is cut into chunks of two or more whole lines where a rolling hash
+over the last two lines has a fixed remainder, so an inserted or deleted line
+moves only the boundaries next to it.  A single line left at the end counts
+together with the chunk before it, which also counts alone.  A chunk that
+occurs more than once stays where it comes first (smallest doc_id, then
+earliest line) and is removed elsewhere.  Chunks are grouped by hash and then
+compared byte by byte: were two different texts to share a hash, neither would
+be removed.  Texts of one line are never changed.
 
 Null texts stay null; a text of nothing but repeated chunks becomes empty, and
 its row stays.  Rows that share an id and a text count as one occurrence and
@@ -24,27 +26,27 @@ from pyspark.sql import functions as F
 
 from blotter.sources.files import read_table
 
-#: One boundary in so many lines, on average.
+#: One boundary in so many lines, on average, from the second line of a chunk on.
 MEAN_LINES = 3
 CHUNKS = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32()),
                     ("hash", pa.int64()), ("chunk", pa.string())])
 
 
 def chunk_lines(lines: list[str], mean_lines: int = MEAN_LINES) -> Iterator[tuple[int, int]]:
-    """First line and end of each chunk."""
-    first, before = 0, 0
+    """First line and end of each chunk; the last two overlap if a single line is left at the end."""
+    start, first, before = 0, 0, 0
     for at, line in enumerate(lines):
         here = xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass"))
-        if (3 * before + here >> 16) % mean_lines == 0:
+        if at > first and (3 * before + here >> 16) % mean_lines == 0:
             yield first, at + 1
-            first = at + 1
+            start, first = first, at + 1
         before = here
     if first < len(lines):
-        yield first, len(lines)
+        yield start if first == len(lines) - 1 else first, len(lines)
 
 
 def line_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks of two or more lines: doc_id, text_hash, first, last, hash and chunk."""
+    """The chunks of texts with two or more lines: doc_id, text_hash, first, last, hash and chunk."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

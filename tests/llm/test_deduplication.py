@@ -87,14 +87,33 @@ def test_repeated_line_chunks_stay_only_where_they_come_first(spark, corpus):
         spark.createDataFrame(list(corpus.items()), "doc_id long, text string")).collect()}
     seen = set()
     for doc_id, text in corpus.items():
-        lines, kept = text.split("\n"), []
+        lines, gone = text.split("\n"), set()
         for first, last in chunk_lines(lines):
             chunk = tuple(lines[first:last])
-            if last - first == 1 or chunk not in seen or not "".join(chunk).strip():
-                kept += chunk
-            if last - first > 1:
-                seen.add(chunk)
-        assert got[doc_id] == "\n".join(kept)
+            if last - first > 1 and chunk in seen and "".join(chunk).strip():
+                gone.update(range(first, last))
+            seen.add(chunk)
+        assert got[doc_id] == "\n".join(line for i, line in enumerate(lines) if i not in gone)
+
+
+def test_later_copies_of_several_lines_become_empty(spark):
+    texts = [prose(seed, 10 * lines) for seed, lines in enumerate([2, 3, 4, 5, 7, 12, 30] * 6)]
+    extended = [text + "\nlast line of " + str(i) for i, text in enumerate(texts)]
+    got = {r.doc_id: r.text for r in drop_repeated_chunks(
+        spark.createDataFrame([*enumerate(texts + texts + extended + extended)], "doc_id long, text string")).collect()}
+    count = len(texts)
+    assert [got[i] for i in range(count)] == texts
+    assert {got[i] for i in range(count, 2 * count)} == {""}
+    assert all(got[i].endswith(extended[i - 2 * count].rpartition("\n")[2]) for i in range(2 * count, 3 * count))
+    assert {got[i] for i in range(3 * count, 4 * count)} == {""}
+
+
+def test_a_different_last_line_does_not_keep_the_chunk_before_it(spark):
+    lines = prose(8, 2000).split("\n")
+    whole = [*chunk_lines(lines)][0][1]
+    copy = "\n".join(lines[:whole])
+    rows = drop_repeated_chunks(spark.createDataFrame([(1, copy + "\none"), (2, copy + "\ntwo")], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in rows.collect()} == {1: copy + "\none", 2: "two"}
 
 
 @given(st.lists(st.text("abc", max_size=12), max_size=5))
