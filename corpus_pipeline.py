@@ -17,6 +17,9 @@ from blotter.llm.packing import packed_pieces
 from blotter.llm.quality_rules import keep_good_documents
 from blotter.sources.files import read_table, run_folder
 
+#: Documents that share so many per cent of their shingles are near duplicates.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the base rules and the rules learned from the labels keep."""
@@ -30,7 +33,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    return keep_one_per_group(docs)
+    return keep_one_per_group(docs, NEAR_DUPLICATE_PERCENT)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from blotter.llm import repeats
 from blotter.llm.line_dedup import chunk_lines, drop_repeated_chunks
 from blotter.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
@@ -65,7 +66,8 @@ def test_byte_strings_match_brute_force(spark, corpus, batches):
         assert bytes(row.kept) == bytes(b for i, b in enumerate(data) if i not in gone)
 
 
-def test_near_duplicates_match_brute_force(spark, corpus):
+@pytest.mark.parametrize("threshold", [60, 80, 85])
+def test_near_duplicates_match_brute_force(spark, corpus, threshold):
     def shingles(text: str) -> set:
         own = WORD.findall(text.lower())
         return {tuple(own[i:i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
@@ -74,14 +76,22 @@ def test_near_duplicates_match_brute_force(spark, corpus):
     root = {d: d for d in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
                 old, new = max(root[a], root[b]), min(root[a], root[b])
                 root = {d: new if r == old else r for d, r in root.items()}
-    rows = near_duplicate_groups(spark.createDataFrame(list(corpus.items()), "doc_id long, text string")).collect()
+    rows = near_duplicate_groups(spark.createDataFrame(list(corpus.items()), "doc_id long, text string"), threshold).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
         d: (len(s), root[d], root[d] == d) for d, s in sets.items()}
 
 
+def test_corpus_pipeline_drops_near_copies_from_80_percent_on(spark):
+    words = prose(6, 300, 10**6).split()
+    # A changed word changes five of the 296 shingles, so 271 of 321 are shared with the near copy (84 %), and 226 of 366 with the other (62 %).
+    near, far = ([f"new{i}" if i % step == 10 and i < 200 else word for i, word in enumerate(words)] for step in (40, 14))
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_repeated_line_chunks_stay_only_where_they_come_first(spark, corpus):
     got = {r.doc_id: r.text for r in drop_repeated_chunks(
         spark.createDataFrame(list(corpus.items()), "doc_id long, text string")).collect()}
