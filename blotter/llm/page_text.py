@@ -8,7 +8,8 @@ page is read again with the winning path of its host; where a page lacks that
 path, its own best container is used.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts,
-styles, hidden parts and reader comments are left out everywhere.  Null, empty
+styles, hidden parts and reader comments are left out everywhere.  Where only a class name or id says so, the
+container stays if the article is in it, as in class="layout with-sidebar".  Null, empty
 and text-free pages give an empty text.  Pages without a readable host use
 their own best container.  Repeated rows are treated alike; extra columns are
 ignored.
@@ -44,36 +45,74 @@ BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|commentlist|disqus|respond|sidebar|menu|nav|navbar|"
     r"navigation|breadcrumbs?|footer|masthead|cookies?|consent|notices?|alert|newsletter|subscribe|signup|social|share|"
     r"sharing|related|popup|modal|widget)(?:$|[\s_-])", re.I)
+#: Those whose parts can be longer than the article.
+LONG_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|respond|cookies?|consent|popup|modal|newsletter|subscribe|signup)"
+                        r"(?:$|[\s_-])", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 NAMES = re.compile(r"""(?:^|\s)(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 ARTICLE_NAMES = re.compile(r"article|content|post|entry|story|body-?text", re.I)
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
-def is_boilerplate(tag: str, attributes: str, names: str, inside: list[str]) -> bool:
-    """Whether an element holds something other than the article."""
+def is_boilerplate(tag: str, attributes: str, inside: list[str]) -> bool:
+    """Whether an element holds something other than the article, whatever its name."""
     if tag in BOILERPLATE_TAGS:
         return True
     if tag == "header":  # an article may have its own heading part
         return not {"article", "main"} & {part.partition(".")[0] for part in inside}
     if tag in ("html", "body"):
         return False
-    return bool(names and tag not in ("article", "main") and BOILERPLATE_NAMES.search(names)
-                or attributes and (BOILERPLATE_ROLES.search(attributes) or HIDDEN.search(attributes)))
+    return bool(attributes and (BOILERPLATE_ROLES.search(attributes) or HIDDEN.search(attributes)))
 
 
-def page_blocks(html: str) -> Iterator[tuple[str, str, int]]:
+class Doubt:
+    """A container with a name of boilerplate, `depth` containers deep, that may hold the article all the same."""
+
+    def __init__(self, depth: int, names: str) -> None:
+        self.depth = depth
+        self.long = bool(LONG_NAMES.search(names))
+        # "ad" names an advert, "with-ad" need not.
+        self.plain = any(BOILERPLATE_NAMES.fullmatch(name) for name in names.split())
+        self.has_main = self.has_heading = False
+        self.held = self.held_in_articles = 0
+
+    def holds_article(self, total: int, in_articles: int) -> bool:
+        """Whether the article is in here, given the text of the page and of its article elements, without links."""
+        if self.has_main or self.long:
+            return self.has_main or self.has_heading
+        return 2 * self.held_in_articles > in_articles or 2 * self.held > total and (self.has_heading or not self.plain)
+
+
+def page_blocks(html: str) -> list[tuple[str, str, int]]:
     """Path of its container, text and number of characters in links of each block outside boilerplate."""
+    found = list(doubtful_blocks(html))
+    total = in_articles = 0
+    for path, text, linked, doubts in found:
+        if any(doubt.long and not doubt.holds_article(0, 0) for doubt in doubts):
+            continue
+        size = max(0, len(text) - linked)
+        in_article = size if "/article" in f"/{path}" else 0
+        total, in_articles = total + size, in_articles + in_article
+        for doubt in doubts:
+            doubt.held += size
+            doubt.held_in_articles += in_article
+    return [(path, text, linked) for path, text, linked, doubts in found
+            if all(doubt.holds_article(total, in_articles) for doubt in doubts)]
+
+
+def doubtful_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[Doubt, ...]]]:
+    """The blocks outside certain boilerplate, each with the containers around it that have a name of boilerplate."""
+    doubts: tuple[Doubt, ...] = ()
     stack: list[str] = []
     skipped = 0  # containers of the stack from here on are boilerplate, counted from 1
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
-    def block() -> Iterator[tuple[str, str, int]]:
+    def block() -> Iterator[tuple[str, str, int, tuple[Doubt, ...]]]:
         nonlocal linked
         if parts:
             if text := " ".join("".join(parts).split()):
-                yield "/".join(stack), text, linked
+                yield "/".join(stack), text, linked, doubts
             parts.clear()
         linked = 0
 
@@ -92,6 +131,9 @@ def page_blocks(html: str) -> Iterator[tuple[str, str, int]]:
             continue
         if not skipped:
             yield from block()
+            for doubt in doubts:
+                doubt.has_main |= tag == "main"
+                doubt.has_heading |= tag == "h1"
         if tag not in CONTAINERS:
             continue
         if found[2]:
@@ -105,12 +147,17 @@ def page_blocks(html: str) -> Iterator[tuple[str, str, int]]:
             attributes = found[4]
             names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(attributes)} if attributes else {}
             label = (names.get("class") or names.get("id") or "").split()
-            skip = not skipped and is_boilerplate(tag, attributes, " ".join(names.values()), stack)
+            named = " ".join(names.values())
+            skip = not skipped and is_boilerplate(tag, attributes, stack)
             stack.append(tag + "." + re.sub(r"\d+", "#", label[0]).replace("/", "_") if label else tag)
             if skip:
                 skipped = len(stack)
+            elif not skipped and named and tag not in ("html", "body", "article", "main") and BOILERPLATE_NAMES.search(named):
+                doubts += Doubt(len(stack), named),
         if skipped > len(stack):
             skipped = 0
+        while doubts and doubts[-1].depth > len(stack):
+            doubts = doubts[:-1]
     if not skipped and at < len(html):
         parts.append(unescape(html[at:]))
     yield from block()
@@ -143,7 +190,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [best_path(list(page_blocks(html.as_py() or ""))) for html in batch["html"]]
+            paths = [best_path(page_blocks(html.as_py() or "")) for html in batch["html"]]
             yield pa.record_batch([batch["host"], pa.array(paths, pa.string())], names=["host", "path"])
 
     cast = pages.where("host IS NOT NULL").select("host", "html").mapInArrow(votes, "host string, path string")
@@ -158,7 +205,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for html, path in zip(batch["html"], batch["path"]):
-                blocks = list(page_blocks(html.as_py() or ""))
+                blocks = page_blocks(html.as_py() or "")
                 text = text_below(blocks, path.as_py()) if path.is_valid else ""
                 own = None if text else best_path(blocks)
                 texts.append(text if own is None else text_below(blocks, own))

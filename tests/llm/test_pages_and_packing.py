@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from blotter.llm.packing import build_sequences, pack, slack_plan, token_pieces
-from blotter.llm.page_text import main_text
+from blotter.llm.page_text import main_text, page_blocks
 from blotter.llm.warc_derivatives import build_derivatives, derivative_index, digest
 from tests.llm.texts import DOCUMENTS, odd_rows, prose
 
@@ -32,6 +32,14 @@ def test_main_text(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", ["layout with-sidebar", "elementor-widget-container", "page has-comments", "site cookie-banner"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_a_wrapper_named_like_boilerplate_keeps_its_article(wrapper, tag):
+    page = f"""<body><div class="{wrapper}"><{tag}><h1>Title</h1><p>The text of the article.</p></{tag}><div class="sidebar">Other</div>
+        <div id="comments"><article class="comment-body">A made-up comment that is much longer than the article.</article></div></div>"""
+    assert [text for _, text, _ in page_blocks(page)] == ["Title", "The text of the article."]
+
+
 def test_archive_derivatives_point_back(spark):
     body = "<html><head><title>x</title></head><p>One&amp;two<p>three</html>".encode()
     head = {"WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a.example/", "WARC-Date": "2020-01-01T00:00:00Z"}
