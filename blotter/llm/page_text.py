@@ -1,11 +1,12 @@
 """Main text of web pages, from containers that the pages of a host agree on.
 
 Each page scores its containers by the text they hold outside links, with a
-bonus for article-like elements, and votes for the path of its best one.  A
+bonus for article-like elements, and votes for the path of its best one, or of
+a container around it that adds text such as a heading and not mostly links.  A
 path names the tags and classes from the top down, with numbers generalised,
 so pages of one template share it.  Spark counts the votes per host, and every
-page is read again with the winning path of its host; where a page lacks that
-path, its own best container is used.
+page is read again with the winning path of its host; where that holds less than
+half of the text in the page's own best container, the latter is used.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts,
 styles, hidden parts and reader comments are left out everywhere.  Where only a class name or id says so, the
@@ -166,18 +167,33 @@ def doubtful_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[Doubt, ...
 def best_path(blocks: list[tuple[str, str, int]]) -> str | None:
     """The path of the containers that most likely hold the article."""
     held: dict[str, int] = {}
+    links: dict[str, int] = {}
     for path, text, linked in blocks:
         steps = path.split("/")
         for depth in range(1, len(steps) + 1):
             part = "/".join(steps[:depth])
             held[part] = held.get(part, 0) + max(0, len(text) - linked)
+            links[part] = links.get(part, 0) + linked
 
     def score(path: str) -> tuple[float, str]:
         tag, _, name = path.rpartition("/")[2].partition(".")
         likely = 3 if tag == "article" else 2.5 if tag == "main" else 2 if ARTICLE_NAMES.search(name) else 1
         return held[path] * likely * (1 + 0.1 * path.count("/")), path
 
-    return max(held, key=score, default=None)
+    best = outer = max(held, key=score, default=None)
+    # What is around an article element is not part of it, and the body holds the whole page.
+    while outer and outer.rpartition("/")[2].partition(".")[0] not in ("article", "main"):
+        outer = outer.rpartition("/")[0]
+        if outer.rpartition("/")[2].partition(".")[0] in ("", "html", "body") or outer not in held:
+            break
+        if held[outer] - held[best] > links[outer] - links[best]:
+            best = outer
+    return best
+
+
+def text_size(blocks: list[tuple[str, str, int]], path: str) -> int:
+    """Characters outside links inside containers of one path."""
+    return sum(max(0, len(text) - linked) for at, text, linked in blocks if at == path or at.startswith(path + "/"))
 
 
 def text_below(blocks: list[tuple[str, str, int]], path: str) -> str:
@@ -206,9 +222,10 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for html, path in zip(batch["html"], batch["path"]):
                 blocks = page_blocks(html.as_py() or "")
-                text = text_below(blocks, path.as_py()) if path.is_valid else ""
-                own = None if text else best_path(blocks)
-                texts.append(text if own is None else text_below(blocks, own))
+                own, shared = best_path(blocks), path.as_py()
+                if None not in (own, shared) and own != shared and 2 * text_size(blocks, shared) >= text_size(blocks, own):
+                    own = shared
+                texts.append("" if own is None else text_below(blocks, own))
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     pages = pages.select("page_id", "url", F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host"), "html")

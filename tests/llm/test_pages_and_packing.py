@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from blotter.llm.packing import build_sequences, pack, slack_plan, token_pieces
-from blotter.llm.page_text import main_text, page_blocks
+from blotter.llm.page_text import best_path, main_text, page_blocks, text_below
 from blotter.llm.warc_derivatives import build_derivatives, derivative_index, digest
 from tests.llm.texts import DOCUMENTS, odd_rows, prose
 
@@ -40,6 +40,21 @@ def test_a_wrapper_named_like_boilerplate_keeps_its_article(wrapper, tag):
     assert [text for _, text, _ in page_blocks(page)] == ["Title", "The text of the article."]
 
 
+def test_heading_and_lead_outside_the_inner_container_stay():
+    page = f"""<body><div class="post"><h1>Title</h1><p>Lead.</p><div class="entry-content"><p>{"Long text. " * 500}</div></div>
+        <div class="more"><a href=/>Other pages</a></div></body>"""
+    blocks = page_blocks(page)
+    assert text_below(blocks, best_path(blocks)).startswith("Title\nLead.\nLong text.")
+
+
+def test_a_teaser_in_the_path_of_the_host_does_not_replace_the_article(spark):
+    usual = '<div class="post"><p>An article in the usual place of this host.</p></div>'
+    other = '<div class="post"><p>Teaser.</p></div><article><p>The article of a page with another template.</p></article>'
+    pages = [(i, f"http://a.example/{i}", usual) for i in range(3)] + [(3, "http://a.example/3", other)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[0] == "An article in the usual place of this host." and got[3] == "The article of a page with another template."
+
+
 def test_archive_derivatives_point_back(spark):
     body = "<html><head><title>x</title></head><p>One&amp;two<p>three</html>".encode()
     head = {"WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a.example/", "WARC-Date": "2020-01-01T00:00:00Z"}
