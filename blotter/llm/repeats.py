@@ -333,20 +333,49 @@ def cleaned(batch: Batch, told: pa.Table) -> pa.Table:
         "kept": pa.array([kept[low:high - (rule.words and high > low)] for low, high in zip(at[:-1], at[1:])], pa.binary())})
 
 
+def id_ranges(docs: DataFrame) -> list[tuple[int, int]]:
+    """First id and bytes of text of ranges of doc_id in ascending order, a quarter of a batch each or one longer id."""
+    limit = BATCH_BYTES // 4
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = last = None
+        held, found = 0, []
+        for batch in batches:
+            for doc_id, size in zip(batch["doc_id"].to_pylist(), batch["size"].to_pylist()):
+                if first is None or doc_id != last and held + size > limit:
+                    if first is not None:
+                        found.append((first, held))
+                    first, held = doc_id, 0
+                last, held = doc_id, held + size
+        if first is not None:
+            found.append((first, held))
+            yield pa.record_batch([*map(list, zip(*found))], names=["first", "held"])
+
+    sizes = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"))
+    return sorted(map(tuple, sizes.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(
+        cut, "first long, held long").collect()))
+
+
 def in_batches(docs: DataFrame) -> tuple[DataFrame, int]:
     """doc_id, text and `batch`, a number that rises with doc_id, and how many batches there are."""
     docs = docs.select("doc_id", "text")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batches = -(-size // BATCH_BYTES) or 1
-    cuts = sorted(set(docs.select(F.col("doc_id").cast("double").alias("place")).approxQuantile(
-        "place", [k / batches for k in range(1, batches)], 0.1 / batches))) if batches > 1 else []
+    size, without_id = (total or 0 for total in docs.agg(
+        F.sum(F.octet_length("text")), F.sum(F.when(F.col("doc_id").isNull(), F.octet_length("text")))).first())
+    if size <= BATCH_BYTES:
+        return docs.withColumn("batch", F.lit(0)), 1
+    cuts, held = set(), 0
+    for first, more in id_ranges(docs):
+        if held and held + more > BATCH_BYTES:
+            cuts.add(float(first))
+            held = 0
+        held += more
+    bucketizer = Bucketizer(splits=[-float("inf"), *sorted(cuts), float("inf")], inputCol="place", outputCol="batch", handleInvalid="keep")
     placed = docs.withColumn("place", F.col("doc_id").cast("double"))
-    if not cuts:
-        return placed.select("doc_id", "text", F.lit(0).alias("batch")), 1
-    bucketizer = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="place", outputCol="batch", handleInvalid="keep")
-    # Rows without an id come last.
-    batch = F.coalesce(F.col("batch").cast("int"), F.lit(len(cuts) + 1)).alias("batch")
-    return bucketizer.transform(placed).select("doc_id", "text", batch), batches
+    placed = bucketizer.transform(placed) if cuts else placed.withColumn("batch", F.when(F.col("doc_id").isNotNull(), 0))
+    # Rows without an id come last, in as many batches as their texts fill.
+    last = -(-without_id // BATCH_BYTES) or 1
+    batch = F.when(F.col("doc_id").isNull(), len(cuts) + 1 + F.pmod(F.xxhash64("text"), F.lit(last))).otherwise(F.col("batch"))
+    return placed.select("doc_id", "text", batch.cast("int").alias("batch")), len(cuts) + 1 + last
 
 
 def without_repeats(docs: DataFrame, rule: Repeats) -> DataFrame:

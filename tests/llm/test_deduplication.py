@@ -66,6 +66,19 @@ def test_byte_strings_match_brute_force(spark, corpus, batches):
         assert bytes(row.kept) == bytes(b for i, b in enumerate(data) if i not in gone)
 
 
+def test_batches_hold_equal_amounts_of_text(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BATCH_BYTES", 4000)
+    rows = [(i, "x" * (1000 if 300 <= i < 340 else 10)) for i in range(600)] + [(None, f"{i:0500}") for i in range(80)]
+    placed, count = repeats.in_batches(spark.createDataFrame(rows, "doc_id long, text string"))
+    held, batch_of = Counter(), {}
+    for r in placed.collect():
+        held[r.batch] += len(r.text)
+        batch_of[r.doc_id] = r.batch
+    with_id = [batch_of[i] for i in range(600)]
+    assert with_id == sorted(with_id) and max(held[b] for b in with_id) <= 4000
+    assert len([b for b in held if b > with_id[-1]]) > 5 and max(held.values()) < 12_000 and max(held) < count
+
+
 @pytest.mark.parametrize("threshold", [60, 80, 85])
 def test_near_duplicates_match_brute_force(spark, corpus, threshold):
     def shingles(text: str) -> set:
