@@ -62,17 +62,17 @@ def windows_hash(values: np.ndarray, width: int) -> np.ndarray:
     return spans_hash(values, starts, starts + width)
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of each run of bytes without white space."""
+def word_spans(data: np.ndarray, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each run of bytes without a separator (white space, unless the caller marks other bytes)."""
     inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~SPACES[data]
+    inside[1:-1] = ~separators[data]
     edges = np.flatnonzero(np.diff(inside))
     return edges[::2], edges[1::2]
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of each word of a UTF-8 text given as an array of bytes."""
-    starts, ends = word_spans(data)
+    starts, ends = word_spans(data, separators)
     hashes = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
