@@ -119,7 +119,7 @@ def index_lists(classes: DataFrame, threshold: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """id and shingles of the documents whose id is in `ids`."""
+    """id and shingles of the documents whose id is in `ids`, and of a few others."""
     bitmap = docs.sparkSession.sparkContext.broadcast(id_filter(ids.select(F.col("id").alias("doc_id"))))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +132,12 @@ def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     placed = (F.bitmap_bucket_number(place) * 32768 + F.bitmap_bit_position(place)).alias("place")
     return docs.select("doc_id", "text", placed).where("doc_id IS NOT NULL").mapInArrow(
-        build, "id long, shingles array<long>").join(ids, "id", "left_semi")
+        build, "id long, shingles array<long>")
+
+
+def members(pairs: DataFrame) -> DataFrame:
+    """The ids in a or b of some pair."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
 
 def linked(common: Column, size: Column, other: Column, threshold: int) -> Column:
@@ -207,14 +212,15 @@ def similar_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 
     described = kept(described_sets(docs, shingle_counts(docs), threshold), "described")
     digest = ["n_shingles", "set_a", "set_b"]
-    classes = kept(described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*digest).agg(
-        F.min_by(F.struct("doc_id", "rarest"), "doc_id").alias("one")).select(*digest, "one.*"), "classes")
-    lists = kept(index_lists(classes, threshold), "lists")
-    sets = kept(full_sets(docs, lists.select("id").distinct()), "sets")
+    classes = described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*digest)
+    lists = kept(index_lists(classes.agg(F.min_by(F.struct("doc_id", "rarest"), "doc_id").alias("one")).select(
+        "n_shingles", "one.*"), threshold), "lists")
 
-    stars = lists.where("first.id != id AND n <= first.reach AND first.n <= reach").select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
+    candidates = kept(lists.where("first.id != id AND n <= first.reach AND first.n <= reach").select(
+        F.col("first.id").alias("a"), F.col("id").alias("b")).distinct(), "candidates")
+    sets = kept(full_sets(docs, members(candidates)), "sets")
     sizes = [F.size("x").cast("long"), F.size("y").cast("long")]
-    stars = kept(compared(stars, sets).where(linked(F.col("common"), *sizes, threshold)).select(
+    stars = kept(compared(candidates, sets).where(linked(F.col("common"), *sizes, threshold)).select(
         "a", "b", sizes[1].alias("n"), F.array_except("y", "x").alias("more"), F.array_except("x", "y").alias("fewer")), "stars")
     groups = components(stars.select("a", "b"))
     # A leader follows nobody itself.
@@ -222,12 +228,15 @@ def similar_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         F.min_by(F.struct(F.col("a").alias("leader"), "n", "more", "fewer"), F.struct(F.size("more") + F.size("fewer"), "a")).alias("one")).select(
         "id", "one.*"), "followers")
 
-    tested = kept(compared(leader_pairs(lists, followers.select("id", "leader"), groups), sets).select(
+    leading = kept(leader_pairs(lists, followers.select("id", "leader"), groups), "leading")
+    # Some sets come twice, which only repeats a comparison.
+    sets = sets.union(kept(full_sets(docs, members(leading).join(members(candidates), "id", "left_anti")), "more-sets"))
+    tested = kept(compared(leading, sets).select(
         "a", "b", sizes[0].alias("n_a"), sizes[1].alias("n_b"), "common"), "tested")
     links = linked(F.col("common"), F.col("n_a"), F.col("n_b"), threshold)
     derived = derived_links(tested.where(~links), followers, sets, folder, threshold)
     found = kept(stars.select("a", "b").union(tested.where(links).select("a", "b")).union(derived), "links")
-    named = classes.join(components(found).toDF("doc_id", "root"), "doc_id", "left").select(
+    named = classes.agg(F.min("doc_id").alias("doc_id")).join(components(found).toDF("doc_id", "root"), "doc_id", "left").select(
         *digest, F.coalesce("root", "doc_id").alias("component_id"))
     return described.select("doc_id", *digest).join(named, digest, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
