@@ -39,6 +39,10 @@ CONTAINERS = set("html head body main article section div aside nav header foote
                  "figure fieldset details dialog menu center blockquote".split())
 #: Elements that end the line before them and after them.
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd th pre hr address figcaption caption summary legend option".split())
+#: Open elements of the same table that a start tag ends, as their own end tags may be left out.
+ENDS = {"td": {"td"}, "tr": {"td", "tr"}, "tbody": {"td", "tr", "tbody"}}
+#: Containers that lie deeper count as part of the one around them.
+DEEPEST = 256
 BOILERPLATE_TAGS = set("head nav aside footer form menu dialog".split())
 BOILERPLATE_ROLES = re.compile(r"""\brole\s*=\s*["']?(navigation|banner|contentinfo|complementary|search|dialog|alert)\b""", re.I)
 #: Parts of class names and ids that mark text around the article.
@@ -107,7 +111,7 @@ def doubtful_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[Doubt, ...
     stack: list[str] = []
     skipped = 0  # containers of the stack from here on are boilerplate, counted from 1
     parts: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, at, deeper = 0, False, 0, 0
 
     def block() -> Iterator[tuple[str, str, int, tuple[Doubt, ...]]]:
         nonlocal linked
@@ -117,7 +121,8 @@ def doubtful_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[Doubt, ...
             parts.clear()
         linked = 0
 
-    for found in MARKUP.finditer(html):
+    # A tag that the page breaks off in ends there, so no search for its end runs twice.
+    for found in MARKUP.finditer(html + ">"):
         if not skipped and found.start() > at:
             part = html[at:found.start()]
             parts.append(unescape(part) if "&" in part else part)
@@ -137,6 +142,9 @@ def doubtful_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[Doubt, ...
                 doubt.has_heading |= tag == "h1"
         if tag not in CONTAINERS:
             continue
+        if deeper or len(stack) == DEEPEST and not found[2]:
+            deeper += -1 if found[2] else 1
+            continue
         if found[2]:
             open_at = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].partition(".")[0] == tag), None)
             if open_at is not None:
@@ -145,6 +153,12 @@ def doubtful_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[Doubt, ...
             if tag == "body":  # ends a head that was left open
                 stack = [part for part in stack if part == "html"]
                 skipped = 0
+            elif tag in ENDS:
+                tags = [part.partition(".")[0] for part in stack]
+                table = len(tags) - tags[::-1].index("table") if "table" in tags else 0
+                del stack[next((k for k in range(table, len(tags)) if tags[k] in ENDS[tag]), len(tags)):]
+                skipped = 0 if skipped > len(stack) else skipped
+                doubts = tuple(doubt for doubt in doubts if doubt.depth <= len(stack))
             attributes = found[4]
             names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(attributes)} if attributes else {}
             label = (names.get("class") or names.get("id") or "").split()

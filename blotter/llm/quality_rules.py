@@ -28,12 +28,12 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 #: Statistics that conditions may test, from the counts; all are null without words.
 FEATURES = {
     "words": "n_words",
-    "word_length": "word_chars / n_words",
-    "symbols_per_word": "n_symbols / n_words",
-    "repeated_line_rate": "n_dup_lines / n_words",
-    "repeated_word_share": "n_repeat_words / n_words",
-    "upper_share": "n_upper / word_chars",
-    "exclaims_per_word": "n_exclaims / n_words",
+    "word_length": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "repeated_line_rate": "try_divide(n_dup_lines, n_words)",
+    "repeated_word_share": "try_divide(n_repeat_words, n_words)",
+    "upper_share": "try_divide(n_upper, word_chars)",
+    "exclaims_per_word": "try_divide(n_exclaims, n_words)",
 }
 
 
@@ -113,15 +113,15 @@ def learn_rules(labelled: DataFrame, bins: int = 64, max_rules: int = 8, max_con
     histograms reach the driver, whatever the number of labelled rows.  A
     third of the rows, chosen by hash, is held out for pruning and acceptance.
     """
-    data = labelled.where("n_words > 0 AND bad IS NOT NULL").withColumn(
+    rows = labelled.where("n_words > 0 AND bad IS NOT NULL").withColumn(
         "held", F.pmod(F.xxhash64(*COUNTS), F.lit(3)) == 0).select(*COUNTS, "bad", "held").persist()
     steps = [(k + 0.5) / bins for k in range(bins)]
     cuts = {False: {}, True: {}}
-    for row in data.groupBy("bad").agg(*[F.percentile_approx(F.expr(e).cast("double"), steps, 10000).alias(f)
+    for row in rows.groupBy("bad").agg(*[F.percentile_approx(F.expr(e).cast("double"), steps, 10000).alias(f)
                                           for f, e in FEATURES.items()]).collect():
         cuts[row["bad"]] = {f: row[f] for f in FEATURES}
     if not cuts[True] or not cuts[False]:
-        data.unpersist()
+        rows.unpersist()
         return []
     limits = {f: sorted({*cuts[True][f], *cuts[False][f]}) for f in FEATURES}
 
@@ -130,13 +130,13 @@ def learn_rules(labelled: DataFrame, bins: int = 64, max_rules: int = 8, max_con
         value = F.expr(FEATURES[feature])
         return F.size(F.filter(F.array(*map(F.lit, limits[feature])), lambda cut: cut <= value))
 
-    data = data.withColumn("binned", F.array(*[
+    data = rows.withColumn("binned", F.array(*[
         F.struct(F.lit(f).alias("feature"), bin_of(f).alias("bin")) for f in FEATURES])).persist()
 
-    def best_condition(rows: DataFrame) -> Condition | None:
+    def best_condition(uncovered: DataFrame) -> Condition | None:
         """The threshold with the highest information gain for bad rows."""
         counts: dict[str, dict[int, tuple[int, int]]] = {f: {} for f in FEATURES}
-        for r in rows.select("bad", F.inline("binned")).groupBy("feature", "bin").agg(
+        for r in uncovered.select("bad", F.inline("binned")).groupBy("feature", "bin").agg(
                 F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).collect():
             counts[r["feature"]][r["bin"]] = (r["bad"], r["good"])
         return max((c for f in FEATURES for c in gains(f, counts[f], limits[f])), key=lambda c: c[0], default=(0, None))[1]
@@ -160,6 +160,7 @@ def learn_rules(labelled: DataFrame, bins: int = 64, max_rules: int = 8, max_con
         rules.append(prefixes[pruned])
         left = left.where(~matches(prefixes[pruned]))
     data.unpersist()
+    rows.unpersist()
     return rules
 
 

@@ -8,7 +8,9 @@ same records.
 
 Input columns: `headers` (map of WARC header names to values) and `block` (the
 HTTP message, binary).  Null headers or blocks count as empty.  A block
-without an HTTP head is all body.  Repeated rows give repeated records; extra
+without an HTTP head is all body.  Chunked and compressed (gzip, deflate)
+bodies are unpacked; what can't be unpacked stays as it is.  Unknown charsets are
+read as UTF-8.  Responses of other types than text, such as images, give only the metadata record.  Repeated rows give repeated records; extra
 columns are ignored.
 """
 
@@ -17,6 +19,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
@@ -32,6 +35,8 @@ LINE_BREAKS = re.compile(
     r"\b[^>]*>", re.I)
 TAG = re.compile(r"<[!?/a-zA-Z][^>]*>")
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
+#: Content types whose body is text that people read.
+TEXT_TYPE = re.compile(r"\s*(?:$|;|text/|application/(?:xhtml|xml|json))", re.I)
 DERIVED = pa.schema([("headers", pa.map_(pa.string(), pa.string())), ("block", pa.binary())])
 
 
@@ -55,22 +60,59 @@ def http_parts(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, _, value in (line.partition(":") for line in lines)], body
 
 
+def without_chunks(body: bytes) -> bytes:
+    """The content of a body in chunked transfer encoding, or the body itself if it isn't."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) > 0:
+        size = body[at:end].partition(b";")[0].strip()
+        if not re.fullmatch(rb"[0-9a-fA-F]{1,16}", size):
+            break
+        if not int(size, 16):
+            return b"".join(parts)
+        at = end + 2 + int(size, 16)
+        parts.append(body[end + 2:at])
+        at += 2
+    # A body that was cut off keeps the chunks that came.
+    return b"".join(parts) if parts else body
+
+
+def unpacked(body: bytes, fields: list[tuple[str, str]]) -> bytes:
+    """The content of an HTTP body without its transfer and content encodings."""
+    encodings = {name.lower(): value.lower() for name, value in fields}
+    if "chunked" in encodings.get("transfer-encoding", ""):
+        body = without_chunks(body)
+    for encoding in reversed(encodings.get("content-encoding", "").split(",")):
+        # gzip and zlib have a head that says so; deflate may come without.
+        for window in {"gzip": (47,), "x-gzip": (47,), "deflate": (47, -15)}.get(encoding.strip(), ()):
+            try:
+                body = zlib.decompressobj(window).decompress(body)
+                break
+            except zlib.error:
+                continue
+    return body
+
+
+def page_of(body: bytes, content_type: str) -> str:
+    """A body as text, in the charset that its content type names if there is such a text encoding."""
+    charset = CHARSET.search(content_type)
+    try:
+        return body.decode(charset[1] if charset else "utf-8", "replace")
+    except (LookupError, UnicodeError):
+        return body.decode("utf-8", "replace")
+
+
 def derived_records(headers: dict[str, str], block: bytes) -> Iterator[tuple[list[tuple[str, str]], bytes]]:
-    """Headers and block of the metadata and the conversion record of one response."""
+    """Headers and block of the metadata record of one response, and of the conversion record if it is text."""
     status, fields, body = http_parts(block)
     source = headers.get("WARC-Record-ID", "")
     payload = headers.get("WARC-Payload-Digest") or digest(body)
     kind = next((value for name, value in fields if name.lower() == "content-type"), "")
-    charset = CHARSET.search(kind)
-    try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:  # a charset that nobody knows
-        page = body.decode("utf-8", "replace")
     about = {"status": status, "http_headers": fields, "warc_headers": headers, "payload_digest": payload,
              "block_digest": headers.get("WARC-Block-Digest") or digest(block), "payload_length": len(body)}
-    for record_type, content_type, content in (
-            ("metadata", "application/json", json.dumps(about, ensure_ascii=False, sort_keys=True)),
-            ("conversion", "text/plain; charset=utf-8", plain_text(page))):
+    records = [("metadata", "application/json", json.dumps(about, ensure_ascii=False, sort_keys=True))]
+    if TEXT_TYPE.match(kind):
+        records.append(("conversion", "text/plain; charset=utf-8", plain_text(page_of(unpacked(body, fields), kind))))
+    for record_type, content_type, content in records:
         data = content.encode("utf-8", "replace")
         own = [("WARC-Type", record_type),
                ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {record_type}')}>"),
@@ -81,7 +123,7 @@ def derived_records(headers: dict[str, str], block: bytes) -> Iterator[tuple[lis
 
 
 def build_derivatives(responses: DataFrame) -> DataFrame:
-    """Two rows per response: `headers` and `block` of its metadata and its conversion record."""
+    """`headers` and `block` of the metadata record and, for text, the conversion record of each response."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

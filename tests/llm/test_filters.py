@@ -42,6 +42,16 @@ def test_no_labels_leave_the_base_rules(spark):
     assert 50 in {r.doc_id for r in kept.collect()} and not {1, 2, 3, 4, 8} & {r.doc_id for r in kept.collect()}
 
 
+def test_texts_without_words_pass_by_learned_rules(spark):
+    """Texts full of symbols are labelled bad, so rules on ratios are learned and meet texts without words."""
+    good = [(i, prose(i, 80 + i % 40)) for i in range(300)]
+    bad = [(i, prose(i, 80 + i % 40).replace("w", "#$%")) for i in range(300, 600)]
+    docs = spark.createDataFrame([*good, *bad, (600, None), (601, ""), (602, " \n ")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(603)], "doc_id long, quality int")
+    kept = {r.doc_id for r in keep_good_documents(spark, docs, labels).collect()}
+    assert len(kept - {*range(300)}) <= 3 and len(kept) >= 290 and not kept & {600, 601, 602}
+
+
 def test_decontamination(spark):
     item, short = prose(1, 40), "Only four Words here!"
     benchmark = spark.createDataFrame([(10, item), (2, item), (3, "only FOUR words, here"), (4, None), (5, "!?"), (None, prose(2, 20))],

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
+import time
+import zlib
 
 import numpy as np
 import pytest
@@ -11,7 +14,7 @@ from tokenizers import Tokenizer
 
 from blotter.llm.packing import build_sequences, pack, slack_plan, token_pieces
 from blotter.llm.page_text import best_path, main_text, page_blocks, text_below
-from blotter.llm.warc_derivatives import build_derivatives, derivative_index, digest
+from blotter.llm.warc_derivatives import build_derivatives, derivative_index, digest, page_of, unpacked
 from tests.llm.texts import DOCUMENTS, odd_rows, prose
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body class="no-sidebar"><header><h1>Site</h1></header>
@@ -55,6 +58,48 @@ def test_a_teaser_in_the_path_of_the_host_does_not_replace_the_article(spark):
     assert got[0] == "An article in the usual place of this host." and got[3] == "The article of a page with another template."
 
 
+def test_malformed_pages_take_no_longer_than_others():
+    """Made-up pages with tags that never end, and with a table and containers that are never closed."""
+    cells = "".join(f"<td>cell {i}" for i in range(20_000))
+    pages = ["<p>text" + "<b " * 350_000, f"<article><p>text<table><tr>{cells}</table></article>", "<div>" * 20_000 + "text",
+             '<a href="' * 100_000, "<!-- " * 200_000]
+    for html in pages:
+        start = time.process_time()
+        blocks = page_blocks(html)
+        text = text_below(blocks, best_path(blocks) or "")
+        assert time.process_time() - start < 3
+        assert ("text" in text) == ("text" in html)
+    assert text_below(page_blocks(pages[1]), "article/table/tr/td").count("\n") == 19_999
+
+
+def test_a_cell_may_stay_open():
+    html = "<table><tr><td>a<div>b<td>c<tr><td>d<table><tr><td>inner</table>e</table>f"
+    assert [(path, text) for path, text, _ in page_blocks(html)] == [
+        ("table/tr/td", "a"), ("table/tr/td/div", "b"), ("table/tr/td", "c"), ("table/tr/td", "d"), ("table/tr/td/table/tr/td", "inner"),
+        ("table/tr/td", "e"), ("", "f")]
+
+
+def test_archive_bodies_are_unpacked():
+    body = b"<p>one two</p>" * 9
+    chunks = b"".join(b"%x;x=1\r\n%s\r\n" % (len(part), part) for part in (body[:50], body[50:]))
+    raw = zlib.compressobj(wbits=-15)
+    for fields, sent in [
+            ([], body), ([("Transfer-Encoding", "chunked")], chunks + b"0\r\n\r\n"), ([("transfer-encoding", "Chunked")], chunks),
+            ([("Content-Encoding", "gzip")], gzip.compress(body)), ([("Content-Encoding", "deflate")], zlib.compress(body)),
+            ([("Content-Encoding", "deflate")], raw.compress(body) + raw.flush()), ([("Content-Encoding", "gzip")], body),
+            ([("Transfer-Encoding", "chunked")], body)]:
+        assert unpacked(sent, fields) == body
+    for charset in ("undefined", "idna", "no-such-charset", "base64", "utf-8"):
+        assert page_of("é".encode(), f"text/html; charset={charset}") == "é"
+    assert page_of(b"\xe9", "text/html; charset=latin-1") == "é"
+
+
+def test_images_give_no_conversion_record(spark):
+    responses = spark.createDataFrame([({}, b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\nx")] * 2, "headers map<string,string>, block binary")
+    assert [r.record_type for r in derivative_index(responses).collect()] == ["metadata"] * 2
+    assert derivative_index(responses.limit(0)).count() == 0
+
+
 def test_archive_derivatives_point_back(spark):
     body = "<html><head><title>x</title></head><p>One&amp;two<p>three</html>".encode()
     head = {"WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a.example/", "WARC-Date": "2020-01-01T00:00:00Z"}
