@@ -44,7 +44,8 @@ def period_comparison(enriched: DataFrame, as_of: dt.date = dt.date(2024, 12, 31
         for period, start in (("7 days", F.date_sub(end, 6)), ("28 days", F.date_sub(end, 27)), ("year to date", F.trunc(end, "year"))):
             spans.append(F.when(day.between(start, end), F.struct(F.lit(period).alias("period"), F.lit(current).alias("current"))))
     # The filter on dates reaches the rows before they are multiplied.
-    cases = enriched.where(day.between(F.trunc(F.add_months(F.lit(as_of), -12), "year"), F.lit(as_of))).select(
+    year_before = F.add_months(F.lit(as_of), -12)
+    cases = enriched.where(day.between(F.least(F.trunc(year_before, "year"), F.date_sub(year_before, 27)), F.lit(as_of))).select(
         *GROUP, "case_id", F.inline(F.filter(F.array(*spans), lambda span: span.isNotNull()))).distinct()
     counted = cases.groupBy(*GROUP, "period").agg(F.count_if("current").alias("n_current"), F.count_if(~F.col("current")).alias("n_previous"))
     change = F.try_divide(F.lit(100.0) * (F.col("n_current") - F.col("n_previous")), F.col("n_previous"))

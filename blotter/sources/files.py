@@ -28,6 +28,12 @@ CSV_WRITE_OPTIONS = {"header": "true", "escape": '"',
 EXPORT_NULL = "\\N"
 
 
+def _texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Replaces a pattern in all text columns."""
+    return df.select(*[F.regexp_replace(f"`{f.name}`", pattern, replacement).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -97,9 +103,9 @@ def csv_scan_inferred(spark: SparkSession, path: str, null_value: str | None = N
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Reads back a CSV written by :func:`csv_sink`, with its schema or inferred types."""
-    if schema is None:
-        return csv_scan_inferred(spark, path, EXPORT_NULL)
-    return csv_scan(spark, path, schema, EXPORT_NULL, multi_line=True)
+    exported = (csv_scan_inferred(spark, path, EXPORT_NULL) if schema is None
+                else csv_scan(spark, path, schema, EXPORT_NULL, multi_line=True))
+    return _texts(exported, r"^\\(\\+N)\z", "$1")
 
 
 def text_schema(columns: list[str]) -> T.StructType:
@@ -161,9 +167,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def csv_sink(df: DataFrame, path: str, files: int | None = None) -> str:
     """Writes headed CSV, replacing earlier output; text is written untrimmed.
 
-    Nulls are written as ``EXPORT_NULL`` and empty text as ``""``.
+    Nulls are written as ``EXPORT_NULL`` and empty text as ``""``.  A text that
+    reads like the null marker gets one more backslash, which
+    :func:`read_export` takes off again.
     """
-    (compact_output(df, files).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+    (compact_output(_texts(df, r"^(\\+N)\z", r"\\$1"), files).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
      .option("nullValue", EXPORT_NULL).csv(path))
     return path
 

@@ -61,6 +61,15 @@ def test_periods_compare_distinct_cases_with_last_year(spark):
     assert {tuple(r)[3:] for r in got} == {("7 days", 1, 2, -50.0), ("28 days", 2, 2, 0.0), ("year to date", 3, 3, 0.0)}
 
 
+def test_periods_reach_back_over_the_turn_of_the_year(spark):
+    """One case a day: every period must be complete, whichever day of January it ends on."""
+    rows = spark.sql("SELECT 'C' AS city, 'a' AS area_name, 'k' AS crime_category, string(d) AS case_id, d AS occurred_date FROM "
+                     "(SELECT explode(sequence(date'2022-11-01', date'2024-02-01')) AS d)")
+    for last in (1, 10, 27, 31):
+        got = {r.period: (r.n_current, r.n_previous) for r in planning.period_comparison(rows, dt.date(2024, 1, last)).collect()}
+        assert got == {"7 days": (7, 7), "28 days": (28, 28), "year to date": (last, last)}
+
+
 def test_backtest_never_looks_into_the_tested_year(spark):
     schema = "city string, area_name string, crime_category string, occurred_date date"
     past = [("C", "a", "k", dt.date(year, month, 9)) for year in (2022, 2023) for month in range(1, 13) for _ in range(month % 3 + 1)]

@@ -52,6 +52,15 @@ def test_csv_export_round_trip_keeps_text(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_text_like_the_null_marker_survives_an_export(spark, tmp_path):
+    texts = [None, "", "\\N", "\\\\N", "N", "\\N ", "\\N\n", "a\\N"]
+    df = spark.createDataFrame([*enumerate(texts)], "id int, `te.xt` string")
+    path = files.csv_sink(df, str(tmp_path / "out"))
+    assert [r[1] for r in files.read_export(spark, path, df.schema).orderBy("id").collect()] == texts
+    inferred = files.csv_to_parquet(spark, path, str(tmp_path / "typed"))
+    assert [r[1] for r in inferred.orderBy("id").collect()] == texts and inferred.dtypes == df.dtypes
+
+
 def test_csv_to_parquet_keeps_types(spark, small, tmp_path):
     portal = spark.read.parquet(f"{small}/portal_extract.parquet")
     path, exported = jobs.export_without_columns(portal, str(tmp_path / "export"))
