@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,19 @@ def case_status_history(master: DataFrame) -> DataFrame:
         *case, "valid_from", "valid_to", "status", F.col("valid_to").isNull().alias("is_current"))
 
 
+def case_status_on_dates(history: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """(as_of, source, case_id, status, days_held): the status that each case had on each of the dates.
+
+    ``history`` comes from :func:`case_status_history`.  Every version picks the
+    dates that it covers, so no rows are joined.
+    """
+    asked = F.array(*map(F.lit, sorted({*dates}))).cast("array<date>")
+    held = F.filter(asked, lambda day: (F.col("valid_from").isNull() | (F.col("valid_from") <= day)) & (
+        F.col("valid_to").isNull() | (F.col("valid_to") > day)))
+    return history.select(F.explode(held).alias("as_of"), "source", "case_id", "status", "valid_from").select(
+        "as_of", "source", "case_id", "status", F.date_diff("as_of", "valid_from").alias("days_held"))
+
+
 def modus_operandi_pairs(reports: DataFrame) -> DataFrame:
     """(code_a, code_b, n_a, n_b, n_both, lift) of behaviour codes that occur in one case.
 

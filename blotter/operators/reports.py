@@ -88,7 +88,7 @@ def hotspots(enriched: DataFrame, cells_per_degree: int = 100, k: int = 10) -> D
     return top.select("city", F.col("position").cast("int").alias("position"), "cell_lat", "cell_lon", "n")
 
 
-def _zero_filled(counts: DataFrame, group: list[str], period: str, step: str | None = None) -> DataFrame:
+def zero_filled(counts: DataFrame, group: list[str], period: str, step: str | None = None) -> DataFrame:
     """Counts per group and period, zero-filled over the span of all periods present.
 
     The span comes from an unpartitioned window over the counts (one row per
@@ -116,7 +116,7 @@ def area_trend_anomalies(enriched: DataFrame, z: float = 2.0) -> DataFrame:
     """
     rows = enriched.where(F.col("area_name").isNotNull() & F.col("occurred_date").isNotNull())
     counts = rows.groupBy("city", "area_name", F.year("occurred_date").alias("year")).agg(_count().alias("n"))
-    filled = _zero_filled(counts, ["city", "area_name"], "year")
+    filled = zero_filled(counts, ["city", "area_name"], "year")
     area = Window.partitionBy("city", "area_name")
     # Mean and population variance from exact integer moments (count, sum and
     # sum of squares as decimals), divided once: no cancellation error, and a
@@ -363,3 +363,34 @@ def area_crime_forecast(enriched: DataFrame) -> DataFrame:
         *group, F.add_months("last", 1).alias("month"),
         F.greatest(F.lit(0.0), F.col("mean_n") + F.col("slope") * (F.col("months") - middle)).alias("forecast"), "slope", "mean_n",
         F.when(F.col("own_last") == F.col("last"), F.col("newest")).otherwise(0).cast("long").alias("last_n"))
+
+
+def case_summaries(enriched: DataFrame) -> DataFrame:
+    """(city, crime_category, year, cases): a sketch of the distinct cases reported in each year, of fixed size."""
+    return enriched.where(F.col("report_date").isNotNull()).groupBy(
+        "city", "crime_category", F.year("report_date").alias("year")).agg(F.hll_sketch_agg("case_id", F.lit(14)).alias("cases"))
+
+
+def span_cases(summaries: DataFrame) -> DataFrame:
+    """(city, crime_category, first_year, last_year, n_cases, n_new) for every span of years, from :func:`case_summaries` alone.
+
+    Sketches of several years merge without counting a case twice.  New cases
+    are those known up to the last year less those known before the first one.
+    Either is within about 2 % of the distinct cases up to the last year.
+    """
+    group = ["city", "crime_category"]
+    known = Window.partitionBy(*group).orderBy("year")
+    per_year = summaries.groupBy(*group).agg(F.sort_array(F.collect_list("year")).alias("years"))
+    first, last = F.explode("years").alias("first_year"), F.explode("years").alias("last_year")
+
+    def merged(spans: DataFrame, name: str) -> DataFrame:
+        return spans.join(summaries, group).where("year BETWEEN first_year AND last_year").groupBy(*group, "first_year", "last_year").agg(
+            F.hll_sketch_estimate(F.hll_union_agg("cases")).alias(name))
+
+    spans = per_year.select(*group, "years", first).select(*group, "first_year", last).where("first_year <= last_year")
+    counted = merged(spans, "n_cases")
+    up_to = merged(per_year.select(*group, F.col("years")[0].alias("first_year"), last), "known").select(
+        *group, F.col("last_year").alias("year"), "known").withColumn("before", F.coalesce(F.lag("known").over(known), F.lit(0)))
+    return counted.join(up_to.select(*group, F.col("year").alias("last_year"), "known"), [*group, "last_year"]).join(
+        up_to.select(*group, F.col("year").alias("first_year"), "before"), [*group, "first_year"]).select(
+        *group, "first_year", "last_year", "n_cases", F.greatest(F.lit(0), F.col("known") - F.col("before")).cast("long").alias("n_new"))

@@ -8,12 +8,14 @@ Queries that publish tables write below :func:`blotter.sources.files.run_folder`
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import rules, scalars
 from blotter.functions.reuse import built_once
-from blotter.operators import casework, dedupe, explore, planning, quality, reports, star
+from blotter.operators import casework, dedupe, explore, hotspots, planning, quality, reports, spelling, star
 from blotter.plans import jobs, star_loads
 from blotter.plans.curation import (FEED_TABLES, THREE_CITY, TWO_CITY, curated_columns, enrich,
                                     master_from_folder, occurred_time, read_feeds)
@@ -564,3 +566,51 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def near_repeat_series(spark: SparkSession, folder: str) -> DataFrame:
     """Series of cases of one offence that follow each other closely in place and time."""
     return casework.near_repeat_series(_enriched(spark, folder))
+
+
+def case_status_on_dates(spark: SparkSession, folder: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """Status of every case on chosen dates, by default at the end of each year from 2010 to 2024."""
+    history = casework.case_status_history(master_from_folder(spark, folder, THREE_CITY))
+    return casework.case_status_on_dates(history, [dt.date(year, 12, 31) for year in range(2010, 2025)] if dates is None else dates)
+
+
+def emerging_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each offence category of a city has lately been most unusually frequent, with the probability of chance."""
+    return hotspots.emerging_clusters(_enriched(spark, folder))
+
+
+def near_repeat_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents expected on the next day in each map cell, from its steady level and the echo of recent ones."""
+    return hotspots.near_repeat_risk(_enriched(spark, folder))
+
+
+def density_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotspots of any shape where cases lie densely; the dense cases are written with their hotspot for maps."""
+    return hotspots.density_hotspots(_enriched(spark, folder), files.run_folder(spark, "density_hotspots"))
+
+
+def area_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of months in which a city area's level of crime stayed the same, and how much it changed between them."""
+    return planning.area_level_shifts(_enriched(spark, folder))
+
+
+def patrol_base_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty sites for patrol bases in each city, each where it reaches most cases that no earlier one does."""
+    return planning.patrol_base_sites(_enriched(spark, folder))
+
+
+def misspelt_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Rare offence, weapon and premise texts within two edits of a text that is ten times as common."""
+    fields = ["crime_description", "weapon_description", "location_description"]
+    texts = F.array(*[F.struct(F.lit(name).alias("field"), F.col(name).alias("text")) for name in fields])
+    labels = master_from_folder(spark, folder, THREE_CITY).select("source", F.inline(texts)).groupBy("source", "field", "text").agg(
+        F.count("*").alias("n"))
+    out = files.run_folder(spark, "misspelt_labels")
+    return spelling.misspelt_labels(files.read_back(spark, labels, files.write_parquet(labels, f"{out}/labels")))
+
+
+def dashboard_span_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct and new cases for every span of years, from one stored summary per city, category and year."""
+    out = files.run_folder(spark, "dashboard_span_cases")
+    summaries = reports.case_summaries(_enriched(spark, folder))
+    return reports.span_cases(files.read_back(spark, summaries, files.write_parquet(summaries, f"{out}/summaries")))
