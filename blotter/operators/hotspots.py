@@ -8,7 +8,7 @@ the calendar, not by its incidents.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -207,25 +207,53 @@ def near_repeat_risk(enriched: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     return cell_days(enriched, as_of).groupBy(*GROUP).applyInPandas(fit, schema)
 
 
-def near_places(places: DataFrame, radius: float) -> DataFrame:
-    """Pairs of places of a city at most `radius` metres apart, each with itself included: columns of both, with _a and _b.
+def meet_nearby(places: DataFrame, radius: float, reduce: Callable, schema: str) -> DataFrame:
+    """What `reduce` makes of each place and all places of its city at most `radius` metres away.
 
-    Places meet in cubes as wide as the radius, which works at any latitude.
+    A task gets the places of a cube twelve radii wide and those around it, so it
+    works at any latitude.  `reduce` gets the rows by latitude, the numbers of
+    some rows in the cube, a slice of rows, and which of these are near which.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    xyz = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    cube = F.struct(*[F.floor(v * EARTH_RADIUS / radius).alias(name) for v, name in zip(xyz, "xyz")])
-    placed = places.withColumn("cube", cube)
-    around = F.array(*[F.struct(*[(F.col("cube")[axis] + step).alias(axis) for axis, step in zip("xyz", steps)])
-                       for steps in np.ndindex(3, 3, 3)])
-    here = placed.select("city", "cube", *[F.col(c).alias(f"{c}_a") for c in places.columns if c != "city"])
-    # Steps count from 0, so the cubes around start one before.
-    there = placed.withColumn("cube", F.struct(*[(F.col("cube")[axis] - 1).alias(axis) for axis in "xyz"])).select(
-        "city", F.explode(around).alias("cube"), *[F.col(c).alias(f"{c}_b") for c in places.columns if c != "city"])
-    half = [F.sin(F.radians(F.col(f"{name}_b") - F.col(f"{name}_a")) / 2) for name in ("latitude", "longitude")]
-    across = half[0] * half[0] + F.cos(F.radians("latitude_a")) * F.cos(F.radians("latitude_b")) * half[1] * half[1]
-    distance = 2 * EARTH_RADIUS * F.asin(F.least(F.lit(1.0), F.sqrt(across)))
-    return here.join(there, ["city", "cube"]).where(distance <= radius)
+    wide = 12 * radius
+    placed = places
+    for axis, value in zip("xyz", (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))):
+        low, high = (F.floor((value * EARTH_RADIUS + off) / wide) for off in (-radius, radius))
+        placed = placed.withColumns({f"_{axis}": F.floor(value * EARTH_RADIUS / wide), axis: F.explode(F.sequence(low, high))})
+    placed = placed.withColumn("own", F.expr("x = _x AND y = _y AND z = _z")).drop("_x", "_y", "_z")
+    reach = float(np.degrees(radius / EARTH_RADIUS)) * (1 + 1e-9)
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("latitude", ignore_index=True)
+        own, degrees = np.flatnonzero(rows.own), rows.latitude.to_numpy()
+        y, x = np.radians(degrees), np.radians(rows.longitude.to_numpy())
+        found = [reduce(rows.iloc[:0], own[:0], slice(0, 0), np.zeros((0, 0), dtype=bool))]
+        for at in range(0, len(own), 256):
+            block = own[at:at + 256]
+            around = slice(*np.searchsorted(degrees, [degrees[block[0]] - reach, degrees[block[-1]] + reach]))
+            across = (np.sin((y[around] - y[block, None]) / 2) ** 2 + np.cos(y[block, None]) * np.cos(y[around])
+                      * np.sin((x[around] - x[block, None]) / 2) ** 2)
+            found.append(reduce(rows, block, around, 2 * EARTH_RADIUS * np.arcsin(np.minimum(1, np.sqrt(across))) <= radius))
+        return pd.concat(found, ignore_index=True)
+
+    return placed.groupBy("city", "x", "y", "z").applyInPandas(meet, schema)
+
+
+def count_nearby(rows: pd.DataFrame, block: np.ndarray, around: slice, near: np.ndarray) -> pd.DataFrame:
+    """Cases near each place: their number, or one by one where a case with several places could count twice."""
+    kind, n, several = (rows[name].to_numpy() for name in ("kind", "n", "several"))
+    apart = near & (several[block, None] | several[around])
+    here, there = np.nonzero(apart)
+    together = pd.DataFrame({"kind": kind[block], "other": kind[block], "n": ((near & ~apart) * n[around]).sum(axis=1), "alone": False})
+    single = pd.DataFrame({"kind": kind[block[here]], "other": kind[around][there], "n": n[around][there], "alone": True})
+    return pd.concat([together, single.drop_duplicates()])
+
+
+def dense_tiles(rows: pd.DataFrame, block: np.ndarray, around: slice, near: np.ndarray) -> pd.DataFrame:
+    """The tiles with dense cases near each place."""
+    kind, tile, dense = rows.kind.to_numpy(), rows.tile.to_numpy(), rows.dense.to_numpy(dtype=bool)
+    here, there = np.nonzero(near & dense[around])
+    return pd.DataFrame({"kind": kind[block[here]], "own_tile": tile[block[here]], "tile": tile[around][there]}).drop_duplicates()
 
 
 def density_hotspots(enriched: DataFrame, folder: str, radius: float = 500.0, min_cases: int = 5, min_share: float = 0.002) -> DataFrame:
@@ -233,51 +261,52 @@ def density_hotspots(enriched: DataFrame, folder: str, radius: float = 500.0, mi
 
     A case is dense if enough cases of its city lie within the radius.  Dense
     cases within the radius of each other belong to one hotspot.  Every dense
-    case is written with its hotspot to ``folder/dense_cases``.  Cases with the
-    same places count as one until the end, so the work grows with the
-    places of a city and not with its cases.
+    case is written with its hotspot to ``folder/dense_cases``.
+
+    Cases with the same places are one kind until the end.  All that is kept of
+    what lies near a place is its number of cases and the map tiles with dense
+    ones, so no pairs of cases are written, however dense they lie.
     """
     spark = enriched.sparkSession
+
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        return read_back(spark, table, write_parquet(table, f"{folder}/{name}"))
+
     rows = enriched.where(usable_position() & F.col("case_id").isNotNull()).select(
         "city", "case_id", F.struct("latitude", "longitude").alias("at")).distinct()
-    cases = rows.groupBy("city", "case_id").agg(F.sort_array(F.collect_set("at")).alias("places"))
-    cases = read_back(spark, cases, write_parquet(cases, f"{folder}/case_places"))
-    kinds = cases.groupBy("city", "places").agg(F.count("*").alias("n"), F.min("case_id").alias("first")).withColumn(
-        "several", F.size("places") > 1)
-    spots = kinds.select("city", "first", "n", "several", F.inline("places"))
+    cases = kept(rows.groupBy("city", "case_id").agg(F.sort_array(F.collect_set("at")).alias("places")).withColumn(
+        "kind", F.xxhash64("city", "places")), "case_places")
+    kinds = cases.groupBy("city", "kind", "places").agg(F.count("*").alias("n"), F.min("case_id").alias("first"))
     # Places in one tile are within the radius of each other.
-    side = float(np.degrees(radius / EARTH_RADIUS)) / 2
-    pairs = near_places(spots, radius).select("city", "first_a", "first_b", "n_b", "several_a", "several_b", *[
-        F.struct("city", F.floor(F.col(f"latitude_{end}") / side).alias("y"), F.floor(F.col(f"longitude_{end}") / side).alias("x")).alias(f"tile_{end}")
-        for end in "ab"])
-    pairs = read_back(spark, pairs, write_parquet(pairs, f"{folder}/near_places"))
-    several = F.col("several_a") | F.col("several_b")
-    near = ["city", "first_a", "first_b", "n_b"]
-    once = pairs.where(~several).select(*near).union(pairs.where(several).select(*near).distinct())
+    side = float(np.degrees(radius / EARTH_RADIUS)) * 0.7
+    places = kinds.select("city", "kind", "n", (F.size("places") > 1).alias("several"), F.inline("places")).withColumn(
+        "tile", F.xxhash64("city", F.floor(F.col("latitude") / side), F.floor(F.col("longitude") / side)))
+
+    near = kept(meet_nearby(places, radius, count_nearby, "kind long, other long, n long, alone boolean"), "nearby")
+    counts = near.where("NOT alone").select("kind", "n").union(near.where("alone").distinct().select("kind", "n")).groupBy("kind").agg(
+        F.sum("n").alias("near"))
     totals = cases.groupBy("city").agg(F.count("*").alias("in_city"))
-    dense = once.groupBy("city", "first_a").agg(F.sum("n_b").alias("near")).join(F.broadcast(totals), "city").where(
-        (F.col("near") >= min_cases) & (F.col("near") >= min_share * F.col("in_city"))).select("city", F.col("first_a").alias("first"))
-    dense = read_back(spark, dense, write_parquet(dense, f"{folder}/dense_kinds"))
-
-    both = pairs.join(dense.withColumnRenamed("first", "first_a"), ["city", "first_a"], "left_semi").join(
-        dense.withColumnRenamed("first", "first_b"), ["city", "first_b"], "left_semi")
-    # A case with several places joins the hotspots at all of them.
-    own = both.where("several_a").select("city", "first_a", "tile_a").distinct().withColumn(
-        "tile_b", F.min("tile_a").over(Window.partitionBy("city", "first_a")))
-    linked = components(both.select("tile_a", "tile_b").union(own.select("tile_a", "tile_b")).distinct())
-    hotspot = both.where("first_a = first_b").groupBy("city", F.col("first_a").alias("first")).agg(F.min("tile_a").alias("id")).join(
-        linked, "id", "left").select("city", "first", F.coalesce("root", "id").alias("hotspot"))
-    named = read_back(spark, hotspot, write_parquet(hotspot, f"{folder}/dense_hotspots"))
-
-    members = kinds.join(named, ["city", "first"]).groupBy("city", "hotspot").agg(
-        F.min("first").alias("first_case_id"), F.sum("n").alias("n_dense"))
-    reached = once.join(named.withColumnRenamed("first", "first_a"), ["city", "first_a"]).select("city", "hotspot", "first_b", "n_b").distinct()
-    reached = read_back(spark, reached, write_parquet(reached, f"{folder}/reached"))
-    sizes = reached.groupBy("city", "hotspot").agg(F.sum("n_b").alias("n_cases"))
-    inside = reached.select("city", "first_b", "n_b").distinct().groupBy("city").agg(F.sum("n_b").alias("inside"))
-    outside = totals.join(inside, "city", "left").select(
+    dense = counts.join(kinds.select("city", "kind"), "kind").join(F.broadcast(totals), "city").where(
+        (F.col("near") >= min_cases) & (F.col("near") >= min_share * F.col("in_city"))).select("kind", F.lit(True).alias("dense"))
+    dense = kept(dense, "dense_kinds")
+    flagged = places.join(dense, "kind", "left").select("city", "kind", "latitude", "longitude", "tile", F.coalesce("dense", F.lit(False)).alias("dense"))
+    tiles = kept(meet_nearby(flagged, radius, dense_tiles, "kind long, own_tile long, tile long"), "dense_tiles")
+
+    # A dense case links the tiles at all its places with those near them.
+    first_tile = Window.partitionBy("kind")
+    links = tiles.join(dense, "kind", "left_semi").withColumn("first_tile", F.min("own_tile").over(first_tile))
+    linked = components(links.select("first_tile", "tile").union(links.select("first_tile", "own_tile")).distinct())
+    reached = kept(tiles.join(linked.toDF("tile", "root"), "tile", "left").select(
+        "kind", F.coalesce("root", "tile").alias("hotspot")).distinct(), "reached")
+
+    # Everything dense near a dense case is in its own hotspot.
+    members = kinds.join(dense, "kind", "left_semi").join(reached, "kind")
+    named = members.groupBy("city", "hotspot").agg(F.min("first").alias("first_case_id"), F.sum("n").alias("n_dense"))
+    write_parquet(members.select("kind", "hotspot").join(named, "hotspot").select("kind", "first_case_id").join(cases, "kind").select(
+        "city", "case_id", "first_case_id"), f"{folder}/dense_cases")
+    sizes = kinds.select("kind", "n").join(reached, "kind").groupBy("hotspot").agg(F.sum("n").alias("n_cases"))
+    outside = kinds.join(reached, "kind", "left_anti").groupBy("city").agg(F.sum("n").alias("outside"))
+    scattered = totals.join(outside, "city", "left").select(
         "city", F.lit(None).cast("string").alias("first_case_id"), F.lit(0).cast("long").alias("n_dense"),
-        (F.col("in_city") - F.coalesce("inside", F.lit(0))).alias("n_cases"))
-    places_of = kinds.select("city", "places", "first").join(named, ["city", "first"]).join(members, ["city", "hotspot"])
-    write_parquet(cases.join(places_of, ["city", "places"]).select("city", "case_id", "first_case_id"), f"{folder}/dense_cases")
-    return members.join(sizes, ["city", "hotspot"]).select("city", "first_case_id", "n_dense", "n_cases").union(outside)
+        F.coalesce("outside", F.lit(0)).cast("long").alias("n_cases"))
+    return named.join(sizes, "hotspot").select("city", "first_case_id", "n_dense", "n_cases").union(scattered)
