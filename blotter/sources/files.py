@@ -164,6 +164,22 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def publish_version(df: DataFrame, root: str, version: int) -> None:
+    """Writes a whole table as one version below ``root`` and then makes it the current one.
+
+    Readers of :func:`read_current` find the version before until the new one
+    is complete.  Publishing the same version again replaces it.
+    """
+    write_parquet(df, f"{root}/rows/version={version}")
+    write_parquet(df.sparkSession.range(1), f"{root}/complete/version={version}")
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The latest complete version that :func:`publish_version` wrote."""
+    latest = spark.read.parquet(f"{root}/complete").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{root}/rows/version={latest}")
+
+
 def csv_sink(df: DataFrame, path: str, files: int | None = None) -> str:
     """Writes headed CSV, replacing earlier output; text is written untrimmed.
 

@@ -9,8 +9,8 @@ were read, so a restarted job neither loses nor double-counts a row.
 
 No watermark is set: incidents are often reported long after they occur,
 and a watermark on the occurrence date would drop those late reports.
-After every micro-batch the complete current counts replace the published
-table.
+After every micro-batch the complete current counts are published as a new
+version; readers (see :func:`blotter.sources.files.read_current`) always find a whole table.
 """
 
 from __future__ import annotations
@@ -19,22 +19,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from blotter.plans.curation import FEED_TABLES, THREE_CITY, Profile, enrich
 from blotter.sources import files
-from blotter.sources.feeds import FEEDS, FeedSpec, harmonize
+from blotter.sources.feeds import FEEDS, FeedSpec, harmonize, union_feeds
 
 GROUP = ["occurred_date", "city", "crime_category"]
 
 
+def arrived_schema(spark: SparkSession, spec: FeedSpec, folder: str) -> T.StructType:
+    """The columns of the Parquet files in a folder, or those of the feed as usually spelled if none has arrived."""
+    try:
+        return files.text_schema(spark.read.option("mergeSchema", True).parquet(folder).columns)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    return files.text_schema(spec.raw_columns)
+
+
 def feed_stream(spark: SparkSession, spec: FeedSpec, folder: str, fmt: str = "parquet",
                 schema: T.StructType | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly arrived files of one feed layout, as all-text rows.
 
-    For CSV the schema must list every column in file order; for Parquet the
-    feed spec's columns suffice.
+    For CSV the schema must list every column in file order.  For Parquet it is
+    taken from the files that lie there when the job starts, so columns may be
+    spelled as in any feed, and a feed that lacks one is refused.
     """
-    reader = spark.readStream.schema(schema or files.text_schema(spec.raw_columns)).format(fmt)
+    reader = spark.readStream.schema(schema or arrived_schema(spark, spec, folder)).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true").option("escape", '"')
     if max_files_per_trigger:
@@ -42,19 +54,20 @@ def feed_stream(spark: SparkSession, spec: FeedSpec, folder: str, fmt: str = "pa
     return reader.load(folder)
 
 
+def arriving_incidents(streams: list[tuple[FeedSpec, DataFrame]], profile: Profile = THREE_CITY) -> DataFrame:
+    """Labelled incidents of all feed streams."""
+    return enrich(union_feeds([harmonize(df, spec) for spec, df in streams]), profile)
+
+
 def daily_counts(streams: list[tuple[FeedSpec, DataFrame]], profile: Profile = THREE_CITY) -> DataFrame:
     """(occurred_date, city, crime_category, n) over the union of the feed streams."""
-    masters = [harmonize(df, spec) for spec, df in streams]
-    rows = masters[0]
-    for m in masters[1:]:
-        rows = rows.unionByName(m)
-    return enrich(rows, profile).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"))
+    return arriving_incidents(streams, profile).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"))
 
 
 def publish_table(table_path: str):
-    """foreachBatch sink replacing the published table with the complete current counts."""
+    """foreachBatch sink publishing the complete current counts as a new version."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        files.publish_version(batch, table_path, batch_id)
     return write
 
 
@@ -80,12 +93,16 @@ def start_live_counts(spark: SparkSession, landing: dict[str, str], checkpoint:
     return writer.start()
 
 
+def table_streams(spark: SparkSession, folder: str) -> list[tuple[FeedSpec, DataFrame]]:
+    """The feed tables of a folder where they lie, one file per source and step."""
+    tables = {source: f"{folder.rstrip('/')}/{{{','.join(names)}}}.parquet" for source, names in FEED_TABLES.items()}
+    return [(FEEDS[source], feed_stream(spark, FEEDS[source], path, max_files_per_trigger=1)) for source, path in tables.items()]
+
+
 def live_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Streams the feed tables of ``folder`` where they lie, one file per source and step; returns the counts."""
+    """Streams the feed tables of ``folder``; returns the counts."""
     run = files.run_folder(spark, "live_daily_counts")
-    tables = {source: f"{folder.rstrip('/')}/{{{','.join(names)}}}.parquet" for source, names in FEED_TABLES.items()}
-    streams = [(FEEDS[source], feed_stream(spark, FEEDS[source], path, max_files_per_trigger=1)) for source, path in tables.items()]
-    query = (daily_counts(streams).writeStream.outputMode("complete").option("checkpointLocation", f"{run}/checkpoint")
+    query = (daily_counts(table_streams(spark, folder)).writeStream.outputMode("complete").option("checkpointLocation", f"{run}/checkpoint")
              .foreachBatch(publish_table(f"{run}/daily_counts")).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/daily_counts")
+    return files.read_current(spark, f"{run}/daily_counts")
