@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import scalars
 from blotter.operators.graph import components
+from blotter.sources.files import read_back, run_folder, write_parquet
 
 
 def case_status_history(master: DataFrame) -> DataFrame:
@@ -99,6 +100,9 @@ def near_repeat_series(enriched: DataFrame, days: int = 7, cells_per_degree: int
     rows = enriched.where(usable).select(
         *offence, "case_id", F.floor(lat * cells_per_degree).alias("x"), F.floor(lon * cells_per_degree).alias("y"),
         "occurred_date").distinct()
+    # Everything below starts from these rows again and again, so the feeds are read for them once.
+    folder = run_folder(enriched.sparkSession, "near-repeats")
+    rows = read_back(enriched.sparkSession, rows, write_parquet(rows, f"{folder}/rows"))
     spots = rows.groupBy(*offence, *place).agg(F.min("case_id").alias("first"))
     together = rows.join(spots, [*offence, *place]).select(*offence, "case_id", F.col("first").alias("other"))
     # Each spot meets its own cell and the eight around it in one window per pair of cells.
@@ -112,7 +116,7 @@ def near_repeat_series(enriched: DataFrame, days: int = 7, cells_per_degree: int
         F.date_diff("occurred_date", "since") <= days).select(*offence, F.col("first").alias("case_id"), "other")
     links = together.union(followed).where("case_id != other").select(
         F.struct(*offence, "case_id").alias("a"), F.struct(*offence, F.col("other").alias("case_id")).alias("b"))
-    linked = components(links)
+    linked = components(read_back(enriched.sparkSession, links, write_parquet(links, f"{folder}/links")))
     members = linked.union(linked.select(F.col("root").alias("id"), "root").distinct()).select("id.*", F.col("root.case_id").alias("first_case_id"))
     return rows.join(members, [*offence, "case_id"]).groupBy(*offence, "first_case_id").agg(
         F.count_distinct("case_id").alias("n_cases"), F.min("occurred_date").alias("first_date"), F.max("occurred_date").alias("last_date"))
