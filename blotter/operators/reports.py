@@ -394,3 +394,35 @@ def span_cases(summaries: DataFrame) -> DataFrame:
     return counted.join(up_to.select(*group, F.col("year").alias("last_year"), "known"), [*group, "last_year"]).join(
         up_to.select(*group, F.col("year").alias("first_year"), "before"), [*group, "first_year"]).select(
         *group, "first_year", "last_year", "n_cases", F.greatest(F.lit(0), F.col("known") - F.col("before")).cast("long").alias("n_new"))
+
+
+def uncertain_time_peaks(complaints: DataFrame) -> DataFrame:
+    """(crime_category, day_name, hour, weight, n_started) when offences took place that are only known to lie between two times.
+
+    ``complaints`` has crime_category, the dates ``first_day`` and ``last_day``
+    and the clock texts ``first_time`` and ``last_time``.  Each row weighs 1,
+    spread evenly over its time span; without a readable later end all of it
+    falls on the start.  Rows without a readable start are left out.
+    """
+    def seconds(day: str, time: str) -> Column:
+        part = [F.substring(time, at, 2).try_cast("long") for at in (1, 4, 7)]
+        return F.when(F.col(time).rlike(scalars.CLOCK_PATTERN),
+                      F.unix_date(day) * F.lit(86400).cast("long") + part[0] * 3600 + part[1] * 60 + part[2])
+
+    week = 7 * 86400
+    spans = complaints.select("crime_category", seconds("first_day", "first_time").alias("start"), seconds("last_day", "last_time").alias("end")).where(
+        "start IS NOT NULL").withColumn("length", F.greatest(F.lit(0), F.coalesce(F.col("end") - F.col("start"), F.lit(0))))
+    # Whole weeks fall on all hours alike; only the rest is followed hour by hour.
+    rest = F.col("start") + F.col("length") % week
+    followed = F.transform(F.sequence(F.floor(F.col("start") / 3600), F.floor(rest / 3600)), lambda at: F.struct(
+        at.alias("at"), F.when(F.col("length") == 0, 1.0).otherwise(
+            (F.least(rest, (at + 1) * 3600) - F.greatest("start", at * 3600)) / F.col("length")).alias("weight"),
+        (at == F.floor(F.col("start") / 3600)).cast("long").alias("started")))
+    weeks = F.floor(F.col("length") / week)
+    whole = F.when(weeks > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.lit(167).cast("long")), lambda at: F.struct(
+        at.alias("at"), (weeks * 3600 / F.col("length")).alias("weight"), F.lit(0).cast("long").alias("started"))))
+    slots = spans.select("crime_category", F.inline(F.concat(followed, F.coalesce(whole, F.slice(followed, 1, 0))))).groupBy(
+        "crime_category", F.pmod("at", F.lit(168)).alias("at")).agg(F.sum("weight").alias("weight"), F.sum("started").alias("n_started"))
+    return slots.where("weight > 0").select(
+        "crime_category", scalars.day_name(F.date_from_unix_date(F.floor(F.col("at") / 24).cast("int"))).alias("day_name"),
+        (F.col("at") % 24).cast("int").alias("hour"), "weight", "n_started")

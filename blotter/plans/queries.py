@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import rules, scalars
 from blotter.functions.reuse import built_once
-from blotter.operators import casework, dedupe, explore, hotspots, planning, quality, reports, spelling, star
+from blotter.operators import casework, dedupe, explore, hotspots, planning, quality, release, reports, spelling, star
 from blotter.plans import jobs, star_loads
 from blotter.plans.curation import (FEED_TABLES, THREE_CITY, TWO_CITY, curated_columns, enrich,
                                     master_from_folder, occurred_time, read_feeds)
@@ -614,3 +614,16 @@ def dashboard_span_cases(spark: SparkSession, folder: str) -> DataFrame:
     out = files.run_folder(spark, "dashboard_span_cases")
     summaries = reports.case_summaries(_enriched(spark, folder))
     return reports.span_cases(files.read_back(spark, summaries, files.write_parquet(summaries, f"{out}/summaries")))
+
+
+def public_incident_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident figures for the public in groups of at least ten cases, as finely as that allows."""
+    return release.public_release(_enriched(spark, folder), files.run_folder(spark, "public_incident_release"))
+
+
+def uncertain_time_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of the week in which east-coast offences took place, those between two times spread over the span."""
+    return reports.uncertain_time_peaks(_feed(spark, folder, NY).select(
+        rules.crime_category(F.col("OFNS_DESC")).alias("crime_category"),
+        scalars.report_date(F.col("CMPLNT_FR_DT")).alias("first_day"), F.col("CMPLNT_FR_TM").alias("first_time"),
+        scalars.parse_us_date(F.col("CMPLNT_TO_DT")).alias("last_day"), F.col("CMPLNT_TO_TM").alias("last_time")))
