@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import rules, scalars
 from blotter.functions.reuse import built_once
-from blotter.operators import casework, dedupe, explore, hotspots, planning, quality, release, reports, spelling, star
+from blotter.operators import casework, dedupe, double_filing, explore, hotspots, planning, quality, release, reports, spelling, star
 from blotter.plans import jobs, star_loads
 from blotter.plans.curation import (FEED_TABLES, THREE_CITY, TWO_CITY, curated_columns, enrich,
                                     master_from_folder, occurred_time, read_feeds)
@@ -627,3 +627,8 @@ def uncertain_time_peaks(spark: SparkSession, folder: str) -> DataFrame:
         rules.crime_category(F.col("OFNS_DESC")).alias("crime_category"),
         scalars.report_date(F.col("CMPLNT_FR_DT")).alias("first_day"), F.col("CMPLNT_FR_TM").alias("first_time"),
         scalars.parse_us_date(F.col("CMPLNT_TO_DT")).alias("last_day"), F.col("CMPLNT_TO_TM").alias("last_time")))
+
+
+def same_event_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of cases of one source that more likely than not are one event filed twice."""
+    return double_filing.same_event_cases(_enriched(spark, folder), files.run_folder(spark, "same_event_cases"))
