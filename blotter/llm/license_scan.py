@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.license_texts import LICENSES, TITLES
+from blotter.llm.license_texts import LICENSES, TITLES, long_licenses
 from blotter.sources.files import read_table
 
 #: Spellings that count as equal in licence texts.
@@ -60,7 +60,7 @@ def digests(parts: DataFrame) -> DataFrame:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Digest and identifier of each known licence text and notice."""
     titled = [(name, f"{title}\n{text}") for name, text in LICENSES if "\n" in text for title in TITLES.get(name, [])]
-    texts = spark.createDataFrame([*LICENSES, *titled], "license string, part string")
+    texts = spark.createDataFrame([*LICENSES, *titled, *long_licenses()], "license string, part string")
     return digests(texts.withColumn("part", in_one_line(folded(F.col("part"))))).groupBy("digest").agg(F.min("license").alias("license"))
 
 

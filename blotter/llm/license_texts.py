@@ -1,4 +1,9 @@
-"""Texts of short public licences and the usual one-line licence notices, by SPDX identifier."""
+"""Texts of public licences and the usual one-line licence notices, by SPDX identifier.
+
+Long licences are files in the folder `licenses`, named by their identifier.
+"""
+
+from importlib.resources import files
 
 _WARRANTY_MIT = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
 TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
@@ -78,3 +83,17 @@ TITLES = {
     "Zlib": ["zlib License", "The zlib/libpng License"],
 }
 """Headings under which licence files give a whole licence."""
+
+APPENDIX = "END OF TERMS AND CONDITIONS"
+"""What follows this line tells how to use a licence; many copies leave it out."""
+
+
+def long_licenses() -> list[tuple[str, str]]:
+    """Identifier and text of each long licence, with its appendix and, where it has one, also without."""
+    out = []
+    for file in (files(__package__) / "licenses").iterdir():
+        if file.name.endswith(".txt"):
+            text = file.read_text(encoding="utf-8")
+            terms, line, _ = text.partition(APPENDIX)
+            out += [(file.name.removesuffix(".txt"), part) for part in {text, terms, terms + line}]
+    return sorted(out)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.decontamination import contamination, decontaminate, word_hits
 from blotter.llm.license_scan import find_licenses, known_licenses
-from blotter.llm.license_texts import LICENSES
+from blotter.llm.license_texts import LICENSES, long_licenses
 from blotter.llm.quality_rules import COUNTS, judged, keep_good_documents, learn_rules, text_statistics
 from tests.llm.texts import DOCUMENTS, odd_rows, prose
 
@@ -88,3 +88,13 @@ def test_licenses_are_found_in_any_typography(spark):
         (5, "The MIT License (MIT)\n\nCopyright © 2021 Nobody\nAll rights reserved.\n\n" + mit)], "doc_id long, text string")
     assert {(r.doc_id, r.line, r.license) for r in find_licenses(docs, known_licenses(spark)).collect()} == {
         (1, None, "MIT"), (2, 2, "MIT"), (4, None, "MIT"), (5, None, "MIT")}
+
+
+def test_long_licenses_are_found_whole_but_not_in_part(spark):
+    texts = long_licenses()
+    assert {name for name, _ in texts} == {
+        "Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"}
+    rows = [(k, "\n".join(f" * {line.upper()}  " for line in text.splitlines())) for k, (_, text) in enumerate(texts)] + [
+        (1000 + k, text[:len(text) // 2]) for k, (_, text) in enumerate(texts)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known_licenses(spark)).where("line IS NULL")
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == [(k, name) for k, (name, _) in enumerate(texts)]
