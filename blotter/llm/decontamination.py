@@ -5,6 +5,10 @@ broadcast to the scan of the documents.  Each window of a document is looked
 up by its hash and then compared word by word, so a hit is never a collision.
 Shorter benchmark texts are one window of their own length.
 
+The windows of a benchmark too large to broadcast are joined by a shuffle that
+carries only hashes and places.  The few hits then return to their documents,
+where a second hash, taken from the words there, confirms them.
+
 Words are runs of letters and digits, with A-Z in lower case; texts without
 words, null ones included, neither hit nor are hit.  Rows that share an id
 are told apart by their text; equal rows get equal results.  Null item ids
@@ -63,8 +67,6 @@ def word_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lengths = sorted(r[0] for r in windows.select("length").distinct().collect()) or [WINDOW]
     windows = windows.select("window", "items", F.coalesce(*[
         F.when(F.col("length") == n, window_hash("window", F.lit(0), n)) for n in lengths], F.lit(0)).alias("hash"))
-    if size <= BROADCAST_CHARS:
-        windows = F.broadcast(windows)
     # Each row holds only the words of its block, however long the text is.
     last = F.size("words") - lengths[0]
     blocks = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words")).select(
@@ -75,14 +77,38 @@ def word_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hashes = [F.struct(F.lit(n).alias("length"), window_hash("block", F.col("i"), n).alias("hash")) for n in lengths]
     keyed = placed.select("*", F.inline(F.array(*hashes))) if len(lengths) > 1 else placed.select(
         "*", hashes[0]["length"].alias("length"), hashes[0]["hash"].alias("hash"))
+    if size > BROADCAST_CHARS:
+        return hit_places(confirmed_hits(docs, keyed, windows))
     # Comparing inside the aggregate keeps the join on the hash alone.
     same = F.slice("block", F.col("i") + 1, F.col("length")) == F.col("window")
-    hits = keyed.join(windows, "hash").groupBy("doc_id", "text_hash").agg(
+    hits = keyed.join(F.broadcast(windows), "hash").groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.when(same, F.struct((F.col("first") + F.col("i")).alias("i"), "length"))).alias("found"),
-        F.collect_set(F.when(same, F.col("items"))).alias("items")).where(F.size("found") > 0)
+        F.collect_set(F.when(same, F.col("items"))).alias("items"))
+    return hit_places(hits)
+
+
+def confirmed_hits(docs: DataFrame, keyed: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per document: doc_id, text_hash, `found` (structs of place and length) and `items` (arrays) of equal windows."""
+    def check(window: Column) -> Column:
+        return F.xxhash64(F.lit("check"), window)
+
+    places = keyed.select("doc_id", "text_hash", (F.col("first") + F.col("i")).alias("i"), "length", "hash")
+    near = places.join(windows.select("hash", "items", check(F.col("window")).alias("check")), "hash").groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("i", "length", "check", "items")).alias("near"))
+    texts = docs.select(F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"), "text")
+    # Equal rows have equal hits, so one of them is enough.
+    found = near.join(texts, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash"))).dropDuplicates(
+        ["doc_id", "text_hash"]).select("doc_id", "text_hash", "near", words(F.col("text")).alias("words"))
+    same = F.filter("near", lambda w: check(F.slice("words", w["i"] + 1, w["length"])) == w["check"])
+    return found.select("doc_id", "text_hash", same.alias("same")).select(
+        "doc_id", "text_hash", F.transform("same", lambda w: F.struct(w["i"], w["length"])).alias("found"), F.col("same.items").alias("items"))
+
+
+def hit_places(hits: DataFrame) -> DataFrame:
+    """The places and items of hits in order; documents without any go."""
     places = F.flatten(F.transform("found", lambda w: F.sequence(w["i"], w["i"] + w["length"] - 1)))
-    return hits.select("doc_id", "text_hash", F.sort_array(F.array_distinct(places)).alias("hit"),
-                       F.sort_array(F.array_distinct(F.flatten("items"))).alias("items"))
+    return hits.where(F.size("found") > 0).select("doc_id", "text_hash", F.sort_array(F.array_distinct(places)).alias("hit"),
+                                                   F.sort_array(F.array_distinct(F.flatten("items"))).alias("items"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

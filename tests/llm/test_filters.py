@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.llm import decontamination
 from blotter.llm.decontamination import contamination, decontaminate, word_hits
 from blotter.llm.license_scan import find_licenses, known_licenses
 from blotter.llm.license_texts import LICENSES, long_licenses
@@ -52,7 +55,34 @@ def test_texts_without_words_pass_by_learned_rules(spark):
     assert len(kept - {*range(300)}) <= 3 and len(kept) >= 290 and not kept & {600, 601, 602}
 
 
-def test_decontamination(spark):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def any_benchmark_size(request, monkeypatch):
+    """Runs a test with the join for small benchmarks and again with that for large ones."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(decontamination, "BROADCAST_CHARS", -1)
+
+
+def test_hits_equal_those_of_comparing_all_windows(spark, any_benchmark_size):
+    pick = random.Random(4)
+    items = [(k, " ".join(pick.choices("ab", k=pick.choice([3, 12, 13, 14, 30])))) for k in range(12)]
+    docs = [(k, " ".join(pick.choices("abc" if k % 2 else "ab", k=pick.randrange(1, 300)))) for k in range(60)] + [(60, items[0][1])] * 2
+    expected = set()
+    for key, text in docs:
+        own, hit, found = text.split(), set(), set()
+        for name, item in items:
+            other = item.split()
+            n = min(13, len(other))
+            windows = {tuple(other[i:i + n]) for i in range(len(other) - n + 1)}
+            starts = [i for i in range(len(own) - n + 1) if tuple(own[i:i + n]) in windows]
+            hit |= {i + j for i in starts for j in range(n)}
+            found |= {str(name)} if starts else set()
+        if hit:
+            expected.add((key, tuple(sorted(hit)), tuple(sorted(found))))
+    got = word_hits(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(got) == len(expected) and {(r.doc_id, tuple(r.hit), tuple(r["items"])) for r in got} == expected
+
+
+def test_decontamination(spark, any_benchmark_size):
     item, short = prose(1, 40), "Only four Words here!"
     benchmark = spark.createDataFrame([(10, item), (2, item), (3, "only FOUR words, here"), (4, None), (5, "!?"), (None, prose(2, 20))],
                                       "item_id long, text string")
@@ -70,7 +100,7 @@ def test_decontamination(spark):
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
-def test_odd_and_empty_tables(spark, rows):
+def test_odd_and_empty_tables(spark, rows, any_benchmark_size):
     docs = spark.createDataFrame(rows, DOCUMENTS)
     for items in ([], [(1, "one word")]):
         benchmark = spark.createDataFrame(items, "item_id long, text string")
