@@ -15,6 +15,8 @@ version; readers (see :func:`blotter.sources.files.read_current`) always find a
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,8 @@ from blotter.sources import files
 from blotter.sources.feeds import FEEDS, FeedSpec, harmonize, union_feeds
 
 GROUP = ["occurred_date", "city", "crime_category"]
+#: Files that already wait are read in so many steps at most, as every step publishes a whole table.
+STEPS = 8
 
 
 def arrived_schema(spark: SparkSession, spec: FeedSpec, folder: str) -> T.StructType:
@@ -94,9 +98,13 @@ def start_live_counts(spark: SparkSession, landing: dict[str, str], checkpoint:
 
 
 def table_streams(spark: SparkSession, folder: str) -> list[tuple[FeedSpec, DataFrame]]:
-    """The feed tables of a folder where they lie, one file per source and step."""
-    tables = {source: f"{folder.rstrip('/')}/{{{','.join(names)}}}.parquet" for source, names in FEED_TABLES.items()}
-    return [(FEEDS[source], feed_stream(spark, FEEDS[source], path, max_files_per_trigger=1)) for source, path in tables.items()]
+    """The feed tables of a folder where they lie, read file by file or, where there are many, in `STEPS` steps."""
+    streams = []
+    for source, names in FEED_TABLES.items():
+        path = f"{folder.rstrip('/')}/{{{','.join(names)}}}.parquet"
+        waiting = len(spark.read.parquet(path).inputFiles())
+        streams.append((FEEDS[source], feed_stream(spark, FEEDS[source], path, max_files_per_trigger=math.ceil(waiting / STEPS))))
+    return streams
 
 
 def live_daily_counts(spark: SparkSession, folder: str) -> DataFrame:

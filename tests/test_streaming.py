@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blotter.plans.curation import FEED_TABLES, enrich, master_from_folder
 from blotter.sources import files
 from blotter.sources.feeds import FEEDS
-from blotter.streaming.live import GROUP, arriving_incidents, feed_stream, start_live_counts
+from blotter.streaming.live import GROUP, STEPS, arriving_incidents, feed_stream, start_live_counts, table_streams
 from blotter.streaming.surges import cases_by_day, publish_alerts, start_surge_alerts, surge_alerts
 from tests.conftest import assert_same_rows, rows_of_spark
 
@@ -66,6 +66,17 @@ def test_columns_are_found_as_they_are_spelled(spark, small, tmp_path):
         start_live_counts(spark, {"lapd": str(tmp_path / "lacking")}, str(tmp_path / "cp2"), str(tmp_path / "none"))
 
 
+def test_many_waiting_files_take_few_steps(spark, small, tmp_path):
+    for source, tables in FEED_TABLES.items():
+        for table in tables:
+            files.read_feed_table(spark, small, table).repartition(2 * STEPS + 1 if table == "chi_incidents" else 1).write.parquet(f"{tmp_path}/{table}.parquet")
+    steps = []
+    incidents = arriving_incidents(table_streams(spark, str(tmp_path))).select("case_id")
+    incidents.writeStream.option("checkpointLocation", f"{tmp_path}/cp").foreachBatch(
+        lambda batch, _: steps.append(batch.count())).trigger(availableNow=True).start().awaitTermination()
+    assert 1 < len(steps) <= STEPS and sum(steps) == master_from_folder(spark, small).count()
+
+
 def test_surges_by_definition(spark):
     """Made-up counts: each day is compared with the 28 days before it."""
     pick, day = random.Random(3), dt.date(2024, 1, 1)
