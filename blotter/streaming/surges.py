@@ -54,9 +54,12 @@ def publish_alerts(root: str):
         for name, schema in (("cases/batch=-1/month=none", CASES), ("counts/batch=-1", COUNTS)):
             files.write_parquet(spark.createDataFrame([], schema).drop("batch", "month"), f"{root}/{name}")
         arrived = cases_by_day(batch).withColumn("month", F.date_format("report_date", "yyyy-MM"))
-        earlier = spark.read.schema(CASES).parquet(f"{root}/cases").where(F.col("batch") < batch_id).drop("batch")
+        arrived = files.read_back(spark, arrived, files.write_parquet(arrived, f"{root}/arrived/batch={batch_id}"))
+        months = [row.month for row in arrived.select("month").distinct().collect()]
+        earlier = spark.read.schema(CASES).parquet(f"{root}/cases").where((F.col("batch") < batch_id) & F.col("month").isin(months))
         new = f"{root}/cases/batch={batch_id}"
-        files.write_parquet(arrived.join(earlier, arrived.columns, "left_anti"), new, ["month"])
+        # A month goes to few tasks, or else each task would write a file for every month.
+        files.write_parquet(arrived.join(earlier, arrived.drop("month").columns, "left_anti").hint("rebalance", "month"), new, ["month"])
         added = spark.read.schema(CASES).parquet(new).groupBy(*AREA, "report_date").agg(F.count("*").alias("n"))
         files.write_parquet(added, f"{root}/counts/batch={batch_id}")
         daily = spark.read.schema(COUNTS).parquet(f"{root}/counts").where(F.col("batch") <= batch_id).groupBy(
@@ -70,12 +73,13 @@ def start_surge_alerts(incidents: DataFrame, root: str, available_now: bool = Tr
 
     ``available_now`` reads what has arrived and stops; otherwise the job runs until stopped.
     """
-    writer = incidents.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(publish_alerts(root))
+    # Batches are computed with all columns that the stream has.
+    writer = incidents.select(*AREA, "report_date", "case_id").writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(publish_alerts(root))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def live_surge_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Streams the feed tables of ``folder`` file by file; returns the alerts that stand in the end."""
+    """Streams the feed tables of ``folder`` step by step; returns the alerts that stand in the end."""
     root = files.run_folder(spark, "live_surge_alerts")
     start_surge_alerts(arriving_incidents(table_streams(spark, folder)), root).awaitTermination()
     return files.read_current(spark, f"{root}/alerts")

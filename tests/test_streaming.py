@@ -105,3 +105,13 @@ def test_alerts_survive_restarts_repeats_and_late_rows(spark, odd, tmp_path):
     assert_same_rows(rows_of_spark(files.read_current(spark, f"{root}/alerts")), rows_of_spark(expected))
     publish_alerts(root)(batch, 2)
     assert_same_rows(rows_of_spark(files.read_current(spark, f"{root}/alerts")), rows_of_spark(expected))
+
+
+def test_stored_cases_take_one_file_a_month(spark, tmp_path):
+    cases = spark.range(4000).selectExpr("'C' AS city", "'a' AS area_name", "date_add(DATE'2024-01-01', int(id % 90)) AS report_date", "string(id) AS case_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        publish_alerts(str(tmp_path))(cases, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len([*tmp_path.glob("cases/batch=0/month=*/*.parquet")]) == 3
