@@ -19,10 +19,18 @@ PATTERNS = {
 }
 
 
-def fits(text: Column, kind: str) -> Column:
-    """Whether a text is a value of a type; null for null."""
-    found = text.rlike(PATTERNS[kind])
-    return F.when(found, text.try_cast("bigint").isNotNull()).otherwise(found) if kind == "bigint" else found
+#: The bit of each type that a value can have; numbers count as the narrowest that holds them.
+BITS = {"boolean": 1, "bigint": 2, "double": 4, "string": 8}
+
+
+def type_bit(text: Column) -> Column:
+    """The bit in :data:`BITS` of the first type that a text is a value of; null for null."""
+    # Plain comparisons spare most texts the patterns: numbers start with a minus or digit, and 'false' has five letters.
+    whole = F.when(text.try_cast("bigint").isNotNull(), BITS["bigint"]).otherwise(BITS["double"])
+    number = F.when(text.rlike(PATTERNS["bigint"]), whole).when(text.rlike(PATTERNS["double"]), BITS["double"])
+    truth = F.when(text.rlike(PATTERNS["boolean"]), BITS["boolean"])
+    found = F.when((text >= "-") & (text < ":"), number).when(F.octet_length(text) <= 5, truth)
+    return F.when(text.isNotNull(), F.coalesce(found, F.lit(BITS["string"])))
 
 
 def column_types(text: DataFrame) -> DataFrame:
@@ -34,9 +42,9 @@ def column_types(text: DataFrame) -> DataFrame:
     """
     def summary(name: str) -> Column:
         value = F.col(f"`{name}`")
-        kind = F.lit("string")
-        for wider in reversed(PATTERNS):
-            kind = F.when(F.bool_and(fits(value, wider)), wider).otherwise(kind)
+        found = F.bit_or(type_bit(value))
+        kind = F.when(found == BITS["boolean"], "boolean").when(found == BITS["bigint"], "bigint").when(
+            found.isin(BITS["double"], BITS["double"] | BITS["bigint"]), "double").otherwise("string")
         return F.struct(F.lit(name).alias("column"), kind.alias("type"), F.count(value).alias("n_values"))
 
     return text.agg(F.array(*map(summary, text.columns)).alias("columns")).select(F.inline("columns"))

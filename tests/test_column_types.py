@@ -12,6 +12,7 @@ COLUMNS = {
     "decimal": ["0.5", "-3", "1.0E-5"], "exponent": ["2E7", "1", "0"], "code": ["0942", "1", "2"], "minus_zero": ["-01", "1", "2"],
     "padded": ["007.5", "1", "2"], "spaced": [" 1", "2", "3"], "empty": ["", "1", None], "nothing": [None, None, None],
     "mixed": ["true", "1", None], "line": ["1\n", "2", "3"], "digits": ["١", "2", "3"], "a.b": ["1", None, None],
+    "sign": ["-", "1", "2"], "plus": ["+1", "2", "3"], "point": [".5", "1", "2"], "colon": ["1", "2", ":3"], "longer": ["true", "falsely", None],
 }
 
 
