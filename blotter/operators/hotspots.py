@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -194,17 +196,27 @@ def near_repeat_risk(enriched: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     schema = ("city string, crime_category string, cell_lat long, cell_lon long, n long, background double, echo double, "
               "decay double, expected double")
 
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.assign(day=rows.days_ago.max() - rows.days_ago).sort_values([*CELL, "day"])
-        until = int(rows.days_ago.max()) + 1
-        cell = rows.groupby(CELL).ngroup().to_numpy()
-        day, n = rows.day.to_numpy(dtype=np.int64), rows.n.to_numpy(dtype=np.float64)
+    def fit(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by([(name, "ascending") for name in CELL])
+        days, counts = (cells[name].combine_chunks() for name in ("day", "n"))
+        cell = np.repeat(np.arange(len(cells), dtype=np.int32), pc.list_value_length(days).to_numpy(zero_copy_only=False))
+        day, n = days.flatten().to_numpy(), counts.flatten().to_numpy().astype(np.float64)
+        until = 1 - int(day.min())
+        day = day - day.min()
         background, echo, decay = fit_repeats(cell, day, n, until)
-        cells = rows.groupby([*GROUP, *CELL], as_index=False, dropna=False).agg(n=("n", "sum"))
-        return cells.assign(background=background, echo=echo, decay=decay,
-                            expected=background * cells.n / n.sum() + echo * echoes(cell, day, n, decay, until)[1])
-
-    return cell_days(enriched, as_of).groupBy(*GROUP).applyInPandas(fit, schema)
+        total = np.bincount(cell, n)
+        expected = background * total / n.sum() + echo * echoes(cell, day, n, decay, until)[1]
+        found = {"n": total.astype(np.int64), **{name: np.full(len(cells), value) for name, value in (
+            ("background", background), ("echo", echo), ("decay", decay))}, "expected": expected}
+        return pa.table({**{name: cells[name] for name in (*GROUP, *CELL)}, **found})
+
+    # A cell's days come as two short-typed lists, as a task holds all of a group at once.
+    day = F.struct((-F.col("days_ago")).cast("int").alias("day"), F.col("n").cast("int").alias("n"))
+    cells = cell_days(enriched, as_of).groupBy(*GROUP, *CELL).agg(F.sort_array(F.collect_list(day)).alias("days")).select(
+        *GROUP, *CELL, "days.day", "days.n")
+    # The lists are small, but fitting takes long, so groups are not to gather in few tasks.
+    tasks = 2 * enriched.sparkSession.sparkContext.defaultParallelism
+    return cells.repartition(tasks, *GROUP).groupBy(*GROUP).applyInArrow(fit, schema)
 
 
 def meet_nearby(places: DataFrame, radius: float, reduce: Callable, schema: str) -> DataFrame:
