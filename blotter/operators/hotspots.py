@@ -219,53 +219,224 @@ def near_repeat_risk(enriched: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     return cells.repartition(tasks, *GROUP).groupBy(*GROUP).applyInArrow(fit, schema)
 
 
+def on_globe(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
+    """Points in metres from the centre of the Earth, one column each."""
+    lat, lon = np.radians(latitude), np.radians(longitude)
+    return EARTH_RADIUS * np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+class Places:
+    """Places on one part of the globe, to tell which of them have enough around.
+
+    They are laid on a plane that touches the globe amid them and counted by the
+    squares of a grid.  Whole squares settle what lies clearly within the radius
+    of a place or beyond it, so only places near the rim are measured one by one.
+    """
+
+    def __init__(self, latitude: np.ndarray, longitude: np.ndarray, radius: float) -> None:
+        self.at = on_globe(latitude, longitude)
+        self.reach = 2 * EARTH_RADIUS * np.sin(min(radius / EARTH_RADIUS, np.pi) / 2)
+        up = self.at.mean(axis=1)
+        axes = np.linalg.svd(up[None])[2]
+        height, *self.flat = axes @ self.at
+        # A distance on the plane is shorter than the real one, but at most by this factor.
+        lowest = np.abs(height).min() / EARTH_RADIUS if (height > 0).all() or (height < 0).all() else 0.0
+        self.shrink = lowest * (1 - 1e-9)
+
+    def near(self, at: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether each point of the globe has the place named beside it within the radius."""
+        return sum((point - axis[others]) ** 2 for point, axis in zip(at, self.at)) <= self.reach ** 2
+
+    def pairs(self, asked: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of an asked place and another one within the radius, in parts that hold all pairs of a place."""
+        grid = Grid(self, others, 8)
+        for part, place, other in grid.rim(asked, whole=True):
+            near = self.near(self.at[:, asked[part][place]], other)
+            yield asked[part][place[near]], other[near]
+
+    def enough(self, asked: np.ndarray, others: np.ndarray, weight: np.ndarray, need: float) -> np.ndarray:
+        """Whether the others within the radius of each asked place weigh at least `need` together."""
+        found = np.zeros(len(asked), dtype=bool)
+        left, fine = np.arange(len(asked)), 8
+        while len(left) and len(others):
+            grid = Grid(self, others, fine)
+            inside, touched = grid.bounds(asked[left], weight)
+            found[left[inside >= need]] = True
+            open_ = (inside < need) & (touched >= need)
+            left, inside = left[open_], inside[open_]
+            # Finer squares pay until most hold a few places only.
+            if fine >= 128 or len(others) <= 4 * grid.filled:
+                for part, place, other in grid.rim(asked[left]):
+                    near = self.near(self.at[:, asked[left[part]][place]], other)
+                    more = np.bincount(place[near], weight[other[near]], minlength=len(left[part]))
+                    found[left[part]] = inside[part] + more >= need
+                break
+            fine *= 4
+        return found
+
+
+class Grid:
+    """Some places by the squares of a grid, `fine` of them to a radius."""
+
+    def __init__(self, places: Places, members: np.ndarray, fine: int) -> None:
+        self.places, self.side = places, places.reach / fine
+        self.low = [axis[members].min() if len(members) else 0.0 for axis in places.flat]
+        row, col = self.squares(members)
+        self.rows, self.cols = (int(v.max(initial=0)) + 1 for v in (row, col))
+        square = row * self.cols + col
+        order = np.argsort(square, kind="stable")
+        self.members = members[order]
+        held = np.bincount(square, minlength=self.rows * self.cols)
+        self.filled = np.count_nonzero(held)
+        self.starts = np.concatenate([[0], np.cumsum(held)])
+        away = np.arange(-fine - 1, fine + 2)
+        closest, farthest = np.maximum(np.abs(away) - 1, 0), np.abs(away) + 1
+        # Squares of a row that may hold something within the radius, and those that lie within it as a whole.
+        self.away = away
+        self.touched = np.floor(np.sqrt(fine ** 2 - closest ** 2) + 1e-6).astype(np.int64) + 1
+        whole = (fine * places.shrink) ** 2 - farthest ** 2
+        self.inside = np.where(whole >= 1, np.floor(np.sqrt(np.maximum(whole, 0)) - 1e-6), 0).astype(np.int64) - 1
+
+    def squares(self, of: np.ndarray) -> tuple[np.ndarray, ...]:
+        return tuple(np.floor((axis[of] - low) / self.side).astype(np.int64) for axis, low in zip(self.places.flat, self.low))
+
+    def span(self, row: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the members in squares first to last of a row start and end."""
+        on = (row >= 0) & (row < self.rows) & (last >= first)
+        base = np.where(on, row, 0) * self.cols
+        start, end = (self.starts[base + np.clip(v, 0, self.cols)] for v in (first, last + 1))
+        return start, np.where(on, end, start)
+
+    def bounds(self, asked: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weight that surely lies within the radius of each asked place, and that may lie there."""
+        row, col = self.squares(asked)
+        low = col.min(initial=0)
+        wide = col.max(initial=0) - low + 1
+        square, place = np.unique(row * wide + col - low, return_inverse=True)
+        row, col = square // wide, square % wide + low
+        running = np.concatenate([[0], np.cumsum(weight[self.members])])
+        sums = []
+        for reach in (self.inside, self.touched):
+            total = np.zeros(len(square), dtype=running.dtype)
+            for away, across in zip(self.away, reach):
+                start, end = self.span(row + away, col - across, col + across)
+                total += running[end] - running[start]
+            sums.append(total[place])
+        return sums[0], sums[1]
+
+    def rim(self, asked: np.ndarray, whole: bool = False) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Members to be measured for parts of the asked places: the part, numbers in it, and a member for each.
+
+        They are those that may be within the radius, without those surely there unless `whole`.
+        """
+        inside = np.full_like(self.inside, -1) if whole else self.inside
+        at, step = 0, 64
+        while at < len(asked):
+            part = slice(at, at + step)
+            row, col = (v[:, None] for v in self.squares(asked[part]))
+            # Left and right of what is surely inside; where nothing is, the left part has the middle.
+            left = self.span(row + self.away, col - self.touched, np.where(inside < 0, col, col - inside - 1))
+            right = self.span(row + self.away, col + np.maximum(inside, 0) + 1, col + self.touched)
+            start, end = (np.concatenate([a, b], axis=1).ravel() for a, b in zip(left, right))
+            length = end - start
+            place = np.repeat(np.arange(len(length)) // (2 * len(self.away)), length)
+            before = np.cumsum(length) - length
+            yield part, place, self.members[np.arange(len(place)) + np.repeat(start - before, length)]
+            # As many places at a time as make about a million pairs.
+            at, step = at + step, int(np.clip(step * 1_000_000 / max(len(place), len(length)), 1, 4 * step))
+
+
 def meet_nearby(places: DataFrame, radius: float, reduce: Callable, schema: str) -> DataFrame:
-    """What `reduce` makes of each place and all places of its city at most `radius` metres away.
+    """What `reduce` makes of the places in each cube eight radii wide, given those around it too.
 
-    A task gets the places of a cube twelve radii wide and those around it, so it
-    works at any latitude.  `reduce` gets the rows by latitude, the numbers of
-    some rows in the cube, a slice of rows, and which of these are near which.
+    Cubes work at any latitude.  `reduce` gets the rows as columns by name, with
+    `own` for those in the cube, and as :class:`Places`.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    wide = 12 * radius
+    wide = 8 * radius
     placed = places
     for axis, value in zip("xyz", (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))):
         low, high = (F.floor((value * EARTH_RADIUS + off) / wide) for off in (-radius, radius))
         placed = placed.withColumns({f"_{axis}": F.floor(value * EARTH_RADIUS / wide), axis: F.explode(F.sequence(low, high))})
     placed = placed.withColumn("own", F.expr("x = _x AND y = _y AND z = _z")).drop("_x", "_y", "_z")
-    reach = float(np.degrees(radius / EARTH_RADIUS)) * (1 + 1e-9)
-
-    def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("latitude", ignore_index=True)
-        own, degrees = np.flatnonzero(rows.own), rows.latitude.to_numpy()
-        y, x = np.radians(degrees), np.radians(rows.longitude.to_numpy())
-        found = [reduce(rows.iloc[:0], own[:0], slice(0, 0), np.zeros((0, 0), dtype=bool))]
-        for at in range(0, len(own), 256):
-            block = own[at:at + 256]
-            around = slice(*np.searchsorted(degrees, [degrees[block[0]] - reach, degrees[block[-1]] + reach]))
-            across = (np.sin((y[around] - y[block, None]) / 2) ** 2 + np.cos(y[block, None]) * np.cos(y[around])
-                      * np.sin((x[around] - x[block, None]) / 2) ** 2)
-            found.append(reduce(rows, block, around, 2 * EARTH_RADIUS * np.arcsin(np.minimum(1, np.sqrt(across))) <= radius))
-        return pd.concat(found, ignore_index=True)
 
-    return placed.groupBy("city", "x", "y", "z").applyInPandas(meet, schema)
+    def meet(rows: pa.Table) -> pa.Table:
+        lat, lon = (rows[name].to_numpy() for name in ("latitude", "longitude"))
+        return reduce(rows, Places(lat, lon, radius))
 
+    return placed.groupBy("city", "x", "y", "z").applyInArrow(meet, schema)
 
-def count_nearby(rows: pd.DataFrame, block: np.ndarray, around: slice, near: np.ndarray) -> pd.DataFrame:
-    """Cases near each place: their number, or one by one where a case with several places could count twice."""
-    kind, n, several = (rows[name].to_numpy() for name in ("kind", "n", "several"))
-    apart = near & (several[block, None] | several[around])
-    here, there = np.nonzero(apart)
-    together = pd.DataFrame({"kind": kind[block], "other": kind[block], "n": ((near & ~apart) * n[around]).sum(axis=1), "alone": False})
-    single = pd.DataFrame({"kind": kind[block[here]], "other": kind[around][there], "n": n[around][there], "alone": True})
-    return pd.concat([together, single.drop_duplicates()])
 
+def cases_nearby(rows: pa.Table, places: Places) -> pa.Table:
+    """(kind, other, n, need): cases near the places, as far as it takes to tell whether they are enough.
 
-def dense_tiles(rows: pd.DataFrame, block: np.ndarray, around: slice, near: np.ndarray) -> pd.DataFrame:
-    """The tiles with dense cases near each place."""
-    kind, tile, dense = rows.kind.to_numpy(), rows.tile.to_numpy(), rows.dense.to_numpy(dtype=bool)
-    here, there = np.nonzero(near & dense[around])
-    return pd.DataFrame({"kind": kind[block[here]], "own_tile": tile[block[here]], "tile": tile[around][there]}).drop_duplicates()
+    A kind with one place is settled here and comes only if it has enough.  One
+    with several places gets a number from each; kinds with several places, which
+    could count twice, are named in `other`.
+    """
+    kind, n, several, own = (rows[name].to_numpy() for name in ("kind", "n", "several", "own"))
+    need, everyone = rows["need"][0].as_py(), np.arange(len(rows))
+    asked = np.flatnonzero(own & ~several)
+    dense = places.enough(asked, np.flatnonzero(~several), n, need)
+    found = [pd.DataFrame({"kind": kind[asked[dense]], "n": int(np.ceil(need))})]
+    if several.any():
+        _, first, number = np.unique(kind, return_index=True, return_inverse=True)
+        same = first[number]
+        unsure = asked[~dense]
+        for here, there in places.pairs(unsure[places.enough(unsure, everyone, n, need)], everyone):
+            here, there = np.divmod(np.unique(here * len(rows) + same[there]), len(rows))
+            found.append(pd.DataFrame({"kind": kind[here], "n": n[there]}).groupby("kind", as_index=False).sum().query("n >= @need"))
+        before = dict(zip(np.flatnonzero(several), rows["before"].filter(rows["several"]).to_pylist()))
+        for here, there in places.pairs(np.flatnonzero(own & several), everyone):
+            twice = several[there]
+            found.append(pd.DataFrame({"kind": kind[here], "other": kind[there], "n": n[there]})[twice].drop_duplicates())
+            here, there = here[~twice], there[~twice]
+            # A case near several places of this one counts at the first of them.
+            for place in np.unique(here):
+                met = there[here == place]
+                for earlier in before[place]:
+                    met = met[~places.near(on_globe(earlier["latitude"], earlier["longitude"]), met)]
+                found.append(pd.DataFrame({"kind": kind[[place]], "n": n[met].sum()}))
+    table = pd.concat(found, ignore_index=True).assign(need=need).reindex(columns=["kind", "other", "n", "need"])
+    return pa.table({"kind": pa.array(table.kind, pa.int64()), "other": pa.array(table.other.astype("Int64"), pa.int64()),
+                     "n": pa.array(table.n, pa.int64()), "need": pa.array(table.need, pa.float64())})
+
+
+def dense_tiles(rows: pa.Table, places: Places) -> pa.Table:
+    """(city, kind, dense, tiles, n): cases by the tiles that have dense cases near them; kind only for those with several places."""
+    kind, n, several, own, tile, dense = (rows[name].to_numpy() for name in ("kind", "n", "several", "own", "tile", "dense"))
+    across, along = places.flat
+    asked = np.flatnonzero(own)
+    asked = asked[np.argsort(across[asked])]
+    members = np.flatnonzero(dense)
+    members = members[np.argsort(tile[members], kind="stable")]
+    tiles, starts = np.unique(tile[members], return_index=True)
+    # The sum of the tiles' random numbers tells sets of tiles apart.
+    total, near = np.zeros(len(asked), dtype=np.int64), []
+    for number, inside in zip(tiles, np.split(members, starts[1:])):
+        low, high = np.searchsorted(across[asked], [across[inside].min() - places.reach, across[inside].max() + places.reach])
+        around = low + np.flatnonzero((along[asked[low:high]] >= along[inside].min() - places.reach)
+                                      & (along[asked[low:high]] <= along[inside].max() + places.reach))
+        near.append(around[places.enough(asked[around], inside, np.ones(len(rows), dtype=np.int64), 1)])
+        total[near[-1]] += number
+    sets = pd.DataFrame({"total": total, "dense": dense[asked], "kind": np.where(several[asked], kind[asked], 0), "several": several[asked]})
+    group = sets.groupby(list(sets), sort=False).ngroup().to_numpy()
+    _, first = np.unique(group, return_index=True)
+    chosen = np.zeros(len(asked), dtype=bool)
+    chosen[first] = True
+    of = [group[found[chosen[found]]] for found in near]
+    owner = np.concatenate([np.zeros(0, dtype=np.int64), *of])
+    values = np.repeat(tiles, [len(part) for part in of])[np.argsort(owner, kind="stable")]
+    ends = np.cumsum(np.bincount(owner, minlength=len(first)))
+    picked = sets.iloc[first]
+    # Several places of one case are still one case.
+    cases = np.where(picked.several, n[asked][first], np.bincount(group, n[asked], minlength=len(first))).astype(np.int64)
+    return pa.table({
+        "city": pa.array([rows["city"][0].as_py()] * len(first), pa.string()),
+        "kind": pa.array(picked.kind.to_numpy(), pa.int64(), mask=~picked.several.to_numpy()),
+        "dense": pa.array(picked.dense.to_numpy(), pa.bool_()),
+        "tiles": pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(values, pa.int64())),
+        "n": pa.array(cases, pa.int64())})
 
 
 def density_hotspots(enriched: DataFrame, folder: str, radius: float = 500.0, min_cases: int = 5, min_share: float = 0.002) -> DataFrame:
@@ -275,49 +446,57 @@ def density_hotspots(enriched: DataFrame, folder: str, radius: float = 500.0, mi
     cases within the radius of each other belong to one hotspot.  Every dense
     case is written with its hotspot to ``folder/dense_cases``.
 
-    Cases with the same places are one kind until the end.  All that is kept of
-    what lies near a place is its number of cases and the map tiles with dense
-    ones, so no pairs of cases are written, however dense they lie.
+    Cases with the same places are one kind until the end.  Whether a place has
+    enough around it is mostly settled by counts per map square, and what lies
+    near it is kept as a set of map tiles with dense cases.  So neither time nor
+    what is written grows with the pairs of cases, however dense they lie.
     """
     spark = enriched.sparkSession
 
     def kept(table: DataFrame, name: str) -> DataFrame:
         return read_back(spark, table, write_parquet(table, f"{folder}/{name}"))
 
-    rows = enriched.where(usable_position() & F.col("case_id").isNotNull()).select(
-        "city", "case_id", F.struct("latitude", "longitude").alias("at")).distinct()
-    cases = kept(rows.groupBy("city", "case_id").agg(F.sort_array(F.collect_set("at")).alias("places")).withColumn(
-        "kind", F.xxhash64("city", "places")), "case_places")
-    kinds = cases.groupBy("city", "kind", "places").agg(F.count("*").alias("n"), F.min("case_id").alias("first"))
     # Places in one tile are within the radius of each other.
     side = float(np.degrees(radius / EARTH_RADIUS)) * 0.7
-    places = kinds.select("city", "kind", "n", (F.size("places") > 1).alias("several"), F.inline("places")).withColumn(
-        "tile", F.xxhash64("city", F.floor(F.col("latitude") / side), F.floor(F.col("longitude") / side)))
 
-    near = kept(meet_nearby(places, radius, count_nearby, "kind long, other long, n long, alone boolean"), "nearby")
-    counts = near.where("NOT alone").select("kind", "n").union(near.where("alone").distinct().select("kind", "n")).groupBy("kind").agg(
-        F.sum("n").alias("near"))
+    def tile(at: Column) -> Column:
+        return F.xxhash64("city", F.floor(at["latitude"] / side), F.floor(at["longitude"] / side)).alias("tile")
+
+    rows = enriched.where(usable_position() & F.col("case_id").isNotNull()).select(
+        "city", "case_id", F.struct("latitude", "longitude").alias("at"))
+    cases = kept(rows.groupBy("city", "case_id").agg(F.sort_array(F.collect_set("at")).alias("places")).withColumn(
+        "kind", F.xxhash64("city", "places")), "case_places")
+    kinds = kept(cases.groupBy("city", "kind", "places").agg(F.count("*").alias("n")), "kinds")
     totals = cases.groupBy("city").agg(F.count("*").alias("in_city"))
-    dense = counts.join(kinds.select("city", "kind"), "kind").join(F.broadcast(totals), "city").where(
-        (F.col("near") >= min_cases) & (F.col("near") >= min_share * F.col("in_city"))).select("kind", F.lit(True).alias("dense"))
-    dense = kept(dense, "dense_kinds")
-    flagged = places.join(dense, "kind", "left").select("city", "kind", "latitude", "longitude", "tile", F.coalesce("dense", F.lit(False)).alias("dense"))
-    tiles = kept(meet_nearby(flagged, radius, dense_tiles, "kind long, own_tile long, tile long"), "dense_tiles")
-
-    # A dense case links the tiles at all its places with those near them.
-    first_tile = Window.partitionBy("kind")
-    links = tiles.join(dense, "kind", "left_semi").withColumn("first_tile", F.min("own_tile").over(first_tile))
-    linked = components(links.select("first_tile", "tile").union(links.select("first_tile", "own_tile")).distinct())
-    reached = kept(tiles.join(linked.toDF("tile", "root"), "tile", "left").select(
-        "kind", F.coalesce("root", "tile").alias("hotspot")).distinct(), "reached")
+    places = kinds.select("city", "kind", "n", "places", (F.size("places") > 1).alias("several"), F.posexplode("places").alias("k", "at")).select(
+        "city", "kind", "n", "several", F.when(F.col("several"), F.slice("places", 1, F.col("k"))).alias("before"), "at.*")
+
+    needed = totals.select("city", F.greatest(F.lit(float(min_cases)), min_share * F.col("in_city")).alias("need"))
+    near = kept(meet_nearby(places.join(F.broadcast(needed), "city"), radius, cases_nearby,
+                            "kind long, other long, n long, need double"), "nearby")
+    dense = kept(near.where("other IS NULL").union(near.where("other IS NOT NULL").distinct()).groupBy("kind").agg(
+        F.sum("n").alias("near"), F.max("need").alias("need")).where("near >= need").select("kind", F.lit(True).alias("dense")), "dense_kinds")
+    flagged = places.drop("before").withColumn("tile", tile(F.struct("latitude", "longitude"))).join(dense, "kind", "left").withColumn("dense", F.coalesce("dense", F.lit(False)))
+    tiles = kept(meet_nearby(flagged, radius, dense_tiles, "city string, kind long, dense boolean, tiles array<long>, n long"), "dense_tiles")
+    # A case with several places has the tiles near any of them.
+    joined = tiles.where("kind IS NOT NULL").groupBy("city", "kind").agg(
+        F.first("dense").alias("dense"), F.array_distinct(F.flatten(F.collect_list("tiles"))).alias("tiles"), F.max("n").alias("n"))
+    sets = tiles.where("kind IS NULL").select("city", "dense", "tiles", "n").union(joined.select("city", "dense", "tiles", "n")).groupBy(
+        "city", "dense", F.sort_array("tiles").alias("tiles")).agg(F.sum("n").alias("n"))
+    sets = kept(sets, "tile_sets")
 
     # Everything dense near a dense case is in its own hotspot.
-    members = kinds.join(dense, "kind", "left_semi").join(reached, "kind")
-    named = members.groupBy("city", "hotspot").agg(F.min("first").alias("first_case_id"), F.sum("n").alias("n_dense"))
-    write_parquet(members.select("kind", "hotspot").join(named, "hotspot").select("kind", "first_case_id").join(cases, "kind").select(
+    linked = components(sets.where("dense").select(F.get("tiles", F.lit(0)).alias("a"), F.explode("tiles").alias("b")).distinct())
+    roots = linked.toDF("tile", "root")
+    hotspot = F.coalesce("root", "tile").alias("hotspot")
+    members = cases.join(dense, "kind", "left_semi").select("city", "case_id", tile(F.get("places", F.lit(0)))).join(
+        roots, "tile", "left").select("city", "case_id", hotspot)
+    named = kept(members.groupBy("city", "hotspot").agg(F.min("case_id").alias("first_case_id"), F.count("*").alias("n_dense")), "hotspots")
+    write_parquet(members.join(named.select("hotspot", "first_case_id"), "hotspot").select(
         "city", "case_id", "first_case_id"), f"{folder}/dense_cases")
-    sizes = kinds.select("kind", "n").join(reached, "kind").groupBy("hotspot").agg(F.sum("n").alias("n_cases"))
-    outside = kinds.join(reached, "kind", "left_anti").groupBy("city").agg(F.sum("n").alias("outside"))
+    sizes = sets.select("dense", "tiles", "n", F.explode("tiles").alias("tile")).join(roots, "tile", "left").select(
+        "dense", "tiles", "n", hotspot).distinct().groupBy("hotspot").agg(F.sum("n").alias("n_cases"))
+    outside = sets.where(F.size("tiles") == 0).groupBy("city").agg(F.sum("n").alias("outside"))
     scattered = totals.join(outside, "city", "left").select(
         "city", F.lit(None).cast("string").alias("first_case_id"), F.lit(0).cast("long").alias("n_dense"),
         F.coalesce("outside", F.lit(0)).cast("long").alias("n_cases"))

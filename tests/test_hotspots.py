@@ -137,6 +137,20 @@ def test_hotspots_match_brute_force(spark, tmp_path, seed):
     assert {(r.city, r.case_id): r.first_case_id for r in spark.read.parquet(f"{tmp_path}/dense_cases").collect()} == dense_of
 
 
+@pytest.mark.parametrize("center", [(40, -70, 0.004), (-89.997, 10, 90)])
+def test_crowded_places_are_counted_without_meeting_all(center, monkeypatch):
+    """Enough cases nearby is told as by brute force, but from few measured pairs."""
+    pick = np.random.default_rng(1)
+    lat, lon = np.maximum(-90, center[0] + pick.normal(0, 0.004, 8000)), center[1] + pick.normal(0, center[2], 8000)
+    places, weight, asked, others = hotspots.Places(lat, lon, 500.0), pick.integers(1, 4, 8000), np.arange(0, 8000, 3), np.arange(1000, 8000)
+    near = sum((axis[asked, None] - axis[others]) ** 2 for axis in places.at) <= places.reach ** 2
+    counts, measured, measure = near @ weight[others], [], places.near
+    monkeypatch.setattr(places, "near", lambda at, members: measured.append(len(members)) or measure(at, members))
+    for need in (1, int(np.median(counts)), int(counts.max())):
+        assert (places.enough(asked, others, weight, need) == (counts >= need)).all()
+    assert sum(measured) < near.sum() / 4
+
+
 def test_empty_tables(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     for found in (hotspots.emerging_clusters(empty), hotspots.near_repeat_risk(empty), hotspots.density_hotspots(empty, str(tmp_path))):
