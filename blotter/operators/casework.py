@@ -89,34 +89,34 @@ def near_repeat_series(enriched: DataFrame, days: int = 7, cells_per_degree: int
 
     Two cases of one offence are linked if they have rows at most ``days``
     apart in the same or touching grid cells; a series is all that links
-    join.  The cases of a cell and day hang together anyway, so one of them
-    stands for all.  Of two touching cells only neighbours in time are linked,
-    which joins the same cases as all pairs would.
+    join.  The cases of a cell that follow each other without a longer pause are
+    one run, and only runs are linked.  Any two of four cells around a corner
+    touch, so there each run needs a link only to the one before that lasts longest.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
-    offence, place = ["source", "crime_code"], ["x", "y", "occurred_date"]
+    offence = ["source", "crime_code"]
     usable = F.col("occurred_date").isNotNull() & F.col("crime_code").isNotNull() & F.col("case_id").isNotNull() & (
         lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0)))
     rows = enriched.where(usable).select(
-        *offence, "case_id", F.floor(lat * cells_per_degree).alias("x"), F.floor(lon * cells_per_degree).alias("y"),
-        "occurred_date").distinct()
+        *offence, "case_id", F.floor(lat * cells_per_degree).alias("x"), F.floor(lon * cells_per_degree).alias("y"), "occurred_date")
+    in_cell = Window.partitionBy(*offence, "x", "y").orderBy("occurred_date")
+    paused = F.coalesce(F.date_diff("occurred_date", F.lag("occurred_date").over(in_cell)) > days, F.lit(True))
+    rows = rows.withColumn("start", F.when(paused, F.col("occurred_date"))).withColumn(
+        "start", F.max("start").over(in_cell)).withColumn("run", F.xxhash64(*offence, "x", "y", "start")).drop("start")
     # Everything below starts from these rows again and again, so the feeds are read for them once.
-    folder = run_folder(enriched.sparkSession, "near-repeats")
-    rows = read_back(enriched.sparkSession, rows, write_parquet(rows, f"{folder}/rows"))
-    spots = rows.groupBy(*offence, *place).agg(F.min("case_id").alias("first"))
-    together = rows.join(spots, [*offence, *place]).select(*offence, "case_id", F.col("first").alias("other"))
-    # Each spot meets its own cell and the eight around it in one window per pair of cells.
-    cell = F.struct("x", "y")
-    around = F.array(*[F.struct((F.col("x") + dx).alias("x"), (F.col("y") + dy).alias("y"))
-                       for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy])
-    paired = spots.select(*offence, "occurred_date", "first", cell.alias("cell"), F.explode(around).alias("next")).withColumn(
-        "pair", F.struct(F.least("cell", "next").alias("low"), F.greatest("cell", "next").alias("high")))
-    in_time = Window.partitionBy(*offence, "pair").orderBy("occurred_date", "first")
-    followed = paired.withColumns({"other": F.lag("first").over(in_time), "since": F.lag("occurred_date").over(in_time)}).where(
-        F.date_diff("occurred_date", "since") <= days).select(*offence, F.col("first").alias("case_id"), "other")
-    links = together.union(followed).where("case_id != other").select(
-        F.struct(*offence, "case_id").alias("a"), F.struct(*offence, F.col("other").alias("case_id")).alias("b"))
-    linked = components(read_back(enriched.sparkSession, links, write_parquet(links, f"{folder}/links")))
-    members = linked.union(linked.select(F.col("root").alias("id"), "root").distinct()).select("id.*", F.col("root.case_id").alias("first_case_id"))
-    return rows.join(members, [*offence, "case_id"]).groupBy(*offence, "first_case_id").agg(
-        F.count_distinct("case_id").alias("n_cases"), F.min("occurred_date").alias("first_date"), F.max("occurred_date").alias("last_date"))
+    spark, folder = enriched.sparkSession, run_folder(enriched.sparkSession, "near-repeats")
+    rows = read_back(spark, rows, write_parquet(rows, f"{folder}/rows"))
+    runs = rows.groupBy(*offence, "x", "y", "run").agg(F.min("occurred_date").alias("since"), F.max("occurred_date").alias("until"))
+    corners = F.array(*[F.xxhash64(*offence, F.col("x") + dx, F.col("y") + dy) for dx in (0, 1) for dy in (0, 1)])
+    before = Window.partitionBy("corner").orderBy("since", "run").rowsBetween(Window.unboundedPreceding, -1)
+    followed = runs.select("run", "since", "until", F.explode(corners).alias("corner")).withColumn(
+        "last", F.max(F.struct("until", "run")).over(before)).where(F.date_diff("since", "last.until") <= days).select(
+        "run", F.col("last.run").alias("other"))
+    # A case with rows in several runs links them.
+    spread = rows.groupBy(*offence, "case_id").agg(F.min("run").alias("other"), F.max("run").alias("run")).where("run != other")
+    shared = rows.join(spread.drop("run"), [*offence, "case_id"]).select("run", "other")
+    links = followed.union(shared).where("run != other").distinct()
+    linked = components(read_back(spark, links, write_parquet(links, f"{folder}/links")))
+    return rows.join(linked.toDF("run", "root"), "run", "left").groupBy(*offence, F.coalesce("root", "run").alias("series")).agg(
+        F.min("case_id").alias("first_case_id"), F.count_distinct("case_id").alias("n_cases"), F.min("occurred_date").alias("first_date"),
+        F.max("occurred_date").alias("last_date")).where("n_cases > 1").drop("series")

@@ -117,3 +117,14 @@ def test_components_join_long_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(40)] + [(99, i) for i in range(60, 80)] + [(63, 85), (85, 50)]
     got = {r.id: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**dict.fromkeys(range(1, 41), 0), **dict.fromkeys([*range(60, 80), 85, 99], 50)}
+
+
+def test_cases_of_one_spree_need_no_links(spark, monkeypatch):
+    """However many cases follow each other in one cell, they are one run; only another cell's run is linked to it."""
+    rows = [("C", "theft", f"c{i:03}", 40.0005, -70.0005 + (i % 10 == 9) * 0.002, dt.date(2024, 1, 1) + dt.timedelta(days=i)) for i in range(60)]
+    linked = []
+    monkeypatch.setattr(casework, "components", lambda links: linked.append(links.count()) or components(links))
+    got = casework.near_repeat_series(spark.createDataFrame(
+        rows, "source string, crime_code string, case_id string, latitude double, longitude double, occurred_date date"))
+    assert list(map(tuple, got.collect())) == [("C", "theft", "c000", 60, dt.date(2024, 1, 1), dt.date(2024, 2, 29))]
+    assert linked[0] <= 6
