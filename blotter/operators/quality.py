@@ -63,7 +63,9 @@ def quality_report(flagged: DataFrame, age_sources: list[str]) -> DataFrame:
     """(source, check, rows_checked, rows_failed) for every check that applies to a source."""
     per_source = flagged.groupBy("source").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c)).alias(c) for c in ROW_CHECKS])
-    distinct_rows = (flagged.select(*MASTER_NAMES).dropDuplicates().groupBy("source")
+    # Two hashes stand for a row, so that wide rows need not be shuffled.  Hashes skip nulls, hence the marks of where they are.
+    values = [*MASTER_NAMES, *[F.col(c).isNull() for c in MASTER_NAMES]]
+    distinct_rows = (flagged.select("source", F.xxhash64(*values), F.hash(*values)).dropDuplicates().groupBy("source")
                      .agg(F.count(F.lit(1)).alias("_distinct_rows")))
     distinct_ids = (flagged.select("source", "case_id").dropDuplicates().groupBy("source")
                     .agg(F.count(F.lit(1)).alias("_distinct_ids")))
@@ -88,3 +90,9 @@ def quarantine_rows(flagged: DataFrame) -> DataFrame:
 def valid_rows(flagged: DataFrame) -> DataFrame:
     """Rows passing every row-level check, as unchanged master rows."""
     return flagged.where(F.size("failed_checks") == 0).select(*MASTER_NAMES)
+
+
+def checked_rows(quarantine: DataFrame, valid: DataFrame) -> DataFrame:
+    """The rows of :func:`quarantine_rows` and :func:`valid_rows` together, with a boolean column per row-level check."""
+    rows = quarantine.unionByName(valid.withColumn("failed_checks", F.array().cast("array<string>")))
+    return rows.withColumns({c: F.array_contains("failed_checks", c) for c in ROW_CHECKS})

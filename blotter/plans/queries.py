@@ -456,12 +456,13 @@ def area_crime_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Failed-check counts per source and check; failing rows are quarantined, all others curated."""
     out = files.run_folder(spark, "feed_quality_report")
-    # The checks run once over the raw feeds; the quarantine and the report
-    # read the written result.
+    # Each row is written once, as failing or valid; the report reads both tables.
     checked = quality.flag_rows(read_feeds(spark, folder, THREE_CITY), THREE_CITY)
-    flagged = files.read_back(spark, checked, files.write_parquet(checked, f"{out}/checked"))
-    files.write_parquet(quality.quarantine_rows(flagged), f"{out}/quarantine")
-    jobs.publish_curated(spark, files.write_parquet(quality.valid_rows(flagged), f"{out}/valid"), out)
+    failing, valid = quality.quarantine_rows(checked), quality.valid_rows(checked)
+    quarantine = files.read_back(spark, failing, files.write_parquet(failing, f"{out}/quarantine"))
+    valid_path = files.write_parquet(valid, f"{out}/valid")
+    jobs.publish_curated(spark, valid_path, out)
+    flagged = quality.checked_rows(quarantine, files.read_back(spark, valid, valid_path))
     age_sources = [s for s, spec in FEEDS.items() if "victim_age" in spec.ints]
     return quality.quality_report(flagged, age_sources)
 

@@ -93,6 +93,21 @@ def test_quality_quarantine_holds_only_failing_rows(spark, odd):
     assert quarantine.where("size(failed_checks) = 0").count() == 0
 
 
+def test_quality_report_writes_each_row_once_before_curation(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "run_folder", lambda spark, job: str(tmp_path))
+    q.feed_quality_report(spark, odd).collect()
+    assert sorted(os.listdir(tmp_path)) == ["curated", "quarantine", "valid"]
+
+
+def test_rows_with_nulls_in_other_places_are_no_duplicates(spark):
+    from blotter.operators import quality
+    from blotter.sources.feeds import LAPD
+    rows = [{"DR_NO": "1", name: "same"} for name in ("AREA_NAME", "Mocodes", "Mocodes")]
+    raw = spark.createDataFrame([tuple(row.get(c) for c in LAPD.raw_columns) for row in rows], files.text_schema(LAPD.raw_columns))
+    report = {r.check: r.rows_failed for r in quality.quality_report(quality.flag_rows([(LAPD, raw)]), ["lapd"]).collect()}
+    assert report["duplicate_rows"] == 1
+
+
 def test_publish_layers_manifest_in_both_formats(spark, tmp_path):
     from pyspark.sql import functions as F
     tables = {"a": spark.range(0, 37).withColumn("t", F.lit("x")), "b": spark.range(0, 5)}
