@@ -203,3 +203,12 @@ def test_pivot_grid_has_no_width_limit(spark):
     df = spark.range(12_000).selectExpr("concat('t', id % 3) t", "concat('w', id) w")
     grid = explore.pivot_counts_long(df, "t", "w")
     assert grid.count() == 36_000 and grid.agg({"n": "sum"}).first()[0] == 12_000
+
+
+def test_published_text_is_compressed(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a\nb"), (2, None), (3, "")], "id int, text string")
+    published = jobs.Published({"fact": files.write_parquet(rows, str(tmp_path / "fact"))})
+    schemas = jobs.publish_text(spark, published, str(tmp_path / "text"))
+    back = files.read_export(spark, str(tmp_path / "text/fact"), schemas["fact"])
+    assert all(name.endswith(".csv.gz") for name in back.inputFiles())
+    assert sorted(back.collect()) == sorted(rows.collect())
