@@ -13,6 +13,8 @@ of the number of times and traits for each source.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +40,11 @@ TIMES = ["start", "reported"]
 SHARED = ["offence", "premise"]
 SECONDS = 3600
 DEGREES = 0.001
+#: Slightly more than that, as decimal coordinates are rounded in doubles.
+REACH = DEGREES + 1e-9
 #: Cases meet in blocks of so many seconds and degrees.
-BLOCK_SECONDS = 6 * 3600
-BLOCK_DEGREES = 0.005
+BLOCK_SECONDS = 12 * 3600
+BLOCK_DEGREES = 0.01
 #: Pairs so many weeks apart show what chance does.
 WEEKS = (1, 2)
 WEEK = 7 * 86400
@@ -61,9 +65,10 @@ def case_traits(enriched: DataFrame) -> DataFrame:
     Cases without a start date are left out.  A case without a usable position
     has its district instead.
     """
+    # Short hashes do, as two unequal values of one trait share one once in 4 billion times.
     def trait(columns: list[str]) -> Column:
         values = [F.nullif(F.trim(F.col(c).cast("string")), F.lit("(null)")) for c in columns]
-        return F.when(F.coalesce(*values).isNotNull(), F.xxhash64(*values))
+        return F.when(F.coalesce(*values).isNotNull(), F.hash(*values))
 
     placed = usable_position()
     # Both times are in seconds, so that they can be moved alike.
@@ -81,6 +86,15 @@ def blocks_near(value: Column, reach: float, size: float) -> Column:
         F.sequence(F.floor((value - reach) / size), F.floor((value + reach) / size)))
 
 
+def blocks_to_search(cases: DataFrame) -> DataFrame:
+    """Each case moved back by 0 or more `weeks`, once for every block (t, y, x) that may hold a case near it."""
+    return cases.select("*", F.explode(F.array(*map(F.lit, (0, *WEEKS)))).alias("weeks")).withColumns(
+        {time: F.col(time) - F.col("weeks") * WEEK for time in TIMES}).select(
+        "*", F.explode(blocks_near(F.col("start"), SECONDS, BLOCK_SECONDS)).alias("t")).select(
+        "*", F.explode(blocks_near(F.col("lat"), REACH, BLOCK_DEGREES)).alias("y")).select(
+        "*", F.explode(blocks_near(F.col("lon"), REACH, BLOCK_DEGREES)).alias("x"))
+
+
 def candidate_pairs(cases: DataFrame) -> DataFrame:
     """(source, case_id_a, case_id_b, weeks, pattern) of cases that nearly coincide, or would but for `weeks` weeks.
 
@@ -88,28 +102,19 @@ def candidate_pairs(cases: DataFrame) -> DataFrame:
     for one that either case lacks.  Each pair comes once.
     """
     names = list(TRAITS)
-    shared = F.array(*[F.struct(F.lit(k).alias("kind"), F.get("traits", names.index(name)).alias("value")) for k, name in enumerate(SHARED)])
-    block = F.xxhash64("source", "kind", "value", "t", "y", "x", "district").alias("block")
-    one = cases.select("*", F.lit(0).alias("weeks"), F.inline(shared)).withColumns({
+    block = F.xxhash64("source", "t", "y", "x", "district").alias("block")
+    one = cases.withColumns({
         "t": F.floor(F.col("start") / BLOCK_SECONDS), "y": F.floor(F.col("lat") / BLOCK_DEGREES), "x": F.floor(F.col("lon") / BLOCK_DEGREES)})
-    # Slightly more than the allowed difference, as decimal coordinates are rounded in doubles.
-    reach = DEGREES + 1e-9
-    other = cases.select("*", F.explode(F.array(*map(F.lit, (0, *WEEKS)))).alias("weeks")).withColumns(
-        {time: F.col(time) - F.col("weeks") * WEEK for time in TIMES}).select("*", F.inline(shared)).select(
-        "*", F.explode(blocks_near(F.col("start"), SECONDS, BLOCK_SECONDS)).alias("t")).select(
-        "*", F.explode(blocks_near(F.col("lat"), reach, BLOCK_DEGREES)).alias("y")).select(
-        "*", F.explode(blocks_near(F.col("lon"), reach, BLOCK_DEGREES)).alias("x"))
-    a, b = (side.select(*cases.columns, "kind", "weeks", block).alias(name) for name, side in (("a", one), ("b", other)))
+    a, b = one.select(*cases.columns, block).alias("a"), blocks_to_search(cases).select(*cases.columns, "weeks", block).alias("b")
 
     def near(name: str, reach: float) -> Column:
         return F.coalesce(F.abs(F.col(f"a.{name}") - F.col(f"b.{name}")) <= reach, F.col(f"a.{name}").isNull() & F.col(f"b.{name}").isNull())
 
-    first = names.index(SHARED[0])
-    # Pairs that share both traits meet twice and count the first time.
-    once = (F.col("a.kind") == 0) | ~F.get("a.traits", first).eqNullSafe(F.get("b.traits", first))
-    same = (F.col("a.block") == F.col("b.block")) & (F.col("a.source") == F.col("b.source")) & (F.col("a.kind") == F.col("b.kind")) & (
-        F.col("a.case_id") < F.col("b.case_id")) & near("start", SECONDS) & near("lat", reach) & near("lon", reach) & (
-        F.col("a.district").eqNullSafe(F.col("b.district"))) & once
+    alike = reduce(lambda one, other: one | other, [
+        F.get("a.traits", names.index(name)).eqNullSafe(F.get("b.traits", names.index(name))) for name in SHARED])
+    same = (F.col("a.block") == F.col("b.block")) & (F.col("a.source") == F.col("b.source")) & alike & (
+        F.col("a.case_id") < F.col("b.case_id")) & near("start", SECONDS) & near("lat", REACH) & near("lon", REACH) & (
+        F.col("a.district").eqNullSafe(F.col("b.district")))
     equal = [F.col(f"a.{time}") == F.col(f"b.{time}") for time in TIMES] + [
         F.get("a.traits", k) == F.get("b.traits", k) for k in range(len(names))]
     return a.join(b, same).select("a.source", F.col("a.case_id").alias("case_id_a"), F.col("b.case_id").alias("case_id_b"), "b.weeks",

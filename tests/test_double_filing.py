@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.double_filing import candidate_pairs, case_traits, match_probabilities, same_event_cases
+from blotter.operators.double_filing import blocks_to_search, candidate_pairs, case_traits, match_probabilities, same_event_cases
 from blotter.plans.curation import THREE_CITY, enrich
 from blotter.sources.feeds import MASTER_SCHEMA, pad_missing_columns
 
@@ -82,3 +82,9 @@ def test_no_more_pairs_than_by_chance_are_no_events():
                                   [["nypd", "a", None, dt.datetime(2020, 1, 1), None, None, None, None, None, None, None, None]] * 3])
 def test_too_little_to_compare(spark, tmp_path, rows):
     assert same_event_cases(enriched(spark, rows), str(tmp_path)).collect() == []
+
+
+def test_cases_are_searched_for_in_few_blocks(spark):
+    pick = random.Random(3)
+    cases = case_traits(enriched(spark, [incident(pick, f"c{k}") for k in range(1000)]))
+    assert 3 * 1000 <= blocks_to_search(cases).count() < 6 * 1000
