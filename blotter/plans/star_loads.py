@@ -43,14 +43,18 @@ def read_star_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def new_tuples(curated: DataFrame, name: str, held: DataFrame | None, rows_held: int) -> DataFrame:
-    """The tuples that a dimension doesn't hold yet (nulls equal), numbered on from its last id."""
+    """The tuples that a dimension doesn't hold yet (nulls equal), with new ids.
+
+    Ids have the group of :func:`surrogate_key` and a position in it.  Positions
+    start after the rows held, more than any earlier load gave out.
+    """
     keys, id_col = star.DIMENSIONS[name]
     tuples = curated.select(*keys).dropDuplicates()
     if held is not None:
         known = held.select(*[F.col(key).alias(f"_held_{key}") for key in keys])
         same = reduce(lambda a, b: a & b, [F.col(key).eqNullSafe(F.col(f"_held_{key}")) for key in keys])
         tuples = tuples.join(known, same, "left_anti")
-    return surrogate_key(tuples, keys, id_col, dense=True).withColumn(id_col, F.col(id_col) + rows_held)
+    return surrogate_key(tuples, keys, id_col).withColumn(id_col, F.col(id_col) + rows_held)
 
 
 def load_batch(spark: SparkSession, root: str, master: DataFrame, name: str) -> None:
