@@ -323,7 +323,7 @@ def column_drop_export(spark: SparkSession, folder: str) -> DataFrame:
     """Portal export without ward and community_area, written as one headed CSV file."""
     out = files.run_folder(spark, "column_drop_export")
     path, exported = jobs.export_without_columns(_table(spark, folder, PORTAL), f"{out}/export")
-    return files.read_export(spark, path, exported.schema)
+    return files.read_export(spark, path, exported.schema, multi_line=files.has_line_breaks(exported))
 
 
 def csv_parquet_convert(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from blotter.plans import curation, jobs
 from blotter.plans import queries as q
 from blotter.sources import files
@@ -205,6 +208,22 @@ def test_pivot_grid_has_no_width_limit(spark):
     assert grid.count() == 36_000 and grid.agg({"n": "sum"}).first()[0] == 12_000
 
 
+@pytest.mark.parametrize("block, tasks", [("001XX N OAK ST", 2), ("line\nbreak", 1), ("carriage\rreturn", 1)])
+def test_a_large_export_is_read_by_many_tasks_unless_values_span_lines(spark, tmp_path, block, tasks):
+    # Made-up rows.
+    rows = spark.range(20000).select("id", F.lit(block).alias("block"), F.lit(7).alias("ward"), F.lit(" \"a, b\" ").alias("text"))
+    rows.repartition(3).write.parquet(str(tmp_path / "portal_extract.parquet"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        back = q.column_drop_export(spark, str(tmp_path))
+        assert len(back.inputFiles()) == 1
+        assert min(back.rdd.getNumPartitions(), 2) == tasks
+        assert back.exceptAll(rows.drop("ward")).isEmpty() and back.count() == 20000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_published_text_is_compressed(spark, tmp_path):
     rows = spark.createDataFrame([(1, "a\nb"), (2, None), (3, "")], "id int, text string")
     published = jobs.Published({"fact": files.write_parquet(rows, str(tmp_path / "fact"))})
